@@ -44,7 +44,7 @@ def prefix_sums(df: DataFrame, order: list, sums: dict[str, object],
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [col_of(c) for c in order]
-    plain = [c.asc() if isinstance(c, str) else c for c in order]
+    plain = [F.col(c).asc() if isinstance(c, str) else c for c in order]
     weighted = df
     names = []
     for i, (out, weight) in enumerate(sums.items()):

@@ -18,11 +18,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _plain(path: str) -> str:
+    """``file:`` URIs as plain local paths; other URIs unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: ``hydrorank.work.dir`` or the session's checkpoint dir."""
     configured = spark.conf.get("hydrorank.work.dir", None)
     if configured:
-        return configured
+        return _plain(configured)
     checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
         checkpoint = spark.conf.get("spark.checkpoint.dir", None)
@@ -30,7 +39,7 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir (or hydrorank.work.dir) "
             "to a folder every executor can reach.")
-    return checkpoint
+    return _plain(checkpoint)
 
 
 def _stamp() -> str:
