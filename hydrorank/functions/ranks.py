@@ -200,3 +200,21 @@ def consecutive_buckets(df: DataFrame, order: list, n_buckets: int, out: str) ->
     bucket = F.when(rn0 < cut, F.floor(rn0 / (base + 1)) + 1).otherwise(
         F.floor((rn0 - cut) / F.greatest(F.lit(base), F.lit(1))) + extra + 1)
     return numbered.withColumn(out, bucket.cast("int")).drop("_rn")
+
+
+def group_row_numbers(df: DataFrame, groups: list[str], order: list, out: str = "position") -> DataFrame:
+    """1-based row number within each group in the total order ``order``.
+
+    A global running count over (groups, order) minus the group's starting
+    offset, so a group holding a third of all rows is still spread over many
+    range partitions instead of one window task.
+    """
+    numbered = prefix_sums(df, [*groups, *order], {"_rn": None})
+    starts = numbered.groupBy(*groups).agg((F.min("_rn") - 1).alias("_start")) \
+        .withColumnsRenamed({g: f"_g_{g}" for g in groups})
+    cond = None
+    for g in groups:
+        term = numbered[g].eqNullSafe(starts[f"_g_{g}"])
+        cond = term if cond is None else cond & term
+    joined = numbered.join(starts, cond)
+    return joined.select(*df.columns, (F.col("_rn") - F.col("_start")).alias(out))

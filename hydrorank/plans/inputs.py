@@ -1,8 +1,11 @@
 """Shared derived tables of one job run, built lazily from a folder of raw tables.
 
-Each derived table is built once per ``Inputs`` and reused by every consumer
-in the same plan, so Catalyst sees one subtree (and can reuse its exchanges)
-instead of several copies.
+Each derived table is built once per ``Inputs`` and reused by every consumer.
+The per-security tables (universe, profiles, fundamentals, symbol map,
+forward returns, water features) are checkpointed to the shared checkpoint
+folder when first built: they are small next to their inputs (the price
+history above all), later stages read them instead of recomputing the
+scans, and the cut lineage means a lost executor only recomputes from them.
 """
 
 from __future__ import annotations
@@ -25,21 +28,26 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        from hydrorank.functions.ranks import _ensure_checkpoint_dir
+        _ensure_checkpoint_dir(df)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def universe(self) -> DataFrame:
-        return universe.build_universe(self.raw("listings"), self.raw("ticker_registry"))
+        return self._keep(universe.build_universe(self.raw("listings"), self.raw("ticker_registry")))
 
     @cached_property
     def universe_symbols(self) -> DataFrame:
-        return self.universe.select("symbol").distinct()
+        return self._keep(self.universe.select("symbol").distinct())
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return ingest.build_profiles(self.raw("manual_features"), self.raw("vendor_payloads"))
+        return self._keep(ingest.build_profiles(self.raw("manual_features"), self.raw("vendor_payloads")))
 
     @cached_property
     def fundamentals(self) -> DataFrame:
-        return ingest.build_fundamentals(self.raw("vendor_payloads"), keep="last")
+        return self._keep(ingest.build_fundamentals(self.raw("vendor_payloads"), keep="last"))
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -55,16 +63,32 @@ class Inputs:
 
     @cached_property
     def symbol_map(self) -> DataFrame:
-        return prices.resolve_vendor_symbols(self.universe_symbols,
-                                             prices.priced_symbols(self.raw("daily_closes")))
+        return self._keep(prices.resolve_vendor_symbols(self.universe_symbols,
+                                                        prices.priced_symbols(self.raw("daily_closes"))))
 
     @cached_property
     def forward_returns(self) -> DataFrame:
         latest = prices.latest_return(prices.forward_returns(self.merged_closes))
-        return prices.returns_for_symbols(self.universe_symbols, self.symbol_map, latest)
+        return self._keep(prices.returns_for_symbols(self.universe_symbols, self.symbol_map, latest))
 
     @cached_property
     def water_features(self) -> DataFrame:
         from hydrorank.operators.features import water_features
-        return water_features(self.universe_symbols, self.profiles, self.facility_stress,
-                              self.raw("sector_vulnerability"))
+        return self._keep(water_features(self.universe_symbols, self.profiles, self.facility_stress,
+                                         self.raw("sector_vulnerability")))
+
+    @cached_property
+    def label_fit(self):
+        from hydrorank.operators import labels
+        rows = labels.regression_rows(self.forward_returns, self.profiles, self.fundamentals)
+        return labels.OlsFit(self._keep(rows))
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Residual labels with the sector the regression used."""
+        return self._keep(self.label_fit.residuals().select("symbol", "sector", "target"))
+
+    @cached_property
+    def model_features(self) -> DataFrame:
+        from hydrorank.operators.features import model_features
+        return self._keep(model_features(self.water_features, self.labels, self.fundamentals))

@@ -79,3 +79,24 @@ def latest_table(spark: SparkSession, name: str, base: str | None = None) -> Dat
     if not versions:
         return None
     return spark.read.parquet(os.path.join(root, versions[-1]))
+
+
+def model_dir(spark: SparkSession, name: str, key: str) -> str:
+    """A new folder for a fitted model ``name`` trained on data identified by ``key``."""
+    return os.path.join(work_root(spark), "models", name, key, f"v={_stamp()}")
+
+
+def latest_model_dir(spark: SparkSession, name: str, key: str) -> str | None:
+    """The newest complete saved model ``name`` for ``key``, or None."""
+    root = os.path.join(work_root(spark), "models", name, key)
+    if "://" in root or not os.path.isdir(root):
+        return None
+    done = sorted(v for v in os.listdir(root) if os.path.exists(os.path.join(root, v, "meta", "_SUCCESS")))
+    return os.path.join(root, done[-1]) if done else None
+
+
+def data_key(root: str) -> str:
+    """A short stable key naming the input folder a model was trained on."""
+    import hashlib
+    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12] if "://" not in root \
+        else hashlib.sha1(root.encode()).hexdigest()[:12]
