@@ -36,9 +36,15 @@ def work_root(spark: SparkSession) -> str:
     if not checkpoint:
         checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or hydrorank.work.dir) "
-            "to a folder every executor can reach.")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "No shared work folder: set spark.checkpoint.dir (or hydrorank.work.dir) "
+                "to a folder every executor can reach.")
+        # A local session runs on one machine, so a fresh private folder is shared by all its tasks.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hydrorank-"))
+        checkpoint = spark.sparkContext.getCheckpointDir()
     return _plain(checkpoint)
 
 
