@@ -7,9 +7,75 @@ from pyspark.sql import functions as F
 
 from hydrorank.functions.country import normalize_country
 from hydrorank.operators import exposure
+from hydrorank.plans import sqltext as q
 from hydrorank.plans.inputs import Inputs
 from hydrorank.sources.storage import publish
 
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs below return.
+COUNTRY_CODES_SQL = f"""
+WITH {q.ALIASES_CTE}
+SELECT raw, {q.iso2('raw')} AS iso2 FROM (SELECT DISTINCT country AS raw FROM facilities)
+"""
+
+_SITE_INPUTS = f"""
+WITH {q.ALIASES_CTE},
+lookup_keys AS (
+  SELECT country, region, max(v) AS v FROM (
+    SELECT {q.iso2('country')} AS country, {q.region('region')} AS region,
+           {q.number('baseline_water_stress')} AS v FROM stress_lookup)
+  WHERE country <> '' GROUP BY country, region),
+sites AS (
+  SELECT symbol, site_id, {q.iso2('country')} AS country_norm, {q.region('region')} AS region_norm,
+         coalesce({q.number('weight')}, 1.0) AS weight FROM facilities)"""
+
+SITE_STRESS_SQL = _SITE_INPUTS + """,
+stressed AS (
+  SELECT s.*, CASE WHEN a.country IS NOT NULL THEN coalesce(a.v, 2.5) ELSE coalesce(e.v, 2.5) END AS stress
+  FROM sites s
+  LEFT JOIN lookup_keys a ON a.country = s.country_norm AND a.region = 'ANY'
+  LEFT JOIN lookup_keys e ON e.country = s.country_norm AND e.region = s.region_norm)
+SELECT symbol, site_id, country_norm, region_norm, weight, stress AS baseline_water_stress,
+       CASE WHEN stress >= 4.0 THEN 1.0 ELSE 0.0 END AS hs_flag FROM stressed
+"""
+
+SITE_STRESS_REGION_FIRST_SQL = _SITE_INPUTS + """,
+stressed AS (
+  SELECT s.*, coalesce(e.v, a.v, 2.5) AS stress
+  FROM sites s
+  LEFT JOIN lookup_keys a ON a.country = s.country_norm AND a.region = 'ANY'
+  LEFT JOIN lookup_keys e ON e.country = s.country_norm AND e.region = s.region_norm)
+SELECT symbol, site_id, country_norm, region_norm, weight, stress AS baseline_water_stress,
+       CASE WHEN stress >= 4.0 THEN 1.0 ELSE 0.0 END AS hs_flag FROM stressed
+"""
+
+COMPANY_WATER_STRESS_SQL = f"""
+WITH site_rows AS ({SITE_STRESS_SQL})
+SELECT symbol,
+       sum(baseline_water_stress * weight) / (CASE WHEN sum(weight) = 0 THEN 1e-9 ELSE sum(weight) END)
+         AS w_stress_weighted,
+       sum(hs_flag * weight) / (CASE WHEN sum(weight) = 0 THEN 1e-9 ELSE sum(weight) END) AS pct_ops_high_stress,
+       count(*) AS n_sites
+FROM site_rows GROUP BY symbol
+"""
+
+COUNTRY_EXPOSURE_SQL = f"""
+WITH site_rows AS ({SITE_STRESS_SQL})
+SELECT country_norm, count(DISTINCT symbol) AS n_companies, count(*) AS n_sites, sum(weight) AS total_weight,
+       CASE WHEN sum(weight) <> 0 THEN sum(baseline_water_stress * weight) / sum(weight) END AS w_stress,
+       CASE WHEN sum(weight) <> 0 THEN sum(CASE WHEN hs_flag = 1.0 THEN weight ELSE 0 END) / sum(weight) END
+         AS high_weight_share
+FROM site_rows GROUP BY country_norm
+"""
+
+LOOKUP_CONFLICTS_SQL = f"""
+WITH {q.ALIASES_CTE},
+norm AS (SELECT {q.iso2('country')} AS country, {q.region('region')} AS region,
+                {q.number('baseline_water_stress')} AS v FROM stress_lookup)
+SELECT country, region, count(*) AS n_rows,
+       coalesce(list_sort(list(DISTINCT v) FILTER (WHERE v IS NOT NULL)), []) AS "values", max(v) AS kept
+FROM norm GROUP BY country, region HAVING count(*) >= 2
+"""
+
 
 def country_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct facility country value (null too) and its two-letter code."""
