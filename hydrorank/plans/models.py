@@ -17,7 +17,11 @@ from hydrorank.sources.storage import publish, work_root
 MODEL_NAME = "return_model"
 CV_SCHEMA = ("r2_cv_mean double, r2_cv_std double, ic_cv_mean double, ic_cv_std double, ic_sec_mean double, "
              "ic_sec_std double, n_splits int, cv string, n_samples bigint, n_features int, features array<string>")
-LEADERBOARD_ORDER = [F.col("ml_score_pct").desc_nulls_last(), F.col("symbol").asc()]
+
+
+def leaderboard_order() -> list:
+    """Best first: percentile descending with NULLs last, then symbol."""
+    return [F.col("ml_score_pct").desc_nulls_last(), F.col("symbol").asc()]
 
 
 def model_feature_build(spark: SparkSession, root: str) -> DataFrame:
@@ -147,13 +151,13 @@ def leaderboard_publish(spark: SparkSession, root: str) -> DataFrame:
     """Percentile leaderboard enriched with sector and water features, best first; published."""
     board = leaderboard(Inputs(spark, root))
     publish(board.select("symbol", "ml_score_raw", "ml_score", "ml_score_pct", "name"), "percentile_ranking",
-            sort_by=LEADERBOARD_ORDER)
-    return publish(board, "leaderboard", sort_by=LEADERBOARD_ORDER)
+            sort_by=leaderboard_order())
+    return publish(board, "leaderboard", sort_by=leaderboard_order())
 
 
 def model_top100(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k best securities of the model leaderboard."""
-    return leaderboard(Inputs(spark, root)).orderBy(*LEADERBOARD_ORDER).limit(k) \
+    return leaderboard(Inputs(spark, root)).orderBy(*leaderboard_order()).limit(k) \
         .select("symbol", "ml_score_raw", "ml_score", "ml_score_pct", "name")
 
 
@@ -161,7 +165,7 @@ def covered_model_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Leaderboard rows of securities with at least one operating site on record."""
     inp = Inputs(spark, root)
     sited = inp.raw("facilities").select("symbol").distinct()
-    return leaderboard(inp).join(sited, "symbol", "left_semi").orderBy(*LEADERBOARD_ORDER) \
+    return leaderboard(inp).join(sited, "symbol", "left_semi").orderBy(*leaderboard_order()) \
         .select("symbol", "ml_score_raw", "ml_score", "ml_score_pct", "sector", "w_stress_weighted")
 
 
