@@ -79,54 +79,54 @@ FROM norm GROUP BY country, region HAVING count(*) >= 2
 
 def country_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct facility country value (null too) and its two-letter code."""
-    fac = Inputs(spark, root).raw("facilities")
+    fac = Inputs.shared(spark, root).raw("facilities")
     return fac.select(F.col("country").alias("raw")).distinct().select(
         "raw", normalize_country("raw").alias("iso2"))
 
 
 def country_normalization_strict(spark: SparkSession, root: str) -> DataFrame:
     """Strict codes: ``UK`` maps to ``GB``; unknown names, null and empty give NULL."""
-    fac = Inputs(spark, root).raw("facilities")
+    fac = Inputs.shared(spark, root).raw("facilities")
     return fac.select(F.col("country").alias("raw")).distinct().select(
         "raw", normalize_country("raw", strict=True).alias("iso2"))
 
 
 def site_stress_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Stress and high-stress flag for every site row; country-wide rows take precedence."""
-    return Inputs(spark, root).sites
+    return Inputs.shared(spark, root).sites
 
 
 def site_stress_region_first(spark: SparkSession, root: str) -> DataFrame:
     """Stress per site row where the exact (country, region) row takes precedence."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     return exposure.site_stress(inp.raw("facilities"), inp.raw("stress_lookup"), precedence="region")
 
 
 def facility_water_stress(spark: SparkSession, root: str) -> DataFrame:
     """Per company: weight-averaged site stress, weighted high-stress share, site count."""
-    return Inputs(spark, root).facility_stress
+    return Inputs.shared(spark, root).facility_stress
 
 
 def stress_lookup_seed(spark: SparkSession, root: str) -> DataFrame:
     """The stress lookup completed with a default country-wide row per site country lacking one."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     seeded = exposure.seed_lookup(inp.raw("stress_lookup"), inp.raw("facilities"))
     return publish(seeded, "stress_lookup_seeded")
 
 
 def stress_lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Lookup keys repeated after normalisation, with competing values and the one kept."""
-    return exposure.lookup_conflicts(Inputs(spark, root).raw("stress_lookup"))
+    return exposure.lookup_conflicts(Inputs.shared(spark, root).raw("stress_lookup"))
 
 
 def country_site_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Per normalised country: companies, sites, operating weight and its stress."""
-    return exposure.country_exposure(Inputs(spark, root).sites)
+    return exposure.country_exposure(Inputs.shared(spark, root).sites)
 
 
 def high_stress_sites(spark: SparkSession, root: str) -> DataFrame:
     """Every site row in a high-stress place with the company name, most stressed first."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     names = inp.universe.groupBy("symbol").agg(F.min("name").alias("name"))
     hot = inp.sites.where(F.col("hs_flag") == 1.0)
     return (hot.join(names, "symbol", "left")
@@ -136,12 +136,12 @@ def high_stress_sites(spark: SparkSession, root: str) -> DataFrame:
 
 def facility_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
     """Sites delivered more than once and whether their copies disagree."""
-    return exposure.duplicate_sites(Inputs(spark, root).raw("facilities"))
+    return exposure.duplicate_sites(Inputs.shared(spark, root).raw("facilities"))
 
 
 def orphan_facilities(spark: SparkSession, root: str) -> DataFrame:
     """Companies with sites on record but missing from the universe."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     from hydrorank.functions.text import strip_ws
     counts = inp.raw("facilities").groupBy("symbol").agg(F.count(F.lit(1)).alias("n_sites"))
     orphans = counts.join(inp.universe_symbols, "symbol", "left_anti")

@@ -33,7 +33,7 @@ def profile_ingest(spark: SparkSession, root: str, state: str | None = None,
     """Incrementally build the profile table: sheet rows win, other symbols take
     their first usable vendor payload.  Also quarantines unusable payloads and
     publishes the facilities extended with country-wide placeholder sites."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     log, checkpoint = _state(spark, "profile_ingest", state)
     upserts.ingest_payloads(spark, upserts.stream_path(root, "vendor_payloads"), log, checkpoint,
                             {"profiles": upserts.profile_candidates, "quarantine": upserts.quarantine_rows},
@@ -73,7 +73,7 @@ def fundamentals_keep_first(spark: SparkSession, root: str, state: str | None =
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unusable landed payloads with the reason, as a separate table."""
-    return publish(ingest.quarantine(Inputs(spark, root).raw("vendor_payloads")), "payload_quarantine")
+    return publish(ingest.quarantine(Inputs.shared(spark, root).raw("vendor_payloads")), "payload_quarantine")
 
 
 def batch_ingest_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def batch_ingest_monitor(spark: SparkSession, root: str, state: str | None = Non
 
 def close_history_merge(spark: SparkSession, root: str) -> DataFrame:
     """One clean close per vendor symbol and date, the newest batch winning; published."""
-    return publish(Inputs(spark, root).merged_closes, "price_history")
+    return publish(Inputs.shared(spark, root).merged_closes, "price_history")
 
 
 def close_stream_merge(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -106,24 +106,24 @@ def latest_close_stream(spark: SparkSession, root: str, state: str | None = None
 
 def facility_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Facilities plus one placeholder site per profiled company with a country and no site."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     return publish(ingest.backfill_sites(inp.raw("facilities"), inp.profiles), "facilities_extended")
 
 
 def profile_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Companies whose usable payloads disagree on sector or country."""
-    return ingest.profile_conflicts(Inputs(spark, root).raw("vendor_payloads"))
+    return ingest.profile_conflicts(Inputs.shared(spark, root).raw("vendor_payloads"))
 
 
 def pending_symbols(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
     """Universe symbols still lacking a profile, optionally the k smallest."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     return ingest.pending_symbols(inp.universe, inp.profiles, limit)
 
 
 def sector_vulnerability_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Profile sectors that fall back to the default vulnerability, with a near-miss sector name."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     secmap = inp.raw("sector_vulnerability")
     scored = sector_scores(secmap).where(F.col("water_vulnerability").isNotNull()).select("sector")
     used = (inp.profiles.where(F.col("sector").isNotNull())
@@ -137,7 +137,7 @@ def sector_vulnerability_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def fundamentals_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per fundamentals field: rows, missing and non-positive values, mean and median."""
-    fund = Inputs(spark, root).fundamentals
+    fund = Inputs.shared(spark, root).fundamentals
     fields = list(ingest.FUNDAMENTAL_FIELDS)
     long = fund.select(F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"))
                                           for f in fields])).alias("_r")).select("_r.*")

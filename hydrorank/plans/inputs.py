@@ -18,6 +18,25 @@ from hydrorank.operators import exposure, ingest, prices, universe
 from hydrorank.sources.tables import read_raw
 
 
+_SHARED: dict[tuple, "Inputs"] = {}
+
+
+def _fingerprint(root: str) -> tuple:
+    """Sizes and modification times of the raw tables under ``root`` (changes when data lands)."""
+    import os
+    from hydrorank.sources.tables import RAW_SCHEMAS, table_path
+    marks = []
+    for name in sorted(RAW_SCHEMAS):
+        path = table_path(root, name)
+        if "://" in path or not os.path.exists(path):
+            marks.append((name, None))
+            continue
+        files = [path] if os.path.isfile(path) else [
+            os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if not f.startswith((".", "_"))]
+        marks.append((name, tuple(sorted((os.path.getsize(f), os.stat(f).st_mtime_ns) for f in files))))
+    return tuple(marks)
+
+
 class Inputs:
     """Raw tables under ``root`` and the standard tables derived from them."""
 
@@ -25,6 +44,15 @@ class Inputs:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> "Inputs":
+        """The derived tables of ``root`` for this Spark application, reused by every job
+        of the run while the raw files are unchanged (a new landing starts afresh)."""
+        key = (spark.sparkContext.applicationId, root, _fingerprint(root))
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, root)
+        return _SHARED[key]
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 

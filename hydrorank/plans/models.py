@@ -26,12 +26,12 @@ def leaderboard_order() -> list:
 
 def model_feature_build(spark: SparkSession, root: str) -> DataFrame:
     """The return model's training table; published."""
-    return publish(Inputs(spark, root).model_features, "model_features")
+    return publish(Inputs.shared(spark, root).model_features, "model_features")
 
 
 def group_kfold_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Sector-grouped fold of every model-features symbol (empty when validation is skipped)."""
-    return models.fold_assignment(Inputs(spark, root).model_features)
+    return models.fold_assignment(Inputs.shared(spark, root).model_features)
 
 
 def fit_store(spark: SparkSession, features: DataFrame, params: dict | None = None) -> str:
@@ -64,7 +64,7 @@ def cross_validate(spark: SparkSession, features: DataFrame, params: dict | None
 def return_model_training(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Sector-grouped cross-validation and the final fit on all rows; the final
     model is saved with its feature list and counts, the metrics are published."""
-    metrics, _, _, _ = cross_validate(spark, Inputs(spark, root).model_features, params)
+    metrics, _, _, _ = cross_validate(spark, Inputs.shared(spark, root).model_features, params)
     return publish(metrics, "cv_metrics")
 
 
@@ -73,7 +73,7 @@ def model_training_restart(spark: SparkSession, root: str, state: str | None = N
     """Cross-validation and final fit resuming from ``state``: fits already saved
     there are loaded instead of refitted.  Fits are deterministic (fixed seed,
     rows sorted by symbol), so a resumed run gives the same model."""
-    features = Inputs(spark, root).model_features
+    features = Inputs.shared(spark, root).model_features
     metrics, _, resumed, store = cross_validate(spark, features, params, store=state)
     return metrics.withColumn("n_resumed_fits", F.lit(resumed)).withColumn("state", F.lit(store))
 
@@ -91,7 +91,7 @@ def _saved_model(spark: SparkSession, inp: Inputs, params: dict | None = None):
 
 def out_of_fold_scores(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Each symbol scored by the model fit on the other folds (NULL outside the folds)."""
-    features = Inputs(spark, root).model_features
+    features = Inputs.shared(spark, root).model_features
     _, oof, _, _ = cross_validate(spark, features, params)
     if oof is None:
         return features.select("symbol", F.lit(None).cast("int").alias("fold"),
@@ -102,7 +102,7 @@ def out_of_fold_scores(spark: SparkSession, root: str, params: dict | None = Non
 
 def prediction_quality_report(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Per fold and overall (fold NULL): n, r2, ic and within-sector ic of the out-of-fold scores."""
-    features = Inputs(spark, root).model_features
+    features = Inputs.shared(spark, root).model_features
     _, oof, _, _ = cross_validate(spark, features, params)
     if oof is None:
         return spark.createDataFrame([], "fold int, n bigint, r2 double, ic double, ic_sec double")
@@ -126,7 +126,7 @@ def model_scores(inp: Inputs, params: dict | None = None) -> DataFrame:
 
 def score_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Saved return model applied to the model features, rescaled to 0-100; published with its ranking."""
-    scores = publish(model_scores(Inputs(spark, root)), "scores")
+    scores = publish(model_scores(Inputs.shared(spark, root)), "scores")
     publish(scores, "score_ranking", sort_by=[F.col("ml_score").desc_nulls_last(), "symbol"])
     return scores
 
@@ -149,7 +149,7 @@ def leaderboard(inp: Inputs) -> DataFrame:
 
 def leaderboard_publish(spark: SparkSession, root: str) -> DataFrame:
     """Percentile leaderboard enriched with sector and water features, best first; published."""
-    board = leaderboard(Inputs(spark, root))
+    board = leaderboard(Inputs.shared(spark, root))
     publish(board.select("symbol", "ml_score_raw", "ml_score", "ml_score_pct", "name"), "percentile_ranking",
             sort_by=leaderboard_order())
     return publish(board, "leaderboard", sort_by=leaderboard_order())
@@ -157,13 +157,13 @@ def leaderboard_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def model_top100(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k best securities of the model leaderboard."""
-    return leaderboard(Inputs(spark, root)).orderBy(*leaderboard_order()).limit(k) \
+    return leaderboard(Inputs.shared(spark, root)).orderBy(*leaderboard_order()).limit(k) \
         .select("symbol", "ml_score_raw", "ml_score", "ml_score_pct", "name")
 
 
 def covered_model_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Leaderboard rows of securities with at least one operating site on record."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     sited = inp.raw("facilities").select("symbol").distinct()
     return leaderboard(inp).join(sited, "symbol", "left_semi").orderBy(*leaderboard_order()) \
         .select("symbol", "ml_score_raw", "ml_score", "ml_score_pct", "sector", "w_stress_weighted")
@@ -171,7 +171,7 @@ def covered_model_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_top_model(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k best leaderboard rows of each sector (NULL sector as ``UNK``)."""
-    board = leaderboard(Inputs(spark, root)).select(
+    board = leaderboard(Inputs.shared(spark, root)).select(
         F.coalesce("sector", F.lit("UNK")).alias("sector"), "symbol", "ml_score_pct", "w_stress_weighted")
     ranked = group_row_numbers(board, ["sector"], [F.col("ml_score_pct").desc_nulls_last(), F.col("symbol").asc()])
     return ranked.where(F.col("position") <= k).select(
@@ -186,7 +186,7 @@ def approx_percentile_leaderboard(spark: SparkSession, root: str, boundaries: in
     boundaries below and at-or-below it estimate the rows before and through
     its tie block; their mean plus half a row is the average rank.
     """
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     scores = model_scores(inp)
     probs = [k / boundaries for k in range(1, boundaries + 1)]
     stats = scores.agg(F.count("ml_score_raw").alias("n"),
@@ -203,7 +203,7 @@ def approx_percentile_leaderboard(spark: SparkSession, root: str, boundaries: in
 
 def quintile_backtest(spark: SparkSession, root: str, n_buckets: int = 5) -> DataFrame:
     """Mean, sample std and count of forward returns per model-score quintile; published."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     from hydrorank.functions.text import finite
     rows = (model_scores(inp).join(inp.forward_returns.select("symbol", finite("ret_fwd_12m").alias("ret")), "symbol")
             .where(F.col("ml_score_raw").isNotNull() & F.col("ret").isNotNull()))
@@ -215,7 +215,7 @@ def quintile_backtest(spark: SparkSession, root: str, n_buckets: int = 5) -> Dat
 
 def stress_return_buckets(spark: SparkSession, root: str, n_buckets: int = 5) -> DataFrame:
     """Forward returns by quintile of site-weighted stress (bucket 1 least stressed)."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     from hydrorank.functions.text import finite
     rows = (inp.water_features.select("symbol", "w_stress_weighted")
             .join(inp.forward_returns.select("symbol", finite("ret_fwd_12m").alias("ret")), "symbol")
@@ -228,7 +228,7 @@ def stress_return_buckets(spark: SparkSession, root: str, n_buckets: int = 5) ->
 
 def water_feature_ic(spark: SparkSession, root: str) -> DataFrame:
     """Spearman correlation of each model feature with the label, overall and within sectors."""
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     j = inp.model_features.join(inp.labels.select("symbol", "target"), "symbol")
     long = j.select("sector", "target", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in MODEL_FEATURES])).alias("_r")) \
@@ -245,7 +245,7 @@ def water_feature_ic(spark: SparkSession, root: str) -> DataFrame:
 def composite_model_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Spearman agreement of composite and model scores, overall (sector NULL) and per sector."""
     from hydrorank.plans.composite import composite_scores
-    inp = Inputs(spark, root)
+    inp = Inputs.shared(spark, root)
     j = (composite_scores(inp).select("symbol", "overall_score")
          .join(model_scores(inp).select("symbol", "ml_score_raw"), "symbol")
          .join(inp.profiles.select("symbol", "sector"), "symbol", "left")
