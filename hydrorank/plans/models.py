@@ -50,7 +50,15 @@ def cross_validate(spark: SparkSession, features: DataFrame, params: dict | None
     if not fold_ids:
         row = (None, None, None, None, None, None, 0, "skipped", n_samples, len(MODEL_FEATURES), MODEL_FEATURES)
         return spark.createDataFrame([row], CV_SCHEMA), None, resumed, store
-    oof = models.out_of_fold(data, fold_ids, store).checkpoint(eager=True)
+    oof_path = os.path.join(store, "out_of_fold")
+    done = models.complete_attempt(oof_path)
+    if done is None:
+        oof = models.out_of_fold(data, fold_ids, store)
+        attempt = os.path.join(oof_path, f"attempt={os.urandom(6).hex()}")
+        oof.write.parquet(os.path.join(attempt, "rows"))
+        spark.createDataFrame([("{}",)], "meta string").coalesce(1).write.text(os.path.join(attempt, "meta"))
+        done = attempt
+    oof = spark.read.parquet(os.path.join(done, "rows"))
     per_fold = models.quality_by(oof, "label", "prediction", ["fold"])
     m = per_fold.agg(
         F.avg("r2").alias("r2_cv_mean"), F.stddev_pop("r2").alias("r2_cv_std"),
