@@ -55,3 +55,29 @@ def profile_country(c) -> Column:
 def quote_number(c, key: str) -> Column:
     """A numeric quote field as a finite double; text junk and non-finite values become NULL."""
     return to_double(strip_ws(json_field(c, key)))
+
+
+# Top-level fields read from either payload shape.
+PAYLOAD_FIELDS = ("Sector", "sector", "Country", "country", "priceToBook", "returnOnEquity", "profitMargins")
+
+
+def parse_payloads(payloads):
+    """Parse each payload once: usability reason, cleaned sector and country, and
+    numeric quote fields, next to the landing columns (the JSON text is dropped).
+
+    ``json_object_keys`` and one ``json_tuple`` read the text twice in total,
+    instead of once per extracted field.
+    """
+    names = [f"_f{i}" for i in range(len(PAYLOAD_FIELDS))]  # field names differ only by case
+    keep = [c for c in payloads.columns if c != "payload"]
+    raw = payloads.select(*keep, F.col("payload"), F.json_tuple(F.col("payload"), *PAYLOAD_FIELDS)) \
+        .toDF(*keep, "payload", *names)
+    f = {k: F.col(n) for k, n in zip(PAYLOAD_FIELDS, names)}
+    return raw.select(
+        *keep,
+        payload_reason("payload").alias("reason"),
+        F.coalesce(empty_to_null(f["Sector"]), empty_to_null(f["sector"])).alias("sector"),
+        F.upper(F.coalesce(empty_to_null(f["Country"]), empty_to_null(f["country"]))).alias("country"),
+        to_double(f["priceToBook"]).alias("pb"),
+        to_double(f["returnOnEquity"]).alias("roe"),
+        to_double(f["profitMargins"]).alias("profit_margin"))

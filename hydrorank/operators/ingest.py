@@ -1,5 +1,9 @@
 """Company profiles, fundamentals and placeholder sites from landed vendor payloads.
 
+Operators take payloads parsed once by ``parse_payloads`` (reason, sector,
+country, pb, roe, profit_margin next to the landing columns); the ``build_*``
+helpers accept raw payloads and parse them.
+
 Keep-first / keep-last upserts are ``min`` / ``max`` aggregations over a
 struct led by the ordering columns ``(batch_id, payload_id)``.  They never
 depend on file order, give the same answer for any arrival order and for
@@ -11,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrorank.functions.payloads import (is_usable, payload_reason, profile_country,
-                                          profile_sector, quote_number)
+from hydrorank.functions.payloads import parse_payloads
 
 PROFILE_INDICATORS = ["water_intensity_m3", "baseline_water_stress", "has_water_targets",
                       "env_score", "social_score", "gov_score"]
@@ -20,20 +23,21 @@ PROFILE_COLS = ["symbol", "sector", "country", *PROFILE_INDICATORS, "origin"]
 FUNDAMENTAL_FIELDS = {"pb": "priceToBook", "roe": "returnOnEquity", "profit_margin": "profitMargins"}
 
 
+def _parsed(payloads: DataFrame) -> DataFrame:
+    return payloads if "reason" in payloads.columns else parse_payloads(payloads)
+
+
 def quarantine(payloads: DataFrame) -> DataFrame:
     """One row per distinct unusable payload id with its reason."""
-    return (payloads.where(~is_usable("payload"))
-            .select("payload_id", "batch_id", "symbol", "source",
-                    payload_reason("payload").alias("reason"))
+    return (_parsed(payloads).where(F.col("reason").isNotNull())
+            .select("payload_id", "batch_id", "symbol", "source", "reason")
             .dropDuplicates(["payload_id"]))
 
 
 def vendor_profiles(payloads: DataFrame) -> DataFrame:
     """Usable payloads of either shape with a cleaned sector or country."""
-    parsed = payloads.where(is_usable("payload")).select(
-        "payload_id", "batch_id", "symbol",
-        profile_sector("payload").alias("sector"),
-        profile_country("payload").alias("country"))
+    parsed = _parsed(payloads).where(F.col("reason").isNull()).select(
+        "payload_id", "batch_id", "symbol", "sector", "country")
     return parsed.where(F.col("sector").isNotNull() | F.col("country").isNotNull())
 
 
@@ -68,9 +72,8 @@ def build_profiles(manual: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def parsed_quotes(payloads: DataFrame) -> DataFrame:
     """Usable ``quote_info`` payloads with numeric price-to-book, ROE and margin."""
-    return payloads.where((F.col("source") == "quote_info") & is_usable("payload")).select(
-        "symbol", "batch_id", "payload_id",
-        *[quote_number("payload", key).alias(name) for name, key in FUNDAMENTAL_FIELDS.items()])
+    return _parsed(payloads).where((F.col("source") == "quote_info") & F.col("reason").isNull()).select(
+        "symbol", "batch_id", "payload_id", *FUNDAMENTAL_FIELDS)
 
 
 def pick_fundamentals(quotes: DataFrame, keep: str = "last") -> DataFrame:
@@ -107,8 +110,7 @@ def backfill_sites(facilities: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def profile_conflicts(payloads: DataFrame) -> DataFrame:
     """Symbols whose usable payloads disagree on sector or on country."""
-    parsed = payloads.where(is_usable("payload")).select(
-        "symbol", profile_sector("payload").alias("sector"), profile_country("payload").alias("country"))
+    parsed = _parsed(payloads).where(F.col("reason").isNull()).select("symbol", "sector", "country")
     sectors = parsed.where(F.col("sector").isNotNull()).select("symbol", "sector").distinct() \
         .groupBy("symbol").agg(F.count(F.lit(1)).alias("n_sectors"),
                                F.array_sort(F.collect_list("sector")).alias("sectors"))
@@ -135,16 +137,17 @@ def pending_symbols(universe: DataFrame, profiles: DataFrame, limit: int | None
 
 def batch_monitor(payloads: DataFrame) -> DataFrame:
     """Per ingest batch: landed, redelivered, usable and quarantined payloads, symbols, fetch times."""
-    per_payload = payloads.groupBy("batch_id", "payload_id").agg(
+    parsed = _parsed(payloads)
+    per_payload = parsed.groupBy("batch_id", "payload_id").agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.max(is_usable("payload").cast("int")).alias("_usable"),
+        F.max(F.col("reason").isNull().cast("int")).alias("_usable"),
         F.min("fetched_at").alias("_f0"), F.max("fetched_at").alias("_f1"))
     per_batch = per_payload.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_payloads"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("n_redelivered"),
         F.sum("_usable").alias("n_usable"),
         F.min("_f0").alias("first_fetch"), F.max("_f1").alias("last_fetch"))
-    symbols = payloads.groupBy("batch_id").agg(F.count_distinct("symbol").alias("n_symbols"))
+    symbols = parsed.groupBy("batch_id").agg(F.count_distinct("symbol").alias("n_symbols"))
     return per_batch.join(symbols, "batch_id").select(
         "batch_id", "n_payloads", "n_redelivered", F.col("n_usable").cast("long").alias("n_usable"),
         (F.col("n_payloads") - F.col("n_usable")).cast("long").alias("n_quarantined"),

@@ -73,7 +73,7 @@ def fundamentals_keep_first(spark: SparkSession, root: str, state: str | None =
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unusable landed payloads with the reason, as a separate table."""
-    return publish(ingest.quarantine(Inputs.shared(spark, root).raw("vendor_payloads")), "payload_quarantine")
+    return publish(ingest.quarantine(Inputs.shared(spark, root).payloads), "payload_quarantine")
 
 
 def batch_ingest_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def facility_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Companies whose usable payloads disagree on sector or country."""
-    return ingest.profile_conflicts(Inputs.shared(spark, root).raw("vendor_payloads"))
+    return ingest.profile_conflicts(Inputs.shared(spark, root).payloads)
 
 
 def pending_symbols(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:

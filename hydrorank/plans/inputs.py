@@ -69,13 +69,19 @@ class Inputs:
     def universe_symbols(self) -> DataFrame:
         return self._keep(self.universe.select("symbol").distinct())
 
+    @cached_property
+    def payloads(self) -> DataFrame:
+        """Landed payloads parsed once (reason, sector, country, numeric quote fields)."""
+        from hydrorank.functions.payloads import parse_payloads
+        return self._keep(parse_payloads(self.raw("vendor_payloads")))
+
     @cached_property
     def profiles(self) -> DataFrame:
-        return self._keep(ingest.build_profiles(self.raw("manual_features"), self.raw("vendor_payloads")))
+        return self._keep(ingest.build_profiles(self.raw("manual_features"), self.payloads))
 
     @cached_property
     def fundamentals(self) -> DataFrame:
-        return self._keep(ingest.build_fundamentals(self.raw("vendor_payloads"), keep="last"))
+        return self._keep(ingest.build_fundamentals(self.payloads, keep="last"))
 
     @cached_property
     def sites(self) -> DataFrame:
