@@ -29,13 +29,17 @@ def valid_close(c="close") -> F.Column:
 
 
 def merge_closes(closes: DataFrame) -> DataFrame:
-    """One row per (symbol_yf, date) from the highest batch; invalid closes become NULL."""
+    """One row per (symbol_yf, date) from the highest batch; invalid closes become NULL.
+
+    Rows repeated within one batch are copies, so ``max_by`` on the batch id
+    picks one whole row; its fixed-width buffers keep the aggregation hash-based
+    with map-side partial results on the largest table.
+    """
     best = closes.groupBy("symbol_yf", "date").agg(
-        F.max(F.struct("batch_id", "close", "volume")).alias("_b"))
-    return best.select("symbol_yf", "date",
-                       valid_close("_b.close").alias("close"),
-                       F.col("_b.volume").alias("volume"),
-                       F.col("_b.batch_id").alias("batch_id"))
+        F.max("batch_id").alias("batch_id"),
+        F.max_by("close", "batch_id").alias("_close"),
+        F.max_by("volume", "batch_id").alias("volume"))
+    return best.select("symbol_yf", "date", valid_close("_close").alias("close"), "volume", "batch_id")
 
 
 def forward_returns(merged: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -49,9 +53,9 @@ def forward_returns(merged: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def latest_return(returns: DataFrame) -> DataFrame:
     """Per vendor symbol, the latest dated non-null forward return."""
-    best = (returns.where(F.col("ret_fwd_12m").isNotNull())
-            .groupBy("symbol_yf").agg(F.max(F.struct("date", "ret_fwd_12m")).alias("_b")))
-    return best.select("symbol_yf", F.col("_b.date").alias("date"), F.col("_b.ret_fwd_12m").alias("ret_fwd_12m"))
+    return (returns.where(F.col("ret_fwd_12m").isNotNull())
+            .groupBy("symbol_yf").agg(F.max("date").alias("date"),
+                                      F.max_by("ret_fwd_12m", "date").alias("ret_fwd_12m")))
 
 
 def priced_symbols(closes: DataFrame, since: dt.date = PRICED_SINCE) -> DataFrame:
@@ -107,8 +111,6 @@ def close_quality(closes: DataFrame, merged: DataFrame) -> DataFrame:
 def latest_valid_close(merged: DataFrame) -> DataFrame:
     """Per vendor symbol with a valid merged close: its latest such date, close, batch and count."""
     valid = merged.where(F.col("close").isNotNull())
-    best = valid.groupBy("symbol_yf").agg(
-        F.max(F.struct("date", "close", "batch_id")).alias("_b"),
-        F.count(F.lit(1)).alias("n_days"))
-    return best.select("symbol_yf", F.col("_b.date").alias("last_date"), F.col("_b.close").alias("last_close"),
-                       "n_days", F.col("_b.batch_id").alias("last_batch"))
+    return valid.groupBy("symbol_yf").agg(
+        F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"),
+        F.count(F.lit(1)).alias("n_days"), F.max_by("batch_id", "date").alias("last_batch"))
