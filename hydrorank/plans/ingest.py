@@ -19,9 +19,70 @@ from hydrorank.functions.text import strip_ws
 from hydrorank.operators import ingest, prices
 from hydrorank.operators.features import sector_scores
 from hydrorank.plans.inputs import Inputs
+from hydrorank.plans import sqltext as q
 from hydrorank.sources.storage import publish, scratch_dir
 from hydrorank.streaming import upserts
 
+# Reference SQL (DuckDB, raw tables as views) stating what the jobs below return.
+_PARSED_PAYLOADS = f"""
+checked AS (
+  SELECT *, CASE WHEN payload IS NULL OR {q.strip('payload')} = '' THEN 'missing'
+                 WHEN NOT coalesce(json_valid(payload), false) THEN 'malformed'
+                 WHEN (CASE WHEN json_valid(payload) THEN json_type(payload) END) <> 'OBJECT' THEN 'malformed'
+                 WHEN list_contains(json_keys(payload), 'Note')
+                   OR list_contains(json_keys(payload), 'Error Message') THEN 'vendor_error' END AS reason
+  FROM vendor_payloads),
+parsed AS (
+  SELECT payload_id, batch_id, symbol, source, reason,
+         coalesce({q.text_or_null("json_extract_string(payload, '$.Sector')")},
+                  {q.text_or_null("json_extract_string(payload, '$.sector')")}) AS sector,
+         upper(coalesce({q.text_or_null("json_extract_string(payload, '$.Country')")},
+                        {q.text_or_null("json_extract_string(payload, '$.country')")})) AS country,
+         {q.number("json_extract_string(payload, '$.priceToBook')")} AS pb,
+         {q.number("json_extract_string(payload, '$.returnOnEquity')")} AS roe,
+         {q.number("json_extract_string(payload, '$.profitMargins')")} AS profit_margin
+  FROM checked WHERE reason IS NULL)"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+WITH {_PARSED_PAYLOADS}
+SELECT payload_id, any_value(batch_id) AS batch_id, any_value(symbol) AS symbol, any_value(source) AS source,
+       any_value(reason) AS reason
+FROM checked WHERE reason IS NOT NULL GROUP BY payload_id
+"""
+
+LATEST_FUNDAMENTALS_SQL = f"""
+WITH {_PARSED_PAYLOADS}
+SELECT symbol, pb, roe, profit_margin, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY batch_id DESC, payload_id DESC) AS rn
+  FROM parsed WHERE source = 'quote_info') WHERE rn = 1
+"""
+
+FIRST_FUNDAMENTALS_SQL = f"""
+WITH {_PARSED_PAYLOADS}
+SELECT symbol, pb, roe, profit_margin, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY batch_id, payload_id) AS rn
+  FROM parsed WHERE source = 'quote_info') WHERE rn = 1
+"""
+
+PROFILES_SQL = f"""
+WITH {_PARSED_PAYLOADS},
+sheet AS (
+  SELECT symbol, sector, country, water_intensity_m3, baseline_water_stress, has_water_targets, env_score,
+         social_score, gov_score, 'sheet' AS origin FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY sector NULLS FIRST, country NULLS FIRST,
+      water_intensity_m3 NULLS FIRST, baseline_water_stress NULLS FIRST, has_water_targets NULLS FIRST,
+      env_score NULLS FIRST, social_score NULLS FIRST, gov_score NULLS FIRST) AS rn
+    FROM manual_features) WHERE rn = 1),
+vendor AS (
+  SELECT symbol, sector, country FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY batch_id, payload_id) AS rn
+    FROM parsed WHERE sector IS NOT NULL OR country IS NOT NULL) WHERE rn = 1)
+SELECT * FROM sheet
+UNION ALL
+SELECT symbol, sector, country, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
+       'vendor' FROM vendor WHERE symbol NOT IN (SELECT symbol FROM sheet)
+"""
+
 
 def _state(spark: SparkSession, purpose: str, state: str | None) -> tuple[str, str]:
     folder = state or scratch_dir(spark, purpose)

@@ -33,3 +33,9 @@ def number(expr: str) -> str:
     """Text to a finite double, else NULL."""
     v = f"TRY_CAST({strip(expr)} AS DOUBLE)"
     return f"(CASE WHEN isfinite({v}) THEN {v} END)"
+
+
+def text_or_null(expr: str) -> str:
+    """Stripped text; empty and the literal ``None`` become NULL."""
+    s = strip(expr)
+    return f"(CASE WHEN {s} = '' OR {s} = 'None' THEN NULL ELSE {s} END)"

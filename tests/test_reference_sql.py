@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hydrorank.plans import exposure, ingest, prices, universe
+from hydrorank.plans import exposure, ingest, prices, universe, water
 from tests.conftest import duckdb_rows, norm_rows
 
 TABLES = ["listings", "ticker_registry", "vendor_payloads", "facilities", "manual_features", "daily_closes",
@@ -35,3 +35,40 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     cols, expected = duckdb_rows(root, sql, TABLES)
     assert sorted(got.columns) == sorted(cols)
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+MORE_CASES = [
+    (ingest.payload_quarantine, ingest.PAYLOAD_QUARANTINE_SQL),
+    (ingest.fundamentals_ingest, ingest.LATEST_FUNDAMENTALS_SQL),
+    (ingest.fundamentals_keep_first, ingest.FIRST_FUNDAMENTALS_SQL),
+    (ingest.profile_ingest, ingest.PROFILES_SQL),
+    (prices.vendor_symbol_resolution, prices.SYMBOL_MAP_SQL),
+    (prices.forward_returns_build, prices.FORWARD_RETURN_LABELS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_ingest_and_label_jobs_match_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    got = job(spark, root)
+    cols, expected = duckdb_rows(root, sql, TABLES)
+    assert sorted(got.columns) == sorted(cols)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_water_features_match_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = water.water_feature_build(spark, root)
+    cols, expected = duckdb_rows(root, water.WATER_FEATURES_SQL, TABLES)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+@pytest.mark.parametrize("job,sql", [(water.exposure_top_k, water.EXPOSURE_TOP_100_SQL),
+                                     (water.sector_exposure_summary, water.SECTOR_EXPOSURE_SQL)],
+                         ids=["exposure_top_k", "sector_exposure_summary"])
+def test_water_summaries_match_reference_sql(spark, sf001, job, sql):
+    got = job(spark, sf001)
+    cols, expected = duckdb_rows(sf001, sql, TABLES)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
