@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hydrorank.plans import exposure, ingest, prices, universe, water
+from hydrorank.plans import composite, exposure, ingest, prices, universe, water
 from tests.conftest import duckdb_rows, norm_rows
 
 TABLES = ["listings", "ticker_registry", "vendor_payloads", "facilities", "manual_features", "daily_closes",
@@ -72,3 +72,14 @@ def test_water_summaries_match_reference_sql(spark, sf001, job, sql):
     got = job(spark, sf001)
     cols, expected = duckdb_rows(sf001, sql, TABLES)
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [(composite.composite_score_ranking, composite.COMPOSITE_SQL),
+                                     (composite.composite_top100, composite.COMPOSITE_TOP_100_SQL)],
+                         ids=["composite_score_ranking", "composite_top100"])
+def test_composite_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    got = job(spark, root)
+    cols, expected = duckdb_rows(root, sql, TABLES)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
