@@ -152,3 +152,20 @@ def batch_monitor(payloads: DataFrame) -> DataFrame:
         "batch_id", "n_payloads", "n_redelivered", F.col("n_usable").cast("long").alias("n_usable"),
         (F.col("n_payloads") - F.col("n_usable")).cast("long").alias("n_quarantined"),
         "n_symbols", "first_fetch", "last_fetch")
+
+
+def upsert(old: DataFrame, new: DataFrame, keys: list[str], order: list[str], keep: str = "first") -> DataFrame:
+    """Append ``new`` to ``old`` (columns unioned by name) and keep one whole row per key.
+
+    ``keep="first"`` keeps the row with the smallest ``order`` values (existing
+    rows win when they carry earlier batches), ``keep="last"`` the largest,
+    nulls included.  The choice is a min / max over a struct led by ``order``,
+    so it never depends on file order and aggregates partially per task.
+    """
+    if keep not in ("first", "last"):
+        raise ValueError("keep must be 'first' or 'last'")
+    both = old.unionByName(new, allowMissingColumns=True)
+    rest = [c for c in both.columns if c not in keys and c not in order]
+    pick = F.min if keep == "first" else F.max
+    best = both.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_b"))
+    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order + rest])

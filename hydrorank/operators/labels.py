@@ -159,3 +159,17 @@ def kurtosis_z(b2: float, n: int) -> float:
         return float("nan")
     term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
     return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+
+
+def sector_dummies(df: DataFrame, col: str = "sector", drop_first: bool = True, prefix: str = "sec_") -> DataFrame:
+    """0/1 indicator columns ``<prefix><level>``, levels sorted with NULL as the text ``nan``;
+    the first level is dropped when ``drop_first``.  Only the distinct levels reach the driver."""
+    levels = sorted((r[0] for r in df.select(col).distinct().collect()),
+                    key=lambda s: NULL_SECTOR_NAME if s is None else s)
+    if drop_first:
+        levels = levels[1:]
+    cols = []
+    for lv in levels:
+        hit = F.col(col).isNull() if lv is None else (F.col(col) == lv)
+        cols.append(F.when(hit, 1.0).otherwise(0.0).alias(f"{prefix}{NULL_SECTOR_NAME if lv is None else lv}"))
+    return df.select("*", *cols)

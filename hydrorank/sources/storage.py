@@ -58,18 +58,34 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def publish(df: DataFrame, name: str, base: str | None = None,
-            sort_by: list | None = None) -> DataFrame:
+            sort_by: list | None = None, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and return the snapshot as read back.
 
     ``sort_by`` range-partitions and sorts the output, so rankings are stored
-    in their order across files without funnelling through one task.
+    in their order across files without funnelling through one task.  ``fmt``
+    is ``parquet`` (default), ``csv`` (with a header, for ranking exports) or
+    ``json`` (one object per line; non-finite doubles are written as null).
     """
     spark = df.sparkSession
     root = base or os.path.join(work_root(spark), "tables")
     path = os.path.join(root, name, f"v={_stamp()}")
     out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(path)
-    result = spark.read.parquet(path)
+    if fmt == "parquet":
+        out.write.mode("errorifexists").parquet(path)
+        result = spark.read.parquet(path)
+    elif fmt == "csv":
+        out.write.mode("errorifexists").option("header", True).csv(path)
+        result = spark.read.option("header", True).schema(df.schema).csv(path)
+    elif fmt == "json":
+        from pyspark.sql import functions as F
+        from pyspark.sql.types import DoubleType
+        clean = out.select(*[
+            F.when(F.isnan(c) | (F.abs(F.col(c)) == float("inf")), None).otherwise(F.col(c)).alias(c)
+            if isinstance(t, DoubleType) else F.col(c) for c, t in ((f.name, f.dataType) for f in df.schema.fields)])
+        clean.write.mode("errorifexists").json(path)
+        result = spark.read.schema(df.schema).json(path)
+    else:
+        raise ValueError("fmt must be parquet, csv or json")
     return result.orderBy(*sort_by) if sort_by else result
 
 
@@ -86,23 +102,3 @@ def latest_table(spark: SparkSession, name: str, base: str | None = None) -> Dat
         return None
     return spark.read.parquet(os.path.join(root, versions[-1]))
 
-
-def model_dir(spark: SparkSession, name: str, key: str) -> str:
-    """A new folder for a fitted model ``name`` trained on data identified by ``key``."""
-    return os.path.join(work_root(spark), "models", name, key, f"v={_stamp()}")
-
-
-def latest_model_dir(spark: SparkSession, name: str, key: str) -> str | None:
-    """The newest complete saved model ``name`` for ``key``, or None."""
-    root = os.path.join(work_root(spark), "models", name, key)
-    if "://" in root or not os.path.isdir(root):
-        return None
-    done = sorted(v for v in os.listdir(root) if os.path.exists(os.path.join(root, v, "meta", "_SUCCESS")))
-    return os.path.join(root, done[-1]) if done else None
-
-
-def data_key(root: str) -> str:
-    """A short stable key naming the input folder a model was trained on."""
-    import hashlib
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12] if "://" not in root \
-        else hashlib.sha1(root.encode()).hexdigest()[:12]
