@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hydrorank.functions import treeshap
 from hydrorank.functions.treeshap import Tree, forest_shap, tree_shap
 from hydrorank.operators import models, proxy
 from hydrorank.operators.features import MODEL_FEATURES
@@ -77,7 +78,7 @@ def _brute_shap(tree: Tree, xrow, n_features):
     return phi
 
 
-def test_tree_shap_equals_brute_force():
+def test_tree_shap_equals_brute_force(monkeypatch):
     # A made-up tree with a feature split twice on one path and a binary categorical split.
     tree = Tree(left=[1, 3, 5, -1, -1, 7, -1, -1, -1], right=[2, 4, 6, -1, -1, 8, -1, -1, -1],
                 feature=[0, 1, 0, -1, -1, 2, -1, -1, -1], threshold=[0.5, 1.0, 2.0, 0, 0, 0.5, 0, 0, 0],
@@ -89,9 +90,11 @@ def test_tree_shap_equals_brute_force():
         assert np.allclose(fast[r], _brute_shap(tree, x[r], 3))
     phi, base, pred = forest_shap([tree, tree], [0.5, 0.5], x, 3)
     assert np.allclose(base + phi.sum(axis=1), pred)
+    monkeypatch.setattr(treeshap, "WORK_VALUES", 5)  # one row per slice
+    assert np.allclose(tree_shap(tree, x, 3), fast)
 
 
-def test_forest_shap_additivity_on_a_fitted_forest(spark):
+def test_forest_shap_additivity_on_a_fitted_forest(spark, monkeypatch):
     rng = np.random.default_rng(1)
     rows = [(f"S{i}", ["a", "b", "c"][i % 3], *map(float, rng.normal(size=9)), float(rng.random()))
             for i in range(60)]
@@ -100,10 +103,10 @@ def test_forest_shap_additivity_on_a_fitted_forest(spark):
     model, names = proxy.fit_forest(df, {"n_trees": 5, "max_depth": 6})
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/forest"
     model.save(path)
-    trees, weights = proxy.forest_trees(path, spark)
     from pyspark.ml import PipelineModel
     encoded = PipelineModel(stages=model.stages[:-1]).transform(df)
-    values = proxy.shap_values(encoded, trees, weights, len(names))
+    # Small chunks exercise the per-chunk sum of Shapley values.
+    values = proxy.shap_values(encoded, proxy.forest_tree_chunks(path, spark, max_nodes=40), len(names))
     check = values.join(model.transform(df).select("symbol", "prediction"), "symbol").select(
         F.max(F.abs(F.col("base") + F.aggregate("phi", F.lit(0.0), lambda a, b: a + b) - F.col("prediction"))))
     assert check.first()[0] < 1e-6
