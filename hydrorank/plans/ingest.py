@@ -128,7 +128,7 @@ def fundamentals_keep_first(spark: SparkSession, root: str, state: str | None =
     """Fundamentals where a symbol's first usable quote is kept and later ones ignored."""
     log, checkpoint = _state(spark, "fundamentals_keep_first", state)
     upserts.ingest_payloads(spark, upserts.stream_path(root, "vendor_payloads"), log, checkpoint,
-                            {"quotes": upserts.first_quotes})
+                            {"first_quotes": upserts.first_quotes})
     return publish(upserts.resolve_quotes(spark, log, keep="first"), "fundamentals_first")
 
 

@@ -79,6 +79,7 @@ def test_streaming_upserts_match_batch_after_restart(spark, odd):
     upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1)
     # A second run over the same files after the restart changes nothing.
     upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1)
+    assert os.path.isdir(os.path.join(log, "profiles__compact"))
 
     def same(a, b):
         cols = a.columns
