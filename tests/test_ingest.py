@@ -73,12 +73,15 @@ def test_streaming_upserts_match_batch_after_restart(spark, odd):
     half = len(files) // 2
     for f in files[:half]:
         os.rename(f, os.path.join(landing, os.path.basename(f)))
-    upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1)
+    first_run = upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1,
+                                        compact_after=1)
     for f in files[half:]:
         os.rename(f, os.path.join(landing, os.path.basename(f)))
-    upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1)
-    # A second run over the same files after the restart changes nothing.
-    upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1)
+    second_run = upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1,
+                                         compact_after=1)
+    assert (first_run, second_run) == (half, len(files) - half)
+    # A run after the restart finds nothing new and changes nothing.
+    assert upserts.ingest_payloads(spark, os.path.join(landing, "*"), log, ck, files_per_trigger=1) == 0
     assert os.path.isdir(os.path.join(log, "profiles__compact"))
 
     def same(a, b):
