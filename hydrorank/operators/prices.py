@@ -88,24 +88,28 @@ def returns_for_symbols(symbols: DataFrame, symbol_map: DataFrame, latest: DataF
     return mapped.join(latest, "symbol_yf").select("symbol", "symbol_yf", "date", "ret_fwd_12m")
 
 
-def close_quality(closes: DataFrame, merged: DataFrame) -> DataFrame:
-    """Per vendor symbol: rows, dates, batches, invalid merged dates, revised dates, date span."""
-    raw = closes.groupBy("symbol_yf").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("date").alias("n_dates"),
-        F.count_distinct("batch_id").alias("n_batches"),
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    invalid = merged.groupBy("symbol_yf").agg(
-        F.sum(F.col("close").isNull().cast("long")).alias("n_invalid"))
+def close_quality(closes: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+    """Per vendor symbol: rows, dates, batches, invalid merged dates, revised dates, date span.
+
+    Two aggregations over the price responses: per (symbol, date) for the row
+    count, the winning batch's close and the distinct finite closes (revisions),
+    and per (symbol, batch) for the batch count.  Both group on keys that spread
+    the benchmark series, and the merged history is not needed separately.
+    """
     fin = F.when(~F.isnan("close") & (F.abs(F.col("close")) < F.lit(float("inf"))), F.col("close"))
-    per_date = (closes.select("symbol_yf", "date", fin.alias("_fc")).where(F.col("_fc").isNotNull())
-                .groupBy("symbol_yf", "date").agg(F.count_distinct("_fc").alias("_nv")))
-    revised = per_date.groupBy("symbol_yf").agg(F.sum((F.col("_nv") >= 2).cast("long")).alias("n_revised"))
-    return (raw.join(invalid, "symbol_yf", "left").join(revised, "symbol_yf", "left")
-            .select("symbol_yf", "n_rows", "n_dates", "n_batches",
-                    F.coalesce("n_invalid", F.lit(0)).cast("long").alias("n_invalid"),
-                    F.coalesce("n_revised", F.lit(0)).cast("long").alias("n_revised"),
-                    "first_date", "last_date"))
+    per_date = closes.groupBy("symbol_yf", "date").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max_by("close", "batch_id").alias("_win"),
+        F.count_distinct(fin).alias("_nv"))
+    per_symbol = per_date.groupBy("symbol_yf").agg(
+        F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_dates"),
+        F.sum(valid_close("_win").isNull().cast("long")).alias("n_invalid"),
+        F.sum((F.col("_nv") >= 2).cast("long")).alias("n_revised"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    batches = closes.select("symbol_yf", "batch_id").distinct().groupBy("symbol_yf") \
+        .agg(F.count(F.lit(1)).alias("n_batches"))
+    return per_symbol.join(batches, "symbol_yf").select(
+        "symbol_yf", "n_rows", "n_dates", "n_batches", "n_invalid", "n_revised", "first_date", "last_date")
 
 
 def latest_valid_close(merged: DataFrame) -> DataFrame:
