@@ -67,6 +67,44 @@ SELECT country_norm, count(DISTINCT symbol) AS n_companies, count(*) AS n_sites,
 FROM site_rows GROUP BY country_norm
 """
 
+COUNTRY_CODES_STRICT_SQL = f"""
+WITH {q.ALIASES_CTE}
+SELECT raw, {q.iso2_strict('raw')} AS iso2 FROM (SELECT DISTINCT country AS raw FROM facilities)
+"""
+
+SEEDED_LOOKUP_SQL = f"""
+WITH {q.ALIASES_CTE},
+norm AS (SELECT {q.iso2('country')} AS country, {q.region('region')} AS region,
+                {q.number('baseline_water_stress')} AS baseline_water_stress FROM stress_lookup),
+site_countries AS (SELECT DISTINCT {q.iso2('country')} AS country FROM facilities)
+SELECT *, false AS seeded FROM norm
+UNION ALL
+SELECT country, 'ANY', 2.5, true FROM site_countries
+WHERE country <> '' AND country NOT IN (SELECT country FROM norm WHERE region = 'ANY')
+"""
+
+DUPLICATE_SITES_SQL = """
+SELECT symbol, site_id, count(*) AS n_rows,
+       count(DISTINCT (country, region, lat, lon, weight)::VARCHAR) AS n_variants,
+       coalesce(list_sort(list(DISTINCT weight) FILTER (WHERE weight IS NOT NULL)), []) AS weights
+FROM facilities GROUP BY symbol, site_id HAVING count(*) > 1
+"""
+
+HIGH_STRESS_SITES_SQL = f"""
+WITH site_rows AS ({SITE_STRESS_SQL}),
+u AS (SELECT symbol, min(name) AS name FROM ({{universe}}) GROUP BY symbol)
+SELECT s.symbol, site_id, country_norm, region_norm, baseline_water_stress, weight, u.name
+FROM site_rows s LEFT JOIN u USING (symbol) WHERE hs_flag = 1.0
+ORDER BY baseline_water_stress DESC, symbol, site_id
+"""
+
+ORPHAN_SITES_SQL = f"""
+WITH u AS (SELECT DISTINCT symbol FROM ({{universe}}))
+SELECT f.symbol, count(*) AS n_sites,
+       bool_or(upper({q.strip('f.symbol')}) IN (SELECT upper({q.strip('symbol')}) FROM u)) AS upper_match
+FROM facilities f WHERE f.symbol NOT IN (SELECT symbol FROM u) GROUP BY f.symbol
+"""
+
 LOOKUP_CONFLICTS_SQL = f"""
 WITH {q.ALIASES_CTE},
 norm AS (SELECT {q.iso2('country')} AS country, {q.region('region')} AS region,
@@ -77,6 +115,11 @@ FROM norm GROUP BY country, region HAVING count(*) >= 2
 """
 
 
+def _with_universe(sql: str) -> str:
+    from hydrorank.plans.universe import UNIVERSE_SQL
+    return sql.replace("{universe}", UNIVERSE_SQL)
+
+
 def country_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct facility country value (null too) and its two-letter code."""
     fac = Inputs.shared(spark, root).raw("facilities")
@@ -148,3 +191,7 @@ def orphan_facilities(spark: SparkSession, root: str) -> DataFrame:
     upper_u = inp.universe_symbols.select(F.upper(strip_ws("symbol")).alias("_u")).distinct()
     return (orphans.join(upper_u, F.upper(strip_ws("symbol")) == F.col("_u"), "left")
             .select("symbol", "n_sites", F.col("_u").isNotNull().alias("upper_match")))
+
+
+HIGH_STRESS_SITES_SQL = _with_universe(HIGH_STRESS_SITES_SQL)
+ORPHAN_SITES_SQL = _with_universe(ORPHAN_SITES_SQL)

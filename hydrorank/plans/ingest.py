@@ -212,3 +212,41 @@ def fundamentals_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return stats.join(med_df, "field", "right").select(
         "field", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("n_null", F.lit(0)).alias("n_null"),
         F.coalesce("n_nonpositive", F.lit(0)).cast("long").alias("n_nonpositive"), "mean", "median")
+
+
+def _ingest_sql():
+    from hydrorank.plans.universe import UNIVERSE_SQL
+    backfill = f"""
+WITH prof AS ({PROFILES_SQL})
+SELECT symbol, site_id, country, region, lat, lon, weight FROM facilities
+UNION ALL
+SELECT symbol, symbol || '_ANY_1', country, 'ANY', NULL::DOUBLE, NULL::DOUBLE, '1.0' FROM prof
+WHERE country IS NOT NULL AND {q.strip('country')} <> '' AND symbol NOT IN (SELECT symbol FROM facilities)
+"""
+    pending = f"""
+WITH prof AS ({PROFILES_SQL})
+SELECT DISTINCT symbol FROM ({UNIVERSE_SQL}) WHERE symbol NOT IN (SELECT symbol FROM prof)
+"""
+    gaps = f"""
+WITH prof AS ({PROFILES_SQL}),
+scored AS (SELECT sector FROM sector_vulnerability WHERE {q.number('water_vulnerability')} IS NOT NULL),
+near AS (SELECT lower({q.strip('sector')}) AS k, min(sector) AS near_match FROM sector_vulnerability GROUP BY 1)
+SELECT p.sector, count(*) AS n_symbols, any_value(near.near_match) AS near_match
+FROM prof p LEFT JOIN near ON near.k = lower({q.strip('p.sector')})
+WHERE p.sector IS NOT NULL AND p.sector NOT IN (SELECT sector FROM scored) GROUP BY p.sector
+"""
+    conflicts = f"""
+WITH {_PARSED_PAYLOADS},
+s AS (SELECT symbol, count(DISTINCT sector) AS n_sectors, list_sort(list(DISTINCT sector)) AS sectors
+      FROM parsed WHERE sector IS NOT NULL GROUP BY symbol),
+c AS (SELECT symbol, count(DISTINCT country) AS n_countries, list_sort(list(DISTINCT country)) AS countries
+      FROM parsed WHERE country IS NOT NULL GROUP BY symbol)
+SELECT symbol, coalesce(n_sectors, 0) AS n_sectors, coalesce(n_countries, 0) AS n_countries,
+       coalesce(sectors, []) AS sectors, coalesce(countries, []) AS countries
+FROM s FULL JOIN c USING (symbol) WHERE coalesce(n_sectors, 0) >= 2 OR coalesce(n_countries, 0) >= 2
+"""
+    return backfill, pending, gaps, conflicts
+
+
+# Reference SQL for the site backfill, pending symbols, vulnerability gaps and payload conflicts.
+EXTENDED_FACILITIES_SQL, PENDING_SYMBOLS_SQL, VULNERABILITY_GAPS_SQL, PROFILE_CONFLICTS_SQL = _ingest_sql()

@@ -39,3 +39,11 @@ def text_or_null(expr: str) -> str:
     """Stripped text; empty and the literal ``None`` become NULL."""
     s = strip(expr)
     return f"(CASE WHEN {s} = '' OR {s} = 'None' THEN NULL ELSE {s} END)"
+
+
+def iso2_strict(expr: str) -> str:
+    """Strict two-letter code: UK is GB, unknown names, null and empty are NULL."""
+    s = f"upper({strip(expr)})"
+    return (f"(CASE WHEN {expr} IS NULL OR {s} = '' THEN NULL WHEN {s} = 'UK' THEN 'GB' "
+            f"WHEN regexp_matches({s}, '^\\p{{L}}{{2}}$') THEN {s} "
+            f"ELSE (SELECT code FROM country_aliases WHERE name = {s}) END)")

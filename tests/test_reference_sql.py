@@ -83,3 +83,28 @@ def test_composite_matches_reference_sql(spark, request, which, job, sql):
     got = job(spark, root)
     cols, expected = duckdb_rows(root, sql, TABLES)
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+REPORT_CASES = [
+    (exposure.country_normalization_strict, exposure.COUNTRY_CODES_STRICT_SQL),
+    (exposure.stress_lookup_seed, exposure.SEEDED_LOOKUP_SQL),
+    (exposure.facility_duplicates_report, exposure.DUPLICATE_SITES_SQL),
+    (exposure.high_stress_sites, exposure.HIGH_STRESS_SITES_SQL),
+    (exposure.orphan_facilities, exposure.ORPHAN_SITES_SQL),
+    (ingest.facility_backfill, ingest.EXTENDED_FACILITIES_SQL),
+    (ingest.pending_symbols, ingest.PENDING_SYMBOLS_SQL),
+    (ingest.sector_vulnerability_gaps, ingest.VULNERABILITY_GAPS_SQL),
+    (ingest.profile_conflicts, ingest.PROFILE_CONFLICTS_SQL),
+    (universe.exchange_country_fallback, universe.COUNTRY_FALLBACK_SQL),
+    (prices.coverage_report, prices.COVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+def test_reports_match_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    got = job(spark, root)
+    cols, expected = duckdb_rows(root, sql, TABLES)
+    assert sorted(got.columns) == sorted(cols)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
