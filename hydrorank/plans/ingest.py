@@ -250,3 +250,24 @@ FROM s FULL JOIN c USING (symbol) WHERE coalesce(n_sectors, 0) >= 2 OR coalesce(
 
 # Reference SQL for the site backfill, pending symbols, vulnerability gaps and payload conflicts.
 EXTENDED_FACILITIES_SQL, PENDING_SYMBOLS_SQL, VULNERABILITY_GAPS_SQL, PROFILE_CONFLICTS_SQL = _ingest_sql()
+
+
+FUNDAMENTALS_QUALITY_SQL = f"""
+WITH f AS ({LATEST_FUNDAMENTALS_SQL}),
+l AS (SELECT 'pb' AS field, pb AS v FROM f UNION ALL SELECT 'roe', roe FROM f
+      UNION ALL SELECT 'profit_margin', profit_margin FROM f)
+SELECT field, count(*) AS n_rows, count(*) - count(v) AS n_null, count(*) FILTER (WHERE v <= 0) AS n_nonpositive,
+       avg(v) AS mean, quantile_cont(v, 0.5) AS median FROM l GROUP BY field
+"""
+
+BATCH_MONITOR_SQL = f"""
+WITH {_PARSED_PAYLOADS},
+p AS (SELECT batch_id, payload_id, count(*) AS copies, bool_or(reason IS NULL) AS usable FROM checked
+      GROUP BY batch_id, payload_id)
+SELECT p.batch_id, count(*) AS n_payloads, sum(copies) - count(*) AS n_redelivered,
+       count(*) FILTER (WHERE usable) AS n_usable, count(*) FILTER (WHERE NOT usable) AS n_quarantined,
+       any_value(s.n_symbols) AS n_symbols, any_value(s.f0) AS first_fetch, any_value(s.f1) AS last_fetch
+FROM p JOIN (SELECT batch_id, count(DISTINCT symbol) AS n_symbols, min(timezone('UTC', fetched_at)) AS f0,
+                    max(timezone('UTC', fetched_at)) AS f1 FROM vendor_payloads GROUP BY batch_id) s USING (batch_id)
+GROUP BY p.batch_id
+"""

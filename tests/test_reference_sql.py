@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hydrorank.plans import composite, exposure, ingest, prices, universe, water
+from hydrorank.plans import models as model_jobs
 from tests.conftest import duckdb_rows, norm_rows
 
 TABLES = ["listings", "ticker_registry", "vendor_payloads", "facilities", "manual_features", "daily_closes",
@@ -108,3 +109,25 @@ def test_reports_match_reference_sql(spark, request, which, job, sql):
     cols, expected = duckdb_rows(root, sql, TABLES)
     assert sorted(got.columns) == sorted(cols)
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+MORE_REPORTS = [
+    (composite.winsorized_composite_ranking, composite.WINSORIZED_COMPOSITE_SQL),
+    (composite.covered_composite_ranking, composite.COVERED_COMPOSITE_SQL),
+    (composite.sector_composite_ranking, composite.SECTOR_COMPOSITE_SQL),
+    (prices.forward_returns_asof, prices.FORWARD_RETURNS_ASOF_SQL),
+    (water.feature_diagnostics, water.FEATURE_DIAGNOSTICS_SQL),
+    (model_jobs.stress_return_buckets, water.STRESS_BUCKETS_SQL),
+    (ingest.fundamentals_quality_report, ingest.FUNDAMENTALS_QUALITY_SQL),
+    (ingest.batch_ingest_monitor, ingest.BATCH_MONITOR_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_REPORTS, ids=[c[0].__name__ for c in MORE_REPORTS])
+def test_more_reports_match_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    got = job(spark, root)
+    cols, expected = duckdb_rows(root, sql, TABLES)
+    assert sorted(got.columns) == sorted(cols)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
