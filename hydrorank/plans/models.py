@@ -221,19 +221,6 @@ def quintile_backtest(spark: SparkSession, root: str, n_buckets: int = 5) -> Dat
     return publish(out, "backtest_quintiles", sort_by=["quintile"])
 
 
-def stress_return_buckets(spark: SparkSession, root: str, n_buckets: int = 5) -> DataFrame:
-    """Forward returns by quintile of site-weighted stress (bucket 1 least stressed)."""
-    inp = Inputs.shared(spark, root)
-    from hydrorank.functions.text import finite
-    rows = (inp.water_features.select("symbol", "w_stress_weighted")
-            .join(inp.forward_returns.select("symbol", finite("ret_fwd_12m").alias("ret")), "symbol")
-            .where(F.col("ret").isNotNull()))
-    cut = consecutive_buckets(rows, ["w_stress_weighted", "symbol"], n_buckets, "bucket")
-    return cut.groupBy("bucket").agg(
-        F.min("w_stress_weighted").alias("stress_min"), F.max("w_stress_weighted").alias("stress_max"),
-        F.avg("ret").alias("mean"), F.stddev_samp("ret").alias("std"), F.count(F.lit(1)).alias("count"))
-
-
 def water_feature_ic(spark: SparkSession, root: str) -> DataFrame:
     """Spearman correlation of each model feature with the label, overall and within sectors."""
     inp = Inputs.shared(spark, root)

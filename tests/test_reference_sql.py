@@ -117,7 +117,7 @@ MORE_REPORTS = [
     (composite.sector_composite_ranking, composite.SECTOR_COMPOSITE_SQL),
     (prices.forward_returns_asof, prices.FORWARD_RETURNS_ASOF_SQL),
     (water.feature_diagnostics, water.FEATURE_DIAGNOSTICS_SQL),
-    (model_jobs.stress_return_buckets, water.STRESS_BUCKETS_SQL),
+    (water.stress_return_buckets, water.STRESS_BUCKETS_SQL),
     (ingest.fundamentals_quality_report, ingest.FUNDAMENTALS_QUALITY_SQL),
     (ingest.batch_ingest_monitor, ingest.BATCH_MONITOR_SQL),
 ]
