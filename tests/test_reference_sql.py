@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hydrorank.plans import composite, exposure, ingest, prices, universe, water
+from hydrorank.plans import composite, exposure, ingest, labels, prices, universe, water
 from hydrorank.plans import models as model_jobs
 from tests.conftest import duckdb_rows, norm_rows
 
@@ -131,3 +131,14 @@ def test_more_reports_match_reference_sql(spark, request, which, job, sql):
     cols, expected = duckdb_rows(root, sql, TABLES)
     assert sorted(got.columns) == sorted(cols)
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+@pytest.mark.parametrize("job,sql", [(labels.residual_label_build, labels.RESIDUAL_LABELS_SQL),
+                                     (labels.label_sector_summary, labels.LABEL_SECTOR_SUMMARY_SQL),
+                                     (model_jobs.model_feature_build, labels.MODEL_FEATURES_SQL)],
+                         ids=["residual_label_build", "label_sector_summary", "model_feature_build"])
+def test_label_path_matches_reference_sql(spark, sf001, job, sql):
+    got = job(spark, sf001)
+    cols, expected = duckdb_rows(sf001, sql, TABLES)
+    assert sorted(got.columns) == sorted(cols)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
