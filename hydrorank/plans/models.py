@@ -24,6 +24,37 @@ def leaderboard_order() -> list:
     return [F.col("ml_score_pct").desc_nulls_last(), F.col("symbol").asc()]
 
 
+def _model_features_sql() -> str:
+    from hydrorank.plans.ingest import LATEST_FUNDAMENTALS_SQL
+    from hydrorank.plans.labels import RESIDUAL_LABELS_SQL
+    from hydrorank.plans.water import WATER_FEATURES_SQL
+    labels_only = RESIDUAL_LABELS_SQL
+    zs = []
+    for c in ["w_stress_weighted", "pct_ops_high_stress", "water_vulnerability", "bm", "roe", "profit_margin"]:
+        zs.append(f"""CASE WHEN count({c}) OVER w < 2 OR min({c}) OVER w = max({c}) OVER w THEN 0.0
+             ELSE ({c} - avg({c}) OVER w) / stddev_samp({c}) OVER w END AS {c}_z_sec""")
+    features = f"""
+WITH j AS (
+  SELECT w.symbol, coalesce(w.sector, 'UNK') AS sector, w.w_stress_weighted, w.pct_ops_high_stress,
+         w.water_vulnerability, CASE WHEN f.pb > 0 THEN -ln(f.pb) END AS bm, f.roe, f.profit_margin, l.target
+  FROM ({WATER_FEATURES_SQL}) w JOIN ({labels_only}) l USING (symbol)
+  LEFT JOIN ({LATEST_FUNDAMENTALS_SQL}) f USING (symbol)),
+r AS (SELECT sector, target, dense_rank() OVER (PARTITION BY sector ORDER BY target) * 1.0
+             / count(*) OVER (PARTITION BY sector) AS target_rank
+      FROM (SELECT DISTINCT sector, target FROM j WHERE target IS NOT NULL))
+SELECT j.symbol, j.sector, {", ".join(zs)},
+       w_stress_weighted * water_vulnerability AS stress_x_vuln, w_stress_weighted * w_stress_weighted AS stress_sq,
+       CASE WHEN pct_ops_high_stress > 0 THEN 1.0 ELSE 0.0 END AS hs_flag, r.target_rank
+FROM j LEFT JOIN r USING (sector, target)
+WINDOW w AS (PARTITION BY j.sector)
+"""
+    return features
+
+
+# Reference SQL (DuckDB, raw tables as views) for the model feature table.
+MODEL_FEATURES_SQL = _model_features_sql()
+
+
 def model_feature_build(spark: SparkSession, root: str) -> DataFrame:
     """The return model's training table; published."""
     return publish(Inputs.shared(spark, root).model_features, "model_features")

@@ -135,7 +135,7 @@ def test_more_reports_match_reference_sql(spark, request, which, job, sql):
 
 @pytest.mark.parametrize("job,sql", [(labels.residual_label_build, labels.RESIDUAL_LABELS_SQL),
                                      (labels.label_sector_summary, labels.LABEL_SECTOR_SUMMARY_SQL),
-                                     (model_jobs.model_feature_build, labels.MODEL_FEATURES_SQL)],
+                                     (model_jobs.model_feature_build, model_jobs.MODEL_FEATURES_SQL)],
                          ids=["residual_label_build", "label_sector_summary", "model_feature_build"])
 def test_label_path_matches_reference_sql(spark, sf001, job, sql):
     got = job(spark, sf001)
