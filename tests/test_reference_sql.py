@@ -142,3 +142,12 @@ def test_label_path_matches_reference_sql(spark, sf001, job, sql):
     cols, expected = duckdb_rows(sf001, sql, TABLES)
     assert sorted(got.columns) == sorted(cols)
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_proxy_table_matches_reference_sql(spark, request, which):
+    from hydrorank.plans import proxy
+    root = request.getfixturevalue(which)
+    got = proxy.proxy_training_table(spark, root)
+    cols, expected = duckdb_rows(root, proxy.PROXY_TRAINING_TABLE_SQL, TABLES)
+    assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
