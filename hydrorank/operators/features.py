@@ -40,6 +40,17 @@ def water_features(symbols: DataFrame, profiles: DataFrame, facility_stress: Dat
         F.coalesce("pct_ops_high_stress", F.lit(DEFAULT_HIGH_SHARE)).alias("pct_ops_high_stress"))
 
 
+def ensure_sector(df: DataFrame, profiles: DataFrame, default: str = "UNK") -> DataFrame:
+    """Keep ``df``'s sector column when any row has a sector; when none has (or the
+    column is missing), take each symbol's profile sector.  Remaining nulls become
+    ``default``.  The choice is made once for the whole table from a one-row count."""
+    has_any = "sector" in df.columns and df.where(F.col("sector").isNotNull()).limit(1).count() > 0
+    if not has_any:
+        base = df.drop("sector") if "sector" in df.columns else df
+        df = base.join(profiles.select("symbol", "sector"), "symbol", "left")
+    return df.withColumn("sector", F.coalesce(F.col("sector"), F.lit(default)))
+
+
 def book_to_market(pb) -> F.Column:
     """Value factor: -ln(price-to-book) where it is positive, else NULL."""
     c = F.col(pb) if isinstance(pb, str) else pb

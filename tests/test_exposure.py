@@ -65,3 +65,15 @@ def test_seed_and_conflicts(spark):
     assert seeded[("FR", "ANY", True)] == 2.5 and ("US", "ANY", True) not in seeded
     conflicts = exposure.lookup_conflicts(lookup).collect()
     assert [(r["country"], r["n_rows"], r["values"], r["kept"]) for r in conflicts] == [("US", 2, [1.0, 2.0], 2.0)]
+
+
+def test_sector_fallback_is_table_wide(spark):
+    from hydrorank.operators.features import ensure_sector
+    profiles = spark.createDataFrame([("A", "Energy"), ("B", "Tech")], "symbol string, sector string")
+    partial = spark.createDataFrame([("A", "Mining"), ("B", None)], "symbol string, sector string")
+    empty = spark.createDataFrame([("A", None), ("B", None), ("C", None)], "symbol string, sector string")
+    missing = spark.createDataFrame([("A",), ("C",)], "symbol string")
+    assert dict(map(tuple, ensure_sector(partial, profiles).collect())) == {"A": "Mining", "B": "UNK"}
+    assert dict(map(tuple, ensure_sector(empty, profiles).select("symbol", "sector").collect())) == {
+        "A": "Energy", "B": "Tech", "C": "UNK"}
+    assert dict(map(tuple, ensure_sector(missing, profiles).collect())) == {"A": "Energy", "C": "UNK"}
