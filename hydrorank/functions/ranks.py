@@ -171,12 +171,18 @@ def rank_correlation(df: DataFrame, x: str, y: str, groups: tuple | list = ()) -
     """Pearson correlation of average ranks (Spearman) of ``x`` and ``y`` per group.
 
     Rows with a NULL in either column are left out.  ``rho`` is NULL for
-    fewer than two rows or when either side is constant.
+    fewer than two rows or when either side is constant.  Both columns are
+    ranked in one distributed pass over a tagged union of their values.
     """
     groups = list(groups)
-    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
-    ranked = with_average_rank(both, x, "_rx", groups)
-    ranked = with_average_rank(ranked, y, "_ry", groups)
+    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        *groups, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+    tagged = both.select(*groups, F.lit("x").alias("_side"), F.col("_x").alias("_v")).unionByName(
+        both.select(*groups, F.lit("y").alias("_side"), F.col("_y").alias("_v")))
+    ranks = value_ranks(tagged, "_v", [*groups, "_side"]).select(*groups, "_side", "_v", "avg_rank")
+    rx = ranks.where(F.col("_side") == "x").select(*groups, F.col("_v").alias("_x"), F.col("avg_rank").alias("_rx"))
+    ry = ranks.where(F.col("_side") == "y").select(*groups, F.col("_v").alias("_y"), F.col("avg_rank").alias("_ry"))
+    ranked = both.join(rx, [*groups, "_x"]).join(ry, [*groups, "_y"])
     agg = ranked.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_samp("_rx", "_ry").alias("_c"),
