@@ -54,6 +54,9 @@ def _group_key() -> Column:
         .otherwise(F.concat(F.lit("S|"), F.col("symbol"), F.lit("|"), F.coalesce(F.col("exchange"), F.lit(""))))
 
 
+PREFERENCE_FIELDS = ["p_no_isin", "p_type", "p_no_name", "p_name", "p_symbol", "p_exchange", *LISTING_COLS]
+
+
 def _preference() -> Column:
     """Struct ordered like the preference: ISIN, preferred type, name (nulls last), symbol, venue."""
     return F.struct(
@@ -92,19 +95,24 @@ def universe_rejections(listings: DataFrame, exchanges=UNIVERSE_EXCHANGES,
 
     Rows passing every rule but losing their group are ``duplicate``; of exact
     repeats of the winning row, one is kept and the others are duplicates.
+    Each row gets an id (fixed by a checkpoint) that breaks ties between exact
+    repeats, the winner is an aggregation per group, and the losers are found by
+    a join on the group key, so a group of copies holding a third of all rows is
+    never expanded or ordered inside one task.
     """
-    reasoned = listings.withColumn("reason", rejection_reason(exchanges, asset_types))
+    from hydrorank.functions.ranks import _ensure_checkpoint_dir
+    _ensure_checkpoint_dir(listings)
+    reasoned = (listings.withColumn("reason", rejection_reason(exchanges, asset_types))
+                .withColumn("_rid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     failed = reasoned.where(F.col("reason").isNotNull()).select("symbol", "exchange", "isin", "name", "reason")
-    passed = reasoned.where(F.col("reason").isNull()).drop("reason")
-    distinct_rows = passed.groupBy(*LISTING_COLS).agg(F.count(F.lit(1)).alias("_copies")) \
-        .withColumn("_key", _group_key())
-    best = winners(passed).select("_key", F.struct(*LISTING_COLS).alias("_win"))
-    marked = distinct_rows.join(best, "_key", "left").withColumn(
-        "_lost", F.col("_copies") - F.when(
-            F.struct(*LISTING_COLS).eqNullSafe(F.col("_win")), 1).otherwise(0))
-    dups = (marked.where(F.col("_lost") > 0)
-            .select("symbol", "exchange", "isin", "name",
-                    F.explode(F.array_repeat(F.lit("duplicate"), F.col("_lost").cast("int"))).alias("reason")))
+    passed = reasoned.where(F.col("reason").isNull()).withColumn("_key", _group_key())
+    pref = _preference()
+    best = (passed.groupBy("_key")
+            .agg(F.min(F.struct(*[pref.getField(f) for f in PREFERENCE_FIELDS], F.col("_rid"))).alias("_b"))
+            .select("_key", F.col("_b._rid").alias("_win")))
+    dups = (passed.join(best, "_key").where(F.col("_rid") != F.col("_win"))
+            .select("symbol", "exchange", "isin", "name", F.lit("duplicate").alias("reason")))
     return failed.unionByName(dups)
 
 
