@@ -137,9 +137,11 @@ def test_more_reports_match_reference_sql(spark, request, which, job, sql):
                                      (labels.label_sector_summary, labels.LABEL_SECTOR_SUMMARY_SQL),
                                      (model_jobs.model_feature_build, model_jobs.MODEL_FEATURES_SQL)],
                          ids=["residual_label_build", "label_sector_summary", "model_feature_build"])
-def test_label_path_matches_reference_sql(spark, sf001, job, sql):
-    got = job(spark, sf001)
-    cols, expected = duckdb_rows(sf001, sql, TABLES)
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd"])
+def test_label_path_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    got = job(spark, root)
+    cols, expected = duckdb_rows(root, sql, TABLES)
     assert sorted(got.columns) == sorted(cols)
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
 
