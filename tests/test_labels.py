@@ -68,3 +68,22 @@ def test_distribution_tails():
     assert dist.t_ppf(0.975, 20) == pytest.approx(2.08596345, abs=1e-7)
     assert dist.f_sf(3.0, 4, 30) == pytest.approx(0.0339769, abs=1e-6)
     assert dist.betainc(2.0, 3.0, 0.4) == pytest.approx(0.5248, abs=1e-4)
+
+
+def test_regression_diagnostics_match_numpy(spark, sf001):
+    from hydrorank.plans import labels as label_jobs
+    stats = {r["statistic"]: r["value"] for r in label_jobs.label_regression_diagnostics(spark, sf001).collect()}
+    res = label_jobs.residual_label_build(spark, sf001).toPandas().sort_values("symbol")
+    e = res["target"].to_numpy()
+    n, p = len(e), int(stats["p"])
+    sse = float(e @ e)
+    llf = -n / 2 * (np.log(2 * np.pi) + np.log(sse / n) + 1)
+    m2 = np.mean((e - e.mean()) ** 2)
+    skew = np.mean((e - e.mean()) ** 3) / m2 ** 1.5
+    kurt = np.mean((e - e.mean()) ** 4) / m2 ** 2
+    assert stats["n"] == n and stats["sse"] == pytest.approx(sse)
+    assert stats["log_likelihood"] == pytest.approx(llf)
+    assert stats["aic"] == pytest.approx(-2 * llf + 2 * p) and stats["bic"] == pytest.approx(-2 * llf + p * np.log(n))
+    assert stats["skew"] == pytest.approx(skew, abs=1e-9) and stats["kurtosis"] == pytest.approx(kurt, abs=1e-9)
+    assert stats["jarque_bera"] == pytest.approx(n / 6 * (skew ** 2 + (kurt - 3) ** 2 / 4), abs=1e-9)
+    assert stats["durbin_watson"] == pytest.approx(np.sum(np.diff(e) ** 2) / sse)
