@@ -87,3 +87,24 @@ def test_regression_diagnostics_match_numpy(spark, sf001):
     assert stats["skew"] == pytest.approx(skew, abs=1e-9) and stats["kurtosis"] == pytest.approx(kurt, abs=1e-9)
     assert stats["jarque_bera"] == pytest.approx(n / 6 * (skew ** 2 + (kurt - 3) ** 2 / 4), abs=1e-9)
     assert stats["durbin_watson"] == pytest.approx(np.sum(np.diff(e) ** 2) / sse)
+
+
+def test_summary_matches_numpy_statistics(spark):
+    data, df = _rows(spark, n=80, seed=11)
+    rows = OlsFit(df).summary()
+    levels = sorted({d[1] for d in data}, key=lambda s: "nan" if s is None else s)
+    x = np.array([[1.0, d[3], d[4]] + [1.0 if d[1] == lv else 0.0 for lv in levels[1:]] for d in data])
+    y = np.array([d[2] for d in data])
+    beta = np.linalg.solve(x.T @ x, x.T @ y)
+    resid = y - x @ beta
+    n, p = x.shape
+    sigma2 = resid @ resid / (n - p)
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * sigma2)
+    sst = ((y - y.mean()) ** 2).sum()
+    f_stat = ((sst - resid @ resid) / (p - 1)) / sigma2
+    for i, r in enumerate(rows):
+        assert r["coef"] == pytest.approx(beta[i], abs=1e-9)
+        assert r["std_err"] == pytest.approx(se[i], rel=1e-9)
+        assert r["t"] == pytest.approx(beta[i] / se[i], rel=1e-9)
+    assert rows[0]["f_stat"] == pytest.approx(f_stat, rel=1e-9)
+    assert rows[0]["r2"] == pytest.approx(1 - resid @ resid / sst, rel=1e-9)
