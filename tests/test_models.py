@@ -111,3 +111,14 @@ def test_forest_shap_additivity_on_a_fitted_forest(spark, monkeypatch):
         F.max(F.abs(F.col("base") + F.aggregate("phi", F.lit(0.0), lambda a, b: a + b) - F.col("prediction"))))
     assert check.first()[0] < 1e-6
     assert len(names) == 9 + 3
+
+
+@pytest.mark.parametrize("n,expected", [(5, 3), (7, 3), (7878, 1970)])
+def test_holdout_sizes_and_reproducibility(spark, n, expected):
+    df = spark.range(n).select(F.concat(F.lit("S"), F.col("id").cast("string")).alias("symbol"))
+    first = proxy.holdout_split(df)
+    assert first.where("is_test").count() == expected
+    again = proxy.holdout_split(df)
+    a = sorted(r["symbol"] for r in first.where("is_test").collect())
+    b = sorted(r["symbol"] for r in again.where("is_test").collect())
+    assert a == b
