@@ -122,3 +122,22 @@ def test_holdout_sizes_and_reproducibility(spark, n, expected):
     a = sorted(r["symbol"] for r in first.where("is_test").collect())
     b = sorted(r["symbol"] for r in again.where("is_test").collect())
     assert a == b
+
+
+def test_proxy_target_switches_at_fifty_esg_rows(spark):
+    schema = ("symbol string, water_intensity double, env_score double, social_score double, gov_score double, "
+              "w_stress_weighted double, pct_ops_high_stress double")
+    missing = spark.createDataFrame([("A", None, None, None, None, None, None)], schema)
+    row = proxy.proxy_target(missing).first()
+    assert (row["y_target"], row["target_kind"]) == (pytest.approx(0.65), "proxy")
+    rows = [(f"S{i}", float(i), 60.0, None, 80.0, 2.5, 0.0) for i in range(49)] + \
+           [("Z", 100.0, None, None, None, 5.0, 1.0)]
+    few = {r["symbol"]: (r["y_target"], r["target_kind"]) for r in
+           proxy.proxy_target(spark.createDataFrame(rows, schema)).collect()}
+    assert few["Z"] == (pytest.approx(0.0), "proxy")
+    assert few["S0"] == (pytest.approx(0.5 * 0.5 + 0.3 + 0.2), "proxy")
+    rows.append(("Y", 1.0, 10.0, 20.0, None, 1.0, 0.0))
+    many = {r["symbol"]: (r["y_target"], r["target_kind"]) for r in
+            proxy.proxy_target(spark.createDataFrame(rows, schema)).collect()}
+    assert many["Y"] == (pytest.approx(15.0), "esg") and many["S3"] == (pytest.approx(70.0), "esg")
+    assert many["Z"] == (None, "esg")
