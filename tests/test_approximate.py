@@ -85,3 +85,17 @@ def test_fundamentals_ingest_is_idempotent_over_repeated_runs(spark, odd):
     first = ingest.fundamentals_ingest(spark, odd).collect()
     again = ingest.fundamentals_ingest(spark, odd).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_sector_shortlist_and_covered_leaderboard(spark, sf001):
+    board = model_jobs.leaderboard_publish(spark, sf001).toPandas()
+    board["sector"] = board["sector"].fillna("UNK")
+    top = model_jobs.sector_top_model(spark, sf001, k=3).toPandas()
+    for sector, g in board.groupby("sector"):
+        expect = g.sort_values(["ml_score_pct", "symbol"], ascending=[False, True], na_position="last").head(3)
+        got = top[top["sector"] == sector].sort_values("position")
+        assert list(got["position"]) == list(range(1, len(expect) + 1))
+        assert list(got["symbol"]) == list(expect["symbol"])
+    covered = model_jobs.covered_model_ranking(spark, sf001).toPandas()
+    sited = set(Inputs.shared(spark, sf001).raw("facilities").toPandas()["symbol"])
+    assert set(covered["symbol"]) == set(board["symbol"]) & sited
