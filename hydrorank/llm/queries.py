@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrorank.llm import language_id, lm_scoring, simhash_dedup, token_counts, toxicity
+from hydrorank.llm import (decontamination, html_text, language_id, lm_scoring, mixing, neighbours, secrets, simhash_dedup,
+                           token_counts, toxicity)
 from hydrorank.llm.common import crc_bucket, load
 
 
@@ -58,3 +59,45 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = lm_scoring.score(docs, lm_scoring.fit(docs, crc_bucket("doc_id", 7) != 2))
     return scored.select("doc_id", F.coalesce(crc_bucket("doc_id", 7) == 2, F.lit(False)).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of the benchmark: doc_id, item_id, share."""
+    return decontamination.benchmark_overlaps(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one: query_id, rank, vec_id, score."""
+    return neighbours.nearest(load(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document.
+
+    Columns: doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the spans of
+    these three kinds), spans (all spans as kind:start:end in code points, end exclusive).
+    """
+    rules = secrets.BASE_RULES + secrets.MORE_RULES
+    found = secrets.find_secrets(load(spark, folder, "documents").select("doc_id", "text"), rules)
+    base = F.filter("secret_spans", lambda s: s["kind"] < len(secrets.BASE_RULES))
+    kinds = F.transform("secret_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{rule.kind}")
+              for number, rule in enumerate(secrets.BASE_RULES)]
+    return found.select("doc_id", *counts, F.sha2(secrets.describe(base, rules), 256).alias("base_sha256"),
+                        secrets.describe(F.col("secret_spans"), rules).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page: page_id, url, text, n_chars."""
+    pages = load(spark, folder, "pages")
+    return html_text.extract(pages, html_text.fit(pages))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document a mix by source weights takes.
+
+    Columns: doc_id, size, source_size, target (words of the document, its source
+    and the source's share of the mix), taken (words, repeats counted), copies.
+    """
+    mixed = mixing.mix(load(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

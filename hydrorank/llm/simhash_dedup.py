@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hydrorank.llm.common import checkpointed, hash_share, map_rows
 from hydrorank.llm.components import components
+from hydrorank.operators.common import checked_broadcast
 
 BITS = 64
 HASH_SEED = 42
@@ -57,11 +58,13 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, bits): one row per document with its fingerprint."""
+    """(doc_id, content, bits): one row per document with a hash of its text and its fingerprint."""
     return map_rows(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
-        lambda rows: {"doc_id": rows["doc_id"], "bits": [fingerprint(t, shingle_words) for t in rows["text"]]},
-        "doc_id long, bits long")
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("content"),
+                    F.col(text_col).alias("text")),
+        lambda rows: {"doc_id": rows["doc_id"], "content": rows["content"],
+                      "bits": [fingerprint(t, shingle_words) for t in rows["text"]]},
+        "doc_id long, content long, bits long")
 
 
 def _grouped_bits(sample: np.ndarray, parts: int) -> list[list[int]]:
@@ -207,6 +210,14 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return ordered.mapInPandas(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(documents with content and bits, one row per fingerprint with the root of its group)."""
+    marked = checkpointed(fingerprints(docs, shingle_words, id_col, text_col))
+    distinct = checkpointed(marked.select("bits").distinct())
+    roots = components(near_links(distinct, max_bits)).toDF("bits", "root")
+    return marked, distinct.join(roots, "bits", "left").select("bits", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id.
@@ -216,11 +227,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     any other.  Repeated rows stay repeated; a row with a null doc_id keeps it
     and takes its group's id (null if the group has no other).
     """
-    marked = checkpointed(fingerprints(docs, shingle_words, id_col, text_col))
-    first = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    roots = components(near_links(first.select("bits"), max_bits)).toDF("bits", "root")
-    rooted = first.join(roots, "bits", "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(groups, "root").select("bits", "component_id")
+    marked, rooted = _grouped(docs, shingle_words, max_bits, id_col, text_col)
+    # Summed up by fingerprint first, so that a group of many copies is one row in the joins.
+    first = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).join(rooted, "bits"))
+    groups = first.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = first.join(groups, "root").select("bits", "component_id")
     return marked.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each near-duplicate group of ``docs(doc_id, text, ...)``, all columns as they are.
+
+    The row with the smallest doc_id stays (any id before none); if a whole row
+    is repeated, one of them.
+    """
+    marked, rooted = _grouped(docs, shingle_words, max_bits, "doc_id", "text")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "content")
+    first = checkpointed(marked.groupBy("bits").agg(F.min(row).alias("first")).join(rooted, "bits"))
+    groups = first.groupBy("root").agg(F.min("first").alias("first"))
+    named = first.select("bits", "root").join(groups, "root").select("bits", "first")
+    placed = checkpointed(marked.groupBy("bits", "doc_id", "content").count().join(named, "bits")
+                          .select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"),
+                                  (row == F.col("first")).alias("stays"), "count"))
+
+    def rows_of(chosen: DataFrame, how: str) -> DataFrame:
+        keys = checked_broadcast(chosen.select("_id", "_content"))
+        return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content")), how)
+
+    repeated = placed.where("stays and count > 1")
+    single = rows_of(placed.where("not stays or count > 1"), "left_anti")
+    return single if repeated.isEmpty() else single.unionByName(
+        rows_of(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

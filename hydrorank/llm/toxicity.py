@@ -221,3 +221,16 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     return map_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
                     "doc_id long, score double, evidence array<long>")
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``toxic_from``, all columns as they are."""
+
+    def run(batches):
+        import pyarrow as pa
+        count = _stem_counter(model.numbers)
+        for batch in batches:
+            clean = [model.index.score(count(t.as_py()))[0] < toxic_from for t in batch.column("text")]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
