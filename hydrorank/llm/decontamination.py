@@ -18,23 +18,28 @@ from hydrorank.operators.common import checked_broadcast
 MASKS = ("11011011", "10111101", "11100111")
 SPAN = 8
 STRETCH = 20        # words of an item that are compared at a time; shorter items are compared whole
+MANY = 1 << 20      # more partitions than any table has
 MIN_SHARE = 0.8     # of these words must agree
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+def _words(text: str) -> Column:
+    """Generator of one row with the hashes of a text's words.
+
+    As a generator it is evaluated once, however often the words are used afterwards.
+    """
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.explode(F.array(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))))
 
 
-def _hashed_windows(table: DataFrame, *keep: str) -> DataFrame:
-    """A row (keep, at, seed) for each mask and each run of SPAN words of the array ``words``."""
-    n = F.size("words") - SPAN + 1
-    columns = [F.slice("words", i + 1, n).alias(f"w{i}") for i in range(SPAN)]
-    runs = (table.where(n > 0)
-            .select(*keep, F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("at"), *columns).alias("runs"))
-            .select(*keep, F.inline("runs")))
+def _hashed_windows(table: DataFrame, key: str) -> DataFrame:
+    """A row (key, at, seed) for each mask and each run of SPAN words of the array ``words``."""
+    count = F.size("words") - SPAN + 1
+    columns = [F.slice("words", i + 1, count).alias(f"w{i}") for i in range(SPAN)]
+    runs = (table.where(count > 0)
+            .select(key, F.inline(F.arrays_zip(F.sequence(F.lit(0), count - 1).alias("at"), *columns))))
     seeds = [F.xxhash64(F.lit(number), *[f"w{i}" for i, used in enumerate(mask) if used == "1"])
              for number, mask in enumerate(MASKS)]
-    return runs.select(*keep, "at", F.explode(F.array(*seeds)).alias("seed"))
+    return runs.select(key, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -45,14 +50,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts repeat nothing, and items under eight words are too short to tell from
     chance.  If an id is repeated, a pair counts when any of its rows has it.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where("text is not null").distinct()
+    items = benchmark.where("text is not null").select("item_id", _words("text").alias("words")).distinct()
     # One position for a seed that an item repeats: the alignment is tested over the whole item anyway.
     seeds = (_hashed_windows(items, "item_id").groupBy("seed", "item_id").agg(F.min("at").alias("item_at")))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("content"), _words(F.col("text")).alias("words")) \
-        .where("text is not null")
-    hits = (_hashed_windows(texts, "content").join(checked_broadcast(checkpointed(seeds)), "seed")
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("content"), "text")
+    windows = _hashed_windows(texts.select("content", _words("text").alias("words")), "content")
+    # Merges no partitions, but ends the generated function here: hashing and joining in one would be too
+    # long for the JVM to compile, and ten times slower.
+    windows = windows.coalesce(MANY)
+    hits = (windows.join(checked_broadcast(checkpointed(seeds)), "seed")
             .select("content", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     aligned = (texts.join(checked_broadcast(checkpointed(hits)), "content")
+               .select("doc_id", "item_id", "shift", _words("text").alias("words"))
                .join(checked_broadcast(items.withColumnRenamed("words", "item")), "item_id"))
     same = F.transform("item", lambda word, i: F.when(F.get("words", i + F.col("shift")) == word, 1).otherwise(0))
     stretch = F.least(F.size("item"), F.lit(STRETCH))
