@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from hydrorank.llm.common import checkpointed
 
@@ -25,7 +26,7 @@ HASH_SEED = 42
 SEGMENTS = 512
 SEGMENT_BITS = 1 << 19            # 512 x 2^19 bits: 32 MB in all
 BITS_PER_ENTRY = 8                # three probes at this load err in about 3 % of the readings
-LEVEL_BASE = 2 ** 0.5
+LEVEL_BASE = 2.0
 MAX_LEVEL = 100
 FREQUENT_WORDS = 1 << 18          # exact counts that travel with the model: 4 MB
 PAIR_SMOOTHING = 2000.0
@@ -35,19 +36,23 @@ WORD_MEMORY = 300_000
 _END = b""  # closes every text; no word is empty
 
 
+class _Hashes(dict):
+    """Hashes of words, each computed when it is first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxh64_intdigest(word, HASH_SEED)
+        return value
+
+
 def _word_hashes():
     """A function from a text to the hashes of its words and the closing token."""
-    from xxhash import xxh64_intdigest
-    known: dict[bytes, int] = {}
+    known = _Hashes()
 
     def hashes(text: str | None) -> np.ndarray:
         words = (text or "").encode().lower().split()  # on bytes: A-Z only, and only ASCII white space
         words.append(_END)
         if len(known) > WORD_MEMORY:
             known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = xxh64_intdigest(word, HASH_SEED)
         return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
     return hashes
@@ -61,7 +66,7 @@ def _pair_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def level(count):
-    """Quantised count: 1 for a single occurrence, two more for each doubling."""
+    """Quantised count: 1 for a single occurrence, one more for each doubling."""
     return 1 + np.floor(np.log(count) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
@@ -73,10 +78,14 @@ def _level_count(levels: np.ndarray) -> np.ndarray:
 
 
 def _places(grams: np.ndarray, at_level: int) -> list[np.ndarray]:
-    """Three bit positions within its segment for each n-gram at a level."""
+    """Three bit positions within its segment for each n-gram at a level.
+
+    All positions of an n-gram lie in one block of 512 bits, so that reading them touches memory once.
+    """
+    block = (grams >> np.uint64(20)) & np.uint64(SEGMENT_BITS - 512)
     mixed = (grams ^ np.uint64(at_level * 0x632BE59BD9B4E019 & (1 << 64) - 1)) * np.uint64(0x94D049BB133111EB)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return [(mixed >> np.uint64(shift)) & np.uint64(SEGMENT_BITS - 1) for shift in (45, 26, 7)]
+    return [block | (mixed >> np.uint64(shift)) & np.uint64(511) for shift in (55, 46, 37)]
 
 
 class LogFrequencyFilter:
@@ -123,14 +132,20 @@ class NgramModel:
     frequent_counts: np.ndarray
     counts: DataFrame           # (gram, n): exact counts of all words
 
-    def log_probabilities(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
+    def log_probabilities(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token: log10 of its probability after the one before it, and its exact count if it is frequent."""
         distinct, place = np.unique(words, return_inverse=True)
         own = self.filter.counts(distinct)[place]
         before = np.roll(own, 1)
         alone = (own + 1) / (self.tokens + self.words + 1)
-        both = np.minimum(self.filter.counts(pairs), np.minimum(own, before))
-        return np.log10((both + PAIR_SMOOTHING * alone) / (before + PAIR_SMOOTHING))
+        both = np.zeros(len(words))
+        likely = np.flatnonzero((own > 1) & (before > 1))  # other pairs were not seen twice
+        both[likely] = np.minimum(self.filter.counts(pairs[likely]), np.minimum(own, before)[likely])
+        exact = np.zeros(len(distinct), np.int64)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, distinct), len(self.frequent) - 1)
+            exact = np.where(self.frequent[at] == distinct, self.frequent_counts[at], 0)
+        return np.log10((both + PAIR_SMOOTHING * alone) / (before + PAIR_SMOOTHING)), exact[place]
 
 
 def fit(docs: DataFrame, learn_from: Column | None = None) -> NgramModel:
@@ -215,11 +230,8 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
             starts = np.concatenate(([0], np.cumsum([len(t) for t in texts])[:-1]))
             pairs = np.concatenate([_pair_hashes(t) for t in texts])
             # The token before a text's first one is the closing token of the text before: the same hash.
-            log_p = model.log_probabilities(words, pairs)
-            place = np.minimum(np.searchsorted(model.frequent, words), max(0, len(model.frequent) - 1))
-            known = model.frequent[place] == words if len(model.frequent) else np.zeros(len(words), bool)
-            base = np.zeros(len(words))
-            base[known] = np.log10(model.frequent_counts[place[known]] + 1.0)
+            log_p, exact = model.log_probabilities(words, pairs)
+            known, base = exact > 0, np.log10(exact + 1.0)
             rare = [t[~known[s:s + len(t)]].view(np.int64) for s, t in zip(starts, texts)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
