@@ -94,8 +94,9 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """(content, kinds): the contents of ``texts(content, text)`` on which rules with trigrams must be tried."""
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({t for q in queries.values() for clause in q for option in clause for t in option})
-    low = F.lower("text")
-    postings = texts.select("content", F.explode(F.array_compact(F.array(
+    lowered = texts.select("content", F.explode(F.array(F.lower("text"))).alias("low"))  # lower-cased once, not per trigram
+    low = F.col("low")
+    postings = lowered.select("content", F.explode(F.array_compact(F.array(
         *[F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in trigrams]))).alias("trigram"))
     lists = postings.groupBy("content").agg(F.collect_set("trigram").alias("present"))
     kinds = F.array_compact(F.array(*[F.when(_holds(q, F.col("present")), F.lit(k)) for k, q in queries.items()]))
