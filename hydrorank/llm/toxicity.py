@@ -27,8 +27,9 @@ EXAMPLES_PER_CLASS = 4000
 # Stems kept: the most telling ones, if they are telling beyond chance.
 MAX_STEMS = 512
 MIN_EXAMPLES_WITH_STEM = 4
+MIN_TIMES_AS_COMMON = 4.0   # in toxic examples, against the others; keeps out words of a language that is merely more often toxic
 NEIGHBOURS = 15
-INDEX_BLOCK = 64
+INDEX_BLOCK = 512
 # Similarity with the average labelled document that each vote starts from.
 PRIOR_WEIGHT = 0.05
 WORD_MEMORY = 300_000
@@ -180,7 +181,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     gap = F.col("toxic") / n1 - F.col("clean") / n0
     evidence = gap * gap / (common * (1 - common) * (1 / n1 + 1 / n0) + F.lit(1e-12))
     chance = 2 * float(np.log(counted.count() + 1000))  # a stem as telling as this may arise by chance
-    telling = (counted.where(gap > 0).withColumn("evidence", evidence).where(F.col("evidence") > chance)
+    telling = (counted.where(F.col("toxic") / n1 >= MIN_TIMES_AS_COMMON * F.col("clean") / n0).withColumn("evidence", evidence).where(F.col("evidence") > chance)
                .orderBy(F.desc("evidence"), "stem").limit(MAX_STEMS))
     numbers = {r.stem: i for i, r in enumerate(telling.select("stem").collect())}
 
