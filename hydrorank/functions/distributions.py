@@ -1,84 +1,41 @@
 """Student t, F and chi-square tail probabilities for regression reports.
 
-Small driver-side routines over a handful of fitted numbers (no data):
-the regularised incomplete beta function by Lentz's continued fraction
-(Numerical Recipes, section 6.4).
+A handful of fitted numbers is looked up on the driver in Apache Commons Math,
+which comes with Spark; an active Spark session is needed.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
 
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _beta_cf(b, a, 1.0 - x) / b
+def _distributions():
+    """The package of distributions in the running session's JVM."""
+    return SparkSession.active().sparkContext._jvm.org.apache.commons.math3.distribution
 
 
 def t_sf_two_sided(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student t with ``df`` degrees of freedom."""
     if math.isnan(t):
         return float("nan")
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return 2.0 * _distributions().TDistribution(float(df)).cumulativeProbability(-abs(float(t)))
 
 
 def t_ppf(p: float, df: float) -> float:
-    """Quantile of Student t (bisection on the two-sided tail)."""
-    if p == 0.5:
-        return 0.0
-    target = 2.0 * (1.0 - p) if p > 0.5 else 2.0 * p
-    lo, hi = 0.0, 1.0
-    while t_sf_two_sided(hi, df) > target:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if t_sf_two_sided(mid, df) > target:
-            lo = mid
-        else:
-            hi = mid
-    q = (lo + hi) / 2.0
-    return q if p > 0.5 else -q
+    """Quantile of Student t."""
+    return _distributions().TDistribution(float(df)).inverseCumulativeProbability(float(p))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
     """P(F >= f) for the F distribution with (d1, d2) degrees of freedom."""
-    if math.isnan(f) or f <= 0:
-        return 1.0 if f <= 0 else float("nan")
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    if math.isnan(f):
+        return float("nan")
+    if f <= 0:
+        return 1.0
+    # 1 / F has the degrees of freedom swapped; its lower tail keeps small probabilities exact.
+    return _distributions().FDistribution(float(d2), float(d1)).cumulativeProbability(1.0 / float(f))
 
 
 def chi2_sf_2df(x: float) -> float:

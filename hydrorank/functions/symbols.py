@@ -18,8 +18,8 @@ def well_formed_symbol(c) -> Column:
     test runs before any trimming.  NULL counts as failing.
     """
     s = col_of(c)
-    ok = (s.rlike(r"^[A-Za-z0-9.\-]{1,12}$")
+    ok = (s.rlike(r"^[A-Za-z0-9.\-]{1,12}\z")
           & ~s.startswith("-")
           & ~s.rlike(r"(?i)(-P-|\.WT|\.PR)")
-          & ~s.rlike(r"(?i)(-U|-W|-WS|-WT)$"))
+          & ~s.rlike(r"(?i)(-U|-W|-WS|-WT)\z"))
     return F.coalesce(ok, F.lit(False))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# Any Unicode white space, no-break spaces included.
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# Casting alone would also take Java's number suffixes and hexadecimal floats.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c) -> Column:
@@ -25,7 +28,8 @@ def finite(c) -> Column:
 
 def to_double(c) -> Column:
     """Text or number to a finite double; junk, empty, NaN and +-inf become NULL."""
-    return finite(strip_ws(col_of(c).cast("string")).try_cast("double"))
+    text = strip_ws(col_of(c).cast("string"))
+    return finite(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
 
 
 def empty_to_null(c) -> Column:

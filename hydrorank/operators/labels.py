@@ -134,31 +134,33 @@ class OlsFit:
         return out
 
 
-def skew_z(g1: float, n: int) -> float:
-    """D'Agostino's normal score for the sample skewness."""
-    y = g1 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-
-
-def kurtosis_z(b2: float, n: int) -> float:
-    """Anscombe-Glynn normal score for the (non-excess) sample kurtosis."""
-    e = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e) / math.sqrt(var_b2)
-    sqrt_beta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(
-        (6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1 + 4.0 / (sqrt_beta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
+def skew_z(skewness: float, n: int) -> float:
+    """Standard normal score of a sample skewness (D'Agostino 1970).
+
+    Under normality the skewness has variance 6(n-2) / ((n+1)(n+3)) and a known
+    kurtosis; an inverse hyperbolic sine with the same moments makes it normal.
+    """
+    scaled = skewness / math.sqrt(6 * (n - 2) / ((n + 1) * (n + 3)))
+    kurtosis = 3 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    spread = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(scaled * math.sqrt((spread - 1) / 2)) / math.sqrt(math.log(spread) / 2)
+
+
+def kurtosis_z(kurtosis: float, n: int) -> float:
+    """Standard normal score of a sample kurtosis, 3 for a normal sample (Anscombe and Glynn 1983).
+
+    The standardised kurtosis is matched by its third moment to a scaled inverse
+    chi-square, whose cube root is nearly normal (Wilson and Hilferty).
+    """
+    mean = 3 - 6 / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    third = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third**2))
+    ratio = 1 + (kurtosis - mean) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4))
+    if ratio == 0:
         return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    noise = 2 / (9 * freedom)
+    return (1 - noise - math.cbrt((1 - 2 / freedom) / ratio)) / math.sqrt(noise)
 
 
 def sector_dummies(df: DataFrame, col: str = "sector", drop_first: bool = True, prefix: str = "sec_") -> DataFrame:

@@ -63,11 +63,11 @@ def test_rank_deficient_summary_fails_but_residuals_exist(spark):
     assert all(abs(r["s"]) < 1e-9 for r in res)
 
 
-def test_distribution_tails():
+def test_distribution_tails(spark):
     assert dist.t_sf_two_sided(2.0, 10) == pytest.approx(0.07338803, abs=1e-7)
     assert dist.t_ppf(0.975, 20) == pytest.approx(2.08596345, abs=1e-7)
     assert dist.f_sf(3.0, 4, 30) == pytest.approx(0.0339769, abs=1e-6)
-    assert dist.betainc(2.0, 3.0, 0.4) == pytest.approx(0.5248, abs=1e-4)
+    assert dist.f_sf(1.0, 6, 4) == pytest.approx(0.5248, abs=1e-4)
 
 
 def test_regression_diagnostics_match_numpy(spark, sf001):
