@@ -1,34 +1,37 @@
 """Boosted-tree return model: sector-grouped folds, cross-validation, fit, save, score.
 
-The training table has one row per security, so it is small next to the
-price history, but every step stays on Spark: folds are assigned from one
-row per sector, models are MLlib pipelines, fold fits run as concurrent
-Spark jobs, and metrics are aggregations.  Only group counts, fitted
-bounds and metric rows reach the driver.
+The fold models and the final model grow together (``functions/boosting.py``) in
+tasks that exchange histograms at a barrier, each holding a part of the training
+rows.  Trees are saved in batches, so a stopped run goes on from the last batch.
+Only trees, whose number and size the settings fix, and metric rows reach the driver.
 """
 
 from __future__ import annotations
 
+import base64
 import json
-import math
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
+import pandas as pd
+from pyspark import BarrierTaskContext
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrorank.functions import boosting
 from hydrorank.functions.ranks import rank_correlation
 from hydrorank.operators.common import checked_broadcast, one_row
 from hydrorank.operators.features import MODEL_FEATURES
 
-# Boosting settings.  MLlib's squared loss fits trees to twice the residual
-# and weighs the first tree 1, so a step size of 0.015 moves predictions by
-# 0.03 of the residual per tree, i.e. a learning rate of 0.03.
-GBT_PARAMS = {"n_trees": 600, "max_depth": 3, "learning_rate": 0.03, "subsample": 0.8, "seed": 7, "max_bins": 32}
+GBT_PARAMS = {"n_trees": 600, "max_depth": 3, "learning_rate": 0.03, "subsample": 0.8, "seed": 7, "max_bins": 64}
 LABEL = "target_rank"
+FINAL_MODEL = -1  # id of the model fit on all rows; a fold's model bears the fold's number
+TREES_PER_JOB = 100  # trees grown before they are saved
+ROWS_PER_TASK = 100_000  # training rows a task holds while slots are free; the trees don't depend on it
+TREE_SCHEMA = ("model int, tree int, base double, feature array<int>, threshold array<double>, "
+               "value array<double>, cover array<bigint>")
 
 
 def fold_assignment(features: DataFrame, group: str = "sector", min_group_rows: int = 2,
@@ -61,39 +64,15 @@ def design(df: DataFrame, features: list[str] = MODEL_FEATURES, label: str = LAB
                      F.coalesce(F.col(label), F.lit(0.0)).alias("label") if label in df.columns else F.lit(0.0).alias("label"))
 
 
-def scaler(train: DataFrame, features: list[str]) -> SQLTransformer:
-    """Centre each feature and divide by its population std on ``train`` (std 0 -> 1)."""
-    aggs = []
-    for c in features:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    st = one_row(train, *aggs)
-    cols = []
-    for c in features:
-        m = st[f"m_{c}"] or 0.0
-        s = st[f"s_{c}"]
-        s = 1.0 if not s or math.isnan(s) else s
-        cols.append(f"(`{c}` - ({m!r})) / ({s!r}) AS `{c}__s`")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
-
-
-def gbt_pipeline(train: DataFrame, features: list[str], params: dict) -> Pipeline:
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
-                       maxIter=params["n_trees"], maxDepth=params["max_depth"],
-                       stepSize=params["learning_rate"] / 2.0, subsamplingRate=params["subsample"],
-                       seed=params["seed"], lossType="squared", featureSubsetStrategy="all",
-                       maxBins=params.get("max_bins", 32), cacheNodeIds=False,
-                       checkpointInterval=params.get("checkpoint_interval", 50))
-    return Pipeline(stages=[scaler(train, features),
-                            VectorAssembler(inputCols=[f"{c}__s" for c in features], outputCol="features"),
-                            gbt])
-
-
-def fit_model(train: DataFrame, features: list[str] = MODEL_FEATURES, params: dict | None = None) -> PipelineModel:
-    """Fit scaler + boosted trees on ``train`` (a ``design`` table)."""
-    params = {**GBT_PARAMS, **(params or {})}
-    data = train.repartition(1, "symbol").sortWithinPartitions("symbol") if train.count() < 1_000_000 \
-        else train.repartition("symbol").sortWithinPartitions("symbol")
-    return gbt_pipeline(data, features, params).fit(data)
+def scaling(train: DataFrame, features: list[str]) -> dict[str, list[float]]:
+    """Mean and population std of each feature on ``train`` (std 0 -> 1)."""
+    stats = one_row(train, *[f(c).alias(f"{k}_{c}") for c in features for k, f in (("m", F.avg), ("s", F.stddev_pop))])
+    return {"mean": [stats[f"m_{c}"] or 0.0 for c in features], "std": [stats[f"s_{c}"] or 1.0 for c in features]}
+
+
+def scaled(features: list[str], scale: dict[str, list[float]]) -> F.Column:
+    """The centred and scaled features as one array."""
+    return F.array(*[(F.col(c) - F.lit(m)) / F.lit(s) for c, m, s in zip(features, scale["mean"], scale["std"])])
 
 
 def fingerprint(df: DataFrame, params: dict | None = None) -> str:
@@ -105,54 +84,113 @@ def fingerprint(df: DataFrame, params: dict | None = None) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def _done(path: str) -> bool:
-    return complete_attempt(path) is not None
-
-
-def ensure_fits(features: DataFrame, folds: DataFrame, store: str, params: dict | None = None,
-                parallel: int = 6) -> tuple[DataFrame, list[int], int]:
-    """Fit (concurrently) and save every fold model and the final model missing from ``store``.
-
-    Returns the design table with folds, the fold ids and how many fits were
-    found already saved (resumed).  Each model is saved as soon as it is fitted,
-    so a stopped run resumes with the remaining fits only.
+def _over_tasks(context: BarrierTaskContext, tasks: int) -> boosting.Combine:
+    """Combines arrays of all tasks of a barrier stage."""
+    def combine(part: np.ndarray, how: np.ufunc) -> np.ndarray:
+        if tasks == 1:
+            return part
+        texts = context.allGather(base64.b64encode(part.tobytes()).decode())
+        return how.reduce([np.frombuffer(base64.b64decode(t), part.dtype).reshape(part.shape) for t in texts])
+    return combine
+
+
+def grow_trees(rows: DataFrame, earlier: list, setup: dict, n_trees: int, params: dict, tasks: int) -> DataFrame:
+    """The next ``n_trees`` trees of every model (``TREE_SCHEMA``), from rows of symbol, fold, x and label."""
+    models, cuts = setup["models"], [np.array(c) for c in setup["cuts"]]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        context = BarrierTaskContext.get()
+        parts = [b for b in batches if len(b)]
+        data = pd.concat(parts) if parts else pd.DataFrame({"key": [], "fold": [], "x": [], "label": []})
+        x = np.array(data["x"].tolist(), dtype=float).reshape(len(data), len(cuts))
+        fold = data["fold"].to_numpy(dtype=np.int64)
+        member = np.array([(fold >= 0) & (fold != m) if m != FINAL_MODEL else fold == fold for m in models])
+        grown = boosting.grow(x, data["label"].to_numpy(dtype=float), data["key"].to_numpy(dtype=np.int64), member,
+                              cuts, earlier, n_trees, params, _over_tasks(context, tasks))
+        if context.partitionId() == 0:  # every task grows the same trees
+            yield pd.DataFrame([(models[m], *rest) for m, *rest in grown],
+                               columns=["model", "tree", "base", "feature", "threshold", "value", "cover"])
+
+    keyed = rows.select(F.xxhash64("symbol").alias("key"), F.coalesce("fold", F.lit(-1)).alias("fold"), "x", "label")
+    return keyed.repartition(tasks, "key").mapInPandas(run, TREE_SCHEMA, barrier=True)
+
+
+def saved_trees(spark: SparkSession, store: str) -> dict[int, list]:
+    """The trees of each model in ``store``, in order."""
+    found = {}
+    for r in spark.read.schema(TREE_SCHEMA).parquet(f"{store}/trees").dropDuplicates(["model", "tree"]) \
+            .orderBy("model", "tree").collect():
+        found.setdefault(r["model"], []).append(r)
+    return found
+
+
+def _setup(spark: SparkSession, rows: DataFrame, store: str, params: dict) -> dict:
+    """What all batches of trees share, saved with the model: features, scale, value bins, models and counts."""
+    path = f"{store}/setup"
+    spark.createDataFrame([], "value string").write.mode("append").text(path)
+    saved = spark.read.text(path).first()
+    if saved is not None:
+        return json.loads(saved[0])
+    scale = scaling(rows, MODEL_FEATURES)
+    shares = [k / params["max_bins"] for k in range(1, params["max_bins"] + 1)]
+    x = rows.select(scaled(MODEL_FEATURES, scale).alias("x"))
+    cuts = x.agg(*[F.percentile_approx(F.col("x")[i], shares, 100_000) for i in range(len(MODEL_FEATURES))]).first()
+    folds = sorted(r["fold"] for r in rows.where("fold IS NOT NULL").select("fold").distinct().collect())
+    setup = {"features": MODEL_FEATURES, "n_features": len(MODEL_FEATURES), "n_samples": rows.count(), **scale,
+             "cuts": [sorted(set(c or [0.0])) for c in cuts], "models": [*folds, FINAL_MODEL], "params": params}
+    spark.createDataFrame([(json.dumps(setup),)], "value string").coalesce(1).write.mode("append").text(path)
+    return setup
+
+
+def train(features: DataFrame, folds: DataFrame, store: str, params: dict | None = None,
+          tasks: int | None = None) -> tuple[dict, int]:
+    """Grow and save the trees that ``store`` lacks: one model for each fold, from the
+    rows of the other folds, and the final model from all rows.
+
+    Returns the saved setup and how many trees of each model were there already.
+    One scale serves all models, since trees only compare values of a feature.
     """
-    all_rows = design(features).checkpoint(eager=True)
-    data = all_rows.join(folds.select("symbol", "fold"), "symbol").checkpoint(eager=True)
-    fold_ids = sorted(r["fold"] for r in data.select("fold").distinct().collect())
-    jobs = [(f"fold={f}", data.where(F.col("fold") != f)) for f in fold_ids] + [("final", all_rows)]
     spark = features.sparkSession
-    todo = [(name, train) for name, train in jobs if not _done(os.path.join(store, name))]
-    resumed = len(jobs) - len(todo)
-    n_samples = all_rows.count()
-
-    def run(job):
-        name, train = job
-        model = fit_model(train, params=params)
-        save_model(model, os.path.join(store, name), {
-            "features": MODEL_FEATURES, "n_samples": n_samples if name == "final" else None,
-            "n_features": len(MODEL_FEATURES), "params": {**GBT_PARAMS, **(params or {})}}, spark)
-
-    if todo:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
-            list(pool.map(run, todo))
-    return data, fold_ids, resumed
-
-
-def out_of_fold(data: DataFrame, fold_ids: list[int], store: str) -> DataFrame:
+    params = {**GBT_PARAMS, **(params or {})}
+    rows = design(features.join(folds.select("symbol", "fold"), "symbol", "left")).checkpoint(eager=True)
+    setup = _setup(spark, rows, store, params)
+    spark.createDataFrame([], TREE_SCHEMA).write.mode("append").parquet(f"{store}/trees")
+    trees = saved_trees(spark, store)
+    found = len(trees.get(FINAL_MODEL, []))
+    tasks = tasks or max(1, min(-(-setup["n_samples"] // ROWS_PER_TASK), spark.sparkContext.defaultParallelism))
+    data = rows.select("symbol", "fold", scaled(setup["features"], setup).alias("x"), "label")
+    for start in range(found, params["n_trees"], TREES_PER_JOB):
+        earlier = [[tuple(np.array(t[k]) for k in ("feature", "threshold", "value")) for t in trees.get(m, [])]
+                   for m in setup["models"]]
+        grow_trees(data, earlier, setup, min(TREES_PER_JOB, params["n_trees"] - start), params, tasks) \
+            .write.mode("append").parquet(f"{store}/trees")
+        trees = saved_trees(spark, store)
+    return setup, found
+
+
+def predict(rows: DataFrame, store: str, setup: dict, model: str | int = FINAL_MODEL) -> DataFrame:
+    """``rows`` (a ``design`` table) with the ``prediction`` of a saved model, or of the one named in a column."""
+    trees = {m: (ts[0]["base"], [tuple(np.array(t[k]) for k in ("feature", "threshold", "value")) for t in ts])
+             for m, ts in saved_trees(rows.sparkSession, store).items()}
+
+    @F.pandas_udf("double")
+    def score(x: pd.Series, model: pd.Series) -> pd.Series:
+        out = np.zeros(len(x))
+        values, models = np.array(x.tolist(), dtype=float), model.to_numpy()
+        for m in np.unique(models):
+            part = values[models == m]
+            base, grown = trees[m]
+            out[models == m] = base + sum(v[boosting.leaves(part, f, t)] for f, t, v in grown)
+        return pd.Series(out)
+
+    return rows.withColumn("prediction", score(scaled(setup["features"], setup),
+                                               F.col(model) if isinstance(model, str) else F.lit(model)))
+
+
+def out_of_fold(features: DataFrame, folds: DataFrame, store: str, setup: dict) -> DataFrame:
     """Prediction of each fold's rows by the saved model fit on the other folds."""
-    spark = data.sparkSession
-    parts = []
-    for f in fold_ids:
-        model, _ = load_model(os.path.join(store, f"fold={f}"), spark)
-        parts.append(model.transform(data.where(F.col("fold") == f))
-                     .select("symbol", "sector", "fold", "label", "prediction"))
-    if not parts:
-        return spark.createDataFrame([], "symbol string, sector string, fold int, label double, prediction double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = design(features.join(folds.select("symbol", "fold"), "symbol"))
+    return predict(rows, store, setup, "fold").select("symbol", "sector", "fold", "label", "prediction")
 
 
 def r2_by(df: DataFrame, y: str, pred: str, by: list[str]) -> DataFrame:
@@ -211,20 +249,6 @@ def complete_attempt(path: str) -> str | None:
     return os.path.join(path, done[0]) if done else None
 
 
-def load_model(path: str, spark: SparkSession) -> tuple[PipelineModel, dict]:
-    """Load a model saved by ``save_model`` (``path`` is the folder given to it)."""
-    attempt = complete_attempt(path)
-    if attempt is None:
-        raise FileNotFoundError(f"no complete saved model under {path}")
-    meta = json.loads(spark.read.text(os.path.join(attempt, "meta")).first()[0])
-    return PipelineModel.load(os.path.join(attempt, "pipeline")), meta
-
-
-def predict(model: PipelineModel, features: DataFrame, feature_cols: list[str] = MODEL_FEATURES) -> DataFrame:
-    """Raw model predictions for every row (features NULL as 0)."""
-    return model.transform(design(features, feature_cols)).select("symbol", F.col("prediction").alias("ml_score_raw"))
-
-
 def scale_0_100(df: DataFrame, col: str, out: str, constant_value: float) -> DataFrame:
     """100 (x - min) / (max - min) over all rows; ``constant_value`` when all are equal."""
     b = one_row(df, F.min(col).alias("lo"), F.max(col).alias("hi"))

@@ -65,89 +65,68 @@ def group_kfold_assignment(spark: SparkSession, root: str) -> DataFrame:
     return models.fold_assignment(Inputs.shared(spark, root).model_features)
 
 
-def fit_store(spark: SparkSession, features: DataFrame, params: dict | None = None) -> str:
-    """Content-addressed folder of the fits for this training table and settings."""
-    return os.path.join(work_root(spark), "models", MODEL_NAME, models.fingerprint(features, params))
+def trained(spark: SparkSession, features: DataFrame, params: dict | None = None,
+            state: str | None = None) -> tuple[str, dict, DataFrame, int]:
+    """The saved models of this training table and settings, trained as far as they are
+    missing: their folder, their setup, the folds and the number of trees found there."""
+    store = os.path.join(state or os.path.join(work_root(spark), "models"), MODEL_NAME,
+                         models.fingerprint(features, params))
+    folds = models.fold_assignment(features)
+    setup, found = models.train(features, folds, store, params)
+    return store, setup, folds, found
 
 
 def cross_validate(spark: SparkSession, features: DataFrame, params: dict | None = None,
-                   store: str | None = None) -> tuple[DataFrame, DataFrame | None, int, str]:
-    """Cross-validated r2 / ic / ic_sec (mean and population std over folds), the
-    out-of-fold rows, the number of resumed fits and the fit store used."""
-    store = store or fit_store(spark, features, params)
-    n_samples = features.count()
-    folds = models.fold_assignment(features)
-    data, fold_ids, resumed = models.ensure_fits(features, folds, store, params)
-    if not fold_ids:
-        row = (None, None, None, None, None, None, 0, "skipped", n_samples, len(MODEL_FEATURES), MODEL_FEATURES)
-        return spark.createDataFrame([row], CV_SCHEMA), None, resumed, store
-    oof_path = os.path.join(store, "out_of_fold")
-    done = models.complete_attempt(oof_path)
-    if done is None:
-        oof = models.out_of_fold(data, fold_ids, store)
-        attempt = os.path.join(oof_path, f"attempt={os.urandom(6).hex()}")
-        oof.write.parquet(os.path.join(attempt, "rows"))
-        spark.createDataFrame([("{}",)], "meta string").coalesce(1).write.text(os.path.join(attempt, "meta"))
-        done = attempt
-    oof = spark.read.parquet(os.path.join(done, "rows"))
-    per_fold = models.quality_by(oof, "label", "prediction", ["fold"])
-    m = per_fold.agg(
-        F.avg("r2").alias("r2_cv_mean"), F.stddev_pop("r2").alias("r2_cv_std"),
-        F.avg("ic").alias("ic_cv_mean"), F.stddev_pop("ic").alias("ic_cv_std"),
-        F.avg("ic_sec").alias("ic_sec_mean"), F.stddev_pop("ic_sec").alias("ic_sec_std")).first()
-    row = (m["r2_cv_mean"], m["r2_cv_std"], m["ic_cv_mean"], m["ic_cv_std"], m["ic_sec_mean"], m["ic_sec_std"],
-           len(fold_ids), "group_kfold", n_samples, len(MODEL_FEATURES), MODEL_FEATURES)
-    return spark.createDataFrame([row], CV_SCHEMA), oof, resumed, store
+                   state: str | None = None) -> tuple[DataFrame, int, str]:
+    """Cross-validated r2 / ic / ic_sec (mean and population std over folds), the number of
+    trees found already saved and the models' folder."""
+    store, setup, folds, found = trained(spark, features, params, state)
+    n_folds = len(setup["models"]) - 1
+    oof = models.out_of_fold(features, folds, store, setup)
+    m = models.quality_by(oof, "label", "prediction", ["fold"]).agg(
+        *[f(c).alias(f"{c}_{k}") for c in ("r2", "ic", "ic_sec") for k, f in (("mean", F.avg), ("std", F.stddev_pop))]
+    ).first()
+    row = (*m, n_folds, "group_kfold" if n_folds else "skipped", setup["n_samples"], setup["n_features"],
+           setup["features"])
+    return spark.createDataFrame([row], CV_SCHEMA), found, store
 
 
 def return_model_training(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Sector-grouped cross-validation and the final fit on all rows; the final
     model is saved with its feature list and counts, the metrics are published."""
-    metrics, _, _, _ = cross_validate(spark, Inputs.shared(spark, root).model_features, params)
+    metrics, _, _ = cross_validate(spark, Inputs.shared(spark, root).model_features, params)
     return publish(metrics, "cv_metrics")
 
 
 def model_training_restart(spark: SparkSession, root: str, state: str | None = None,
                            params: dict | None = None) -> DataFrame:
-    """Cross-validation and final fit resuming from ``state``: fits already saved
-    there are loaded instead of refitted.  Fits are deterministic (fixed seed,
-    rows sorted by symbol), so a resumed run gives the same model."""
-    features = Inputs.shared(spark, root).model_features
-    metrics, _, resumed, store = cross_validate(spark, features, params, store=state)
-    return metrics.withColumn("n_resumed_fits", F.lit(resumed)).withColumn("state", F.lit(store))
-
-
-def _saved_model(spark: SparkSession, inp: Inputs, params: dict | None = None):
-    features = inp.model_features
-    store = fit_store(spark, features, params)
-    final = os.path.join(store, "final")
-    if models.complete_attempt(final) is None:
-        models.save_model(models.fit_model(models.design(features), params=params), final,
-                          {"features": MODEL_FEATURES, "n_samples": features.count(),
-                           "n_features": len(MODEL_FEATURES)}, spark)
-    return models.load_model(final, spark)
+    """Cross-validation and final fit going on from the trees saved under ``state`` (default:
+    the shared work folder).  Trees depend only on the data and the settings, so a
+    resumed run gives the same model; ``n_resumed_trees`` of each model were loaded."""
+    metrics, found, store = cross_validate(spark, Inputs.shared(spark, root).model_features, params, state)
+    return metrics.withColumn("n_resumed_trees", F.lit(found)).withColumn("state", F.lit(store))
 
 
 def out_of_fold_scores(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Each symbol scored by the model fit on the other folds (NULL outside the folds)."""
     features = Inputs.shared(spark, root).model_features
-    _, oof, _, _ = cross_validate(spark, features, params)
-    if oof is None:
-        return features.select("symbol", F.lit(None).cast("int").alias("fold"),
-                               F.lit(None).cast("double").alias("ml_score_oof"))
+    store, setup, folds, _ = trained(spark, features, params)
+    oof = models.out_of_fold(features, folds, store, setup)
     return features.select("symbol").join(
         oof.select("symbol", "fold", F.col("prediction").alias("ml_score_oof")), "symbol", "left")
 
 
 def prediction_quality_report(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
-    """Per fold and overall (fold NULL): n, r2, ic and within-sector ic of the out-of-fold scores."""
+    """Per fold and overall (fold NULL): n, r2, ic and within-sector ic of the out-of-fold scores.
+    Empty when there are too few rows or sectors for folds."""
     features = Inputs.shared(spark, root).model_features
-    _, oof, _, _ = cross_validate(spark, features, params)
-    if oof is None:
+    store, setup, folds, _ = trained(spark, features, params)
+    cols = ["fold", "n", "r2", "ic", "ic_sec"]
+    if len(setup["models"]) == 1:
         return spark.createDataFrame([], "fold int, n bigint, r2 double, ic double, ic_sec double")
+    oof = models.out_of_fold(features, folds, store, setup).checkpoint(eager=True)
     per_fold = models.quality_by(oof, "label", "prediction", ["fold"])
     overall = models.quality_by(oof, "label", "prediction", [])
-    cols = ["fold", "n", "r2", "ic", "ic_sec"]
     return per_fold.select(*cols).unionByName(
         overall.select(F.lit(None).cast("int").alias("fold"), "n", "r2", "ic", "ic_sec"))
 
@@ -157,8 +136,9 @@ def _names(inp: Inputs) -> DataFrame:
 
 
 def model_scores(inp: Inputs, params: dict | None = None) -> DataFrame:
-    model, meta = _saved_model(inp.spark, inp, params)
-    raw = models.predict(model, inp.model_features, meta["features"])
+    store, setup, _, _ = trained(inp.spark, inp.model_features, params)
+    raw = models.predict(models.design(inp.model_features), store, setup) \
+        .select("symbol", F.col("prediction").alias("ml_score_raw"))
     scored = models.scale_0_100(raw, "ml_score_raw", "ml_score", 100.0)
     return scored.join(_names(inp), "symbol", "left").select("symbol", "ml_score_raw", "ml_score", "name")
 

@@ -6,7 +6,8 @@ reader is never left with a half-overwritten table and a failed write leaves
 the previous snapshot in force.
 
 The work area is the shared folder the cluster names in ``spark.checkpoint.dir``
-(or ``hydrorank.work.dir`` when set), so it survives the loss of any executor.
+(or ``hydrorank.work.dir`` when set), so it survives the loss of any executor and
+later applications find saved models and tables there.
 """
 
 from __future__ import annotations
@@ -29,23 +30,20 @@ def _plain(path: str) -> str:
 
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: ``hydrorank.work.dir`` or the session's checkpoint dir."""
-    configured = spark.conf.get("hydrorank.work.dir", None)
+    configured = spark.conf.get("hydrorank.work.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return _plain(configured)
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-    if not checkpoint:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "No shared work folder: set spark.checkpoint.dir (or hydrorank.work.dir) "
                 "to a folder every executor can reach.")
         # A local session runs on one machine, so a fresh private folder is shared by all its tasks.
         import tempfile
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hydrorank-"))
-        checkpoint = spark.sparkContext.getCheckpointDir()
-    return _plain(checkpoint)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hydrorank-"))
+    # Spark adds a folder of its own for each application; saved models must outlive that.
+    return os.path.dirname(_plain(context.getCheckpointDir()).rstrip("/"))
 
 
 def _stamp() -> str:

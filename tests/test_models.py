@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hydrorank.functions import treeshap
+from hydrorank.functions import boosting, treeshap
 from hydrorank.functions.treeshap import Tree, forest_shap, tree_shap
 from hydrorank.operators import models, proxy
 from hydrorank.operators.features import MODEL_FEATURES
@@ -37,25 +37,54 @@ def test_quality_metrics_on_formula_predictions(spark):
     assert q["ic"] == pytest.approx(1.0) and q["n"] == 12
 
 
-def test_planted_signal_and_save_load(spark):
+def test_small_tree_worked_out_by_hand():
+    # Labels 0, 0, 6, 10 at x = 1, 2, 3, 4: the mean is 4; the best split is between 2 and 3 and
+    # leaves mean residuals -4 and 4; then 3 and 4 part into 2 and 6.
+    x = np.array([[1.0], [2.0], [3.0], [4.0]])
+    y = np.array([0.0, 0.0, 6.0, 10.0])
+    params = {"max_depth": 2, "learning_rate": 0.5, "subsample": 1.0, "seed": 7}
+    trees = boosting.grow(x, y, np.arange(4), np.ones((1, 4), bool), [x[:, 0]], [[]], 2, params, lambda a, how: a)
+    _, _, base, feature, threshold, value, cover = trees[0]
+    assert base == 4.0 and feature == [0, 0, 0]
+    assert threshold == [2.5, np.inf, 3.5]
+    assert value == pytest.approx([-2.0, 0.0, 1.0, 3.0]) and cover == [2, 0, 1, 1]
+    # The second tree is shrunk alike: the residuals have halved.
+    assert trees[1][5] == pytest.approx([-1.0, 0.0, 0.5, 1.5])
+
+
+def _planted(spark, n=200):
     rng = np.random.default_rng(0)
-    n = 200
     x = rng.normal(size=(n, len(MODEL_FEATURES)))
     y = (x[:, 0] > 0).astype(float) * 0.8 + 0.1 * rng.random(n)
-    rows = [(f"S{i}", "s", *map(float, x[i]), float(y[i])) for i in range(n)]
+    rows = [(f"S{i}", f"sector{i % 4}", *map(float, x[i]), float(y[i])) for i in range(n)]
     schema = "symbol string, sector string, " + ", ".join(f"{c} double" for c in MODEL_FEATURES) + ", target_rank double"
-    df = spark.createDataFrame(rows, schema)
-    model = models.fit_model(models.design(df), params={"n_trees": 15})
-    pred = models.predict(model, df).join(df.select("symbol", "target_rank"), "symbol")
-    corr = pred.select(F.corr("ml_score_raw", "target_rank")).first()[0]
-    assert corr > 0.9
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/m"
-    models.save_model(model, path, {"features": MODEL_FEATURES}, spark)
-    loaded, meta = models.load_model(path, spark)
-    again = models.predict(loaded, df)
-    diff = pred.join(again.withColumnRenamed("ml_score_raw", "b"), "symbol") \
-        .select(F.max(F.abs(F.col("ml_score_raw") - F.col("b")))).first()[0]
-    assert meta["features"] == MODEL_FEATURES and diff == 0.0
+    return spark.createDataFrame(rows, schema)
+
+
+def test_models_find_a_planted_signal_and_do_not_depend_on_tasks(spark):
+    df = _planted(spark)
+    folds = models.fold_assignment(df)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    setup, found = models.train(df, folds, f"{base}/one", {"n_trees": 60}, tasks=1)
+    assert found == 0 and setup["models"] == [0, 1, 2, 3, models.FINAL_MODEL]
+    models.train(df, folds, f"{base}/four", {"n_trees": 60}, tasks=4)
+    one, four = models.saved_trees(spark, f"{base}/one"), models.saved_trees(spark, f"{base}/four")
+    assert one == four and len(one[0]) == 60
+    oof = models.out_of_fold(df, folds, f"{base}/one", setup)
+    assert oof.count() == 200 and oof.select(F.corr("label", "prediction")).first()[0] > 0.9
+
+
+def test_training_goes_on_from_saved_trees(spark, monkeypatch):
+    df = _planted(spark, 60)
+    folds = models.fold_assignment(df)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    models.train(df, folds, f"file://{base}/whole", {"n_trees": 12})
+    monkeypatch.setattr(models, "TREES_PER_JOB", 5)
+    models.train(df, folds, f"file://{base}/parts", {"n_trees": 5})
+    _, found = models.train(df, folds, f"file://{base}/parts", {"n_trees": 12})
+    assert found == 5
+    assert models.saved_trees(spark, f"file://{base}/parts") == models.saved_trees(spark, f"file://{base}/whole")
+    assert models.train(df, folds, f"file://{base}/parts", {"n_trees": 12})[1] == 12
 
 
 def _brute_shap(tree: Tree, xrow, n_features):
