@@ -30,6 +30,26 @@ def leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndar
     return node - len(feature)
 
 
+def split_nodes(feature: list, threshold: list, value: list, cover: list) -> dict[str, list]:
+    """A complete tree as linked nodes, without those that send every row to the left."""
+    out = {k: [] for k in ("left", "right", "feature", "threshold", "value", "cover")}
+
+    def add(node: int) -> int:
+        while node < len(feature) and threshold[node] == np.inf:
+            node = 2 * node + 1
+        place, leaf = len(out["left"]), node - len(feature)
+        row = (-1, -1, -1, 0.0, value[leaf], max(cover[leaf], 1)) if leaf >= 0 else (0, 0, feature[node], threshold[node], 0.0, 0)
+        for column, v in zip(out.values(), row):
+            column.append(v)
+        if leaf < 0:
+            out["left"][place], out["right"][place] = add(2 * node + 1), add(2 * node + 2)
+            out["cover"][place] = sum(out["cover"][out[side][place]] for side in ("left", "right"))
+        return place
+
+    add(0)
+    return out
+
+
 def drawn(key: np.ndarray, tree: int, seed: int, share: float) -> np.ndarray:
     """Whether each row takes part in a tree: true for about ``share`` of the keys."""
     with np.errstate(over="ignore"):

@@ -57,23 +57,25 @@ def book_to_market(pb) -> F.Column:
     return F.when(c > 0, -F.ln(F.when(c > 0, c)))
 
 
-def sector_zscores(df: DataFrame, cols: list[str], group: str = "sector", suffix: str = "_z_sec") -> DataFrame:
+def sector_zscores(df: DataFrame, cols: list[str], group: str = "sector", suffix: str = "_z_sec",
+                   known: DataFrame | None = None) -> DataFrame:
     """(x - mean) / sample std within ``group`` for each column.
 
     A group whose non-null values of a column are fewer than two or all equal
     gets 0.0 on every row, nulls included; otherwise NULL stays NULL.  The
     statistics come from one ``groupBy`` (partial aggregation, no skewed
-    window) joined back on the group.
+    window) joined back on the group; they describe the rows of ``known`` (default:
+    ``df`` itself), and a group without rows there gets 0.0.
     """
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}"),
                  F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
-    stats = df.groupBy(group).agg(*aggs)
+    stats = checked_broadcast((df if known is None else known).groupBy(group).agg(*aggs))
     j = df.join(stats, group, "left")
     out = []
     for c in cols:
-        flat = (F.col(f"_n_{c}") < 2) | (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
+        flat = F.col(f"_n_{c}").isNull() | (F.col(f"_n_{c}") < 2) | (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
         z = F.when(flat, F.lit(0.0)).otherwise(
             F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.col(f"_s_{c}")))
         out.append(z.alias(f"{c}{suffix}"))
@@ -88,17 +90,30 @@ def sector_target_rank(df: DataFrame, target: str = "target", group: str = "sect
     return df.join(ranks, [group, target], "left")
 
 
+def factors(water: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Water features and fundamentals of each security, before standardising."""
+    return water.join(fundamentals.select("symbol", "pb", "roe", "profit_margin"), "symbol", "left").select(
+        "symbol", F.coalesce("sector", F.lit("UNK")).alias("sector"), "w_stress_weighted", "pct_ops_high_stress",
+        "water_vulnerability", book_to_market("pb").alias("bm"), "roe", "profit_margin")
+
+
+def with_interactions(df: DataFrame) -> DataFrame:
+    return df.select("*",
+                     (F.col("w_stress_weighted") * F.col("water_vulnerability")).alias("stress_x_vuln"),
+                     (F.col("w_stress_weighted") * F.col("w_stress_weighted")).alias("stress_sq"),
+                     F.when(F.col("pct_ops_high_stress") > 0, 1.0).otherwise(0.0).alias("hs_flag"))
+
+
 def model_features(water: DataFrame, labels: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """The return model's training table: sector z-scores, interactions, target rank."""
-    base = (water.join(labels.select("symbol", "target"), "symbol")
-            .join(fundamentals.select("symbol", "pb", "roe", "profit_margin"), "symbol", "left")
-            .select("symbol", F.coalesce("sector", F.lit("UNK")).alias("sector"),
-                    "w_stress_weighted", "pct_ops_high_stress", "water_vulnerability",
-                    book_to_market("pb").alias("bm"), "roe", "profit_margin", "target"))
-    z = sector_zscores(base, Z_SOURCES)
-    z = z.select("*",
-                 (F.col("w_stress_weighted") * F.col("water_vulnerability")).alias("stress_x_vuln"),
-                 (F.col("w_stress_weighted") * F.col("w_stress_weighted")).alias("stress_sq"),
-                 F.when(F.col("pct_ops_high_stress") > 0, 1.0).otherwise(0.0).alias("hs_flag"))
-    ranked = sector_target_rank(z, "target", "sector")
+    base = factors(water, fundamentals).join(labels.select("symbol", "target"), "symbol")
+    ranked = sector_target_rank(with_interactions(sector_zscores(base, Z_SOURCES)), "target", "sector")
     return ranked.select("symbol", "sector", *MODEL_FEATURES, "target_rank")
+
+
+def unlabelled_features(water: DataFrame, labels: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """The model's features for securities without a label, standardised like the labelled ones of their sector."""
+    base = factors(water, fundamentals)
+    known = base.join(labels.select("symbol"), "symbol", "left_semi")
+    rest = base.join(labels.select("symbol"), "symbol", "left_anti")
+    return with_interactions(sector_zscores(rest, Z_SOURCES, known=known)).select("symbol", "sector", *MODEL_FEATURES)

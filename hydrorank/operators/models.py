@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hydrorank.functions import boosting
 from hydrorank.functions.ranks import rank_correlation
+from hydrorank.functions.treeshap import Tree, forest_shap
 from hydrorank.operators.common import checked_broadcast, one_row
 from hydrorank.operators.features import MODEL_FEATURES
 
@@ -187,6 +188,24 @@ def predict(rows: DataFrame, store: str, setup: dict, model: str | int = FINAL_M
                                                F.col(model) if isinstance(model, str) else F.lit(model)))
 
 
+def explain(rows: DataFrame, store: str, setup: dict) -> DataFrame:
+    """Shapley values of the final model for each row of a ``design`` table: symbol, ``phi`` (one
+    value a feature) and ``base``, the expected prediction."""
+    grown = saved_trees(rows.sparkSession, store)[FINAL_MODEL]
+    start, n_features = grown[0]["base"], setup["n_features"]
+    trees = [Tree(**boosting.split_nodes(t["feature"], t["threshold"], t["value"], t["cover"])) for t in grown]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x = np.array(batch["x"].tolist(), dtype=float)
+                phi, base, _ = forest_shap(trees, [1.0] * len(trees), x, n_features)
+                yield pd.DataFrame({"symbol": batch["symbol"].values, "phi": list(phi), "base": base + start})
+
+    return rows.select("symbol", scaled(setup["features"], setup).alias("x")) \
+        .mapInPandas(run, "symbol string, phi array<double>, base double")
+
+
 def out_of_fold(features: DataFrame, folds: DataFrame, store: str, setup: dict) -> DataFrame:
     """Prediction of each fold's rows by the saved model fit on the other folds."""
     rows = design(features.join(folds.select("symbol", "fold"), "symbol"))

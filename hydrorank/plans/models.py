@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hydrorank.functions.ranks import (consecutive_buckets, group_row_numbers, rank_correlation,
                                        value_ranks)
 from hydrorank.operators import models
-from hydrorank.operators.features import MODEL_FEATURES
+from hydrorank.operators.features import MODEL_FEATURES, unlabelled_features
 from hydrorank.plans.inputs import Inputs
 from hydrorank.sources.storage import publish, work_root
 
@@ -150,6 +150,35 @@ def score_prediction(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
+def return_score_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature raised or lowered every security's model score (exact Shapley values); published."""
+    inp = Inputs.shared(spark, root)
+    store, setup, _, _ = trained(spark, inp.model_features)
+    rows = models.design(inp.model_features)
+    names = setup["features"]
+    long = models.explain(rows, store, setup).join(rows, "symbol").select("symbol", "base", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), F.col("phi")[i].alias("contribution"))
+        for i, c in enumerate(names)])).alias("_f"))
+    return publish(long.select("symbol", "_f.*", F.col("base").alias("base_value")), "score_explanations")
+
+
+def unlabelled_score_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Saved return model applied to securities without a return label, such as new listings, on the
+    0-100 scale of the labelled ones; published."""
+    inp = Inputs.shared(spark, root)
+    store, setup, _, _ = trained(spark, inp.model_features)
+    known = models.predict(models.design(inp.model_features), store, setup) \
+        .agg(F.min("prediction").alias("lo"), F.max("prediction").alias("hi")).first()
+    rows = unlabelled_features(inp.water_features, inp.labels, inp.fundamentals)
+    raw = F.col("prediction")
+    if known["lo"] == known["hi"]:
+        score = F.lit(100.0)
+    else:
+        score = F.least(F.greatest(100.0 * (raw - known["lo"]) / (known["hi"] - known["lo"]), F.lit(0.0)), F.lit(100.0))
+    return publish(models.predict(models.design(rows), store, setup).select(
+        "symbol", "sector", raw.alias("ml_score_raw"), score.alias("ml_score")), "unlabelled_scores")
+
+
 def percentile(scores: DataFrame) -> DataFrame:
     """ml_score_pct = 100 x average rank / non-null count, rounded half-to-even on the binary value."""
     ranks = value_ranks(scores, "ml_score_raw")

@@ -33,6 +33,9 @@ RAW_SCHEMAS: dict[str, str] = {
     "stress_lookup": "country STRING, region STRING, baseline_water_stress STRING",
     "sector_vulnerability": "sector STRING, water_vulnerability STRING",
     "exchange_country": "exchange STRING, country STRING",
+    "water_snapshots": ("symbol STRING, asof DATE, sector STRING, water_vulnerability DOUBLE, "
+                        "w_stress_weighted DOUBLE, pct_ops_high_stress DOUBLE, n_sites BIGINT"),
+    "leaderboard_snapshots": "symbol STRING, asof DATE, ml_score_raw DOUBLE",
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hydrorank.functions import boosting, treeshap
 from hydrorank.functions.treeshap import Tree, forest_shap, tree_shap
 from hydrorank.operators import models, proxy
-from hydrorank.operators.features import MODEL_FEATURES
+from hydrorank.operators.features import MODEL_FEATURES, model_features, unlabelled_features
 
 
 def test_fold_assignment_balances_whole_sectors(spark):
@@ -74,6 +74,33 @@ def test_models_find_a_planted_signal_and_do_not_depend_on_tasks(spark):
     assert oof.count() == 200 and oof.select(F.corr("label", "prediction")).first()[0] > 0.9
 
 
+def test_explanations_add_up_to_the_prediction(spark):
+    df = _planted(spark, 80)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    setup, _ = models.train(df, models.fold_assignment(df), store, {"n_trees": 20})
+    rows = models.design(df)
+    both = models.explain(rows, store, setup).join(models.predict(rows, store, setup), "symbol").toPandas()
+    assert len(both) == 80 and both["base"].nunique() == 1
+    assert np.allclose(both["base"] + both["phi"].map(sum), both["prediction"], atol=1e-9)
+    shares = np.abs(np.stack(both["phi"])).mean(axis=0)
+    assert shares.argmax() == 0  # the planted feature
+
+
+def test_unlabelled_securities_score_like_labelled_twins(spark):
+    water = spark.createDataFrame(
+        [(s, sec, v, 0.5, 0.3) for s, sec, v in (("A", "x", 1.0), ("B", "x", 3.0), ("C", "y", 2.0), ("twin", "x", 3.0),
+                                                 ("alone", "z", 4.0))],
+        "symbol string, sector string, w_stress_weighted double, pct_ops_high_stress double, water_vulnerability double")
+    labels = spark.createDataFrame([("A", 0.1), ("B", 0.2), ("C", 0.3)], "symbol string, target double")
+    money = spark.createDataFrame([], "symbol string, pb double, roe double, profit_margin double")
+    known = {r["symbol"]: r for r in model_features(water, labels, money).collect()}
+    new = {r["symbol"]: r for r in unlabelled_features(water, labels, money).collect()}
+    assert set(new) == {"twin", "alone"}
+    assert [new["twin"][c] for c in MODEL_FEATURES] == [known["B"][c] for c in MODEL_FEATURES]
+    assert new["twin"]["w_stress_weighted_z_sec"] == pytest.approx(2 ** -0.5)
+    assert new["alone"]["w_stress_weighted_z_sec"] == 0.0 and new["alone"]["stress_sq"] == 16.0
+
+
 def test_training_goes_on_from_saved_trees(spark, monkeypatch):
     df = _planted(spark, 60)
     folds = models.fold_assignment(df)

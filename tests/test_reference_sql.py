@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from hydrorank.plans import composite, exposure, ingest, labels, prices, universe, water
+from hydrorank.plans import composite, exposure, history, ingest, labels, prices, universe, water
 from hydrorank.plans import models as model_jobs
 from tests.conftest import duckdb_rows, norm_rows
 
 TABLES = ["listings", "ticker_registry", "vendor_payloads", "facilities", "manual_features", "daily_closes",
-          "stress_lookup", "sector_vulnerability", "exchange_country"]
+          "stress_lookup", "sector_vulnerability", "exchange_country", "water_snapshots", "leaderboard_snapshots"]
 
 CASES = [
     (exposure.country_normalization, exposure.COUNTRY_CODES_SQL),
@@ -25,6 +25,8 @@ CASES = [
     (prices.price_forward_returns, prices.FORWARD_RETURNS_SQL),
     (prices.close_quality_report, prices.CLOSE_QUALITY_SQL),
     (ingest.latest_close_stream, prices.LATEST_VALID_CLOSE_SQL),
+    (composite.composite_sensitivity, composite.SENSITIVITY_SQL),
+    (history.leaderboard_changes, history.LEADERBOARD_CHANGES_SQL),
 ]
 
 
@@ -38,6 +40,18 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     assert norm_rows(got.collect(), cols) == norm_rows(expected, cols)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sector_trend_matches_reference_sql(spark, request, which):
+    # Means of a few six-digit values can end in a 5 at the seventh digit, so they are compared unrounded.
+    root = request.getfixturevalue(which)
+    cols, expected = duckdb_rows(root, history.SECTOR_EXPOSURE_TREND_SQL, TABLES)
+    got = sorted(tuple(r) for r in history.sector_exposure_trend(spark, root).select(*cols).collect())
+    expected = sorted(expected)
+    assert [r[:2] for r in got] == [r[:2] for r in expected] and len(got) > 0
+    for mine, theirs in zip(got, expected):
+        assert mine[2:] == pytest.approx(theirs[2:], abs=1e-12)
+
+
 MORE_CASES = [
     (ingest.payload_quarantine, ingest.PAYLOAD_QUARANTINE_SQL),
     (ingest.fundamentals_ingest, ingest.LATEST_FUNDAMENTALS_SQL),
