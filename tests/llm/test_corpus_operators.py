@@ -155,6 +155,21 @@ def test_language_model_scores(docs, rows, empty):
     assert lm_scoring.score(empty, lm_scoring.fit(empty)).count() == 0
 
 
+def test_language_model_keeps_every_pair(spark, docs, monkeypatch):
+    numbers = np.arange(60_000)
+    texts = [(int(i), " ".join(f"w{n}" for n in part), "xx", "s0", 1) for i, part in enumerate(np.split(numbers, 60))]
+    table = docs.unionByName(spark.createDataFrame(texts, DOCS))
+    model = lm_scoring.fit(table)
+    once = lm_scoring._pair_hashes(lm_scoring._word_hashes()(texts[0][1]))
+    assert (model.filter.counts(once) >= 1).all()
+    want = sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in lm_scoring.score(table, model).collect())
+    monkeypatch.setattr(lm_scoring, "TRAVELLING_BYTES", 0)
+    large = lm_scoring.fit(table)
+    got = lm_scoring.score(table, large).collect()
+    assert large.filter is None
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in got) == want
+
+
 def test_log_frequency_filter_reads_levels():
     grams = np.random.default_rng(4).integers(0, 1 << 63, 20_000).astype(np.uint64) * np.uint64(2) // np.uint64(512) * np.uint64(512)
     levels = np.arange(20_000) % 5 + 1
