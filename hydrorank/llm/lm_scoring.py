@@ -29,7 +29,7 @@ LEAST_SEGMENTS = 512
 TEXT_PER_SEGMENT = 8 << 20        # characters; bounds the memory that building a segment takes
 TRAVELLING_BYTES = 128 << 20      # filters up to this size are sent to the tasks
 BITS_PER_ENTRY = 8                # three probes at this load err in about 3 % of the readings
-LEVEL_BASE = 2.0
+LEVEL_BASE = 2.0 ** 0.5
 MAX_LEVEL = 100
 FREQUENT_WORDS = 1 << 18          # exact counts that travel with the model: 4 MB
 PAIR_SMOOTHING = 2000.0
@@ -69,7 +69,7 @@ def _pair_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def level(count):
-    """Quantised count: 1 for a single occurrence, one more for each doubling."""
+    """Quantised count: 1 for a single occurrence, two more for each doubling."""
     return 1 + np.floor(np.log(count) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
