@@ -1,17 +1,20 @@
 """Toxicity scores from the nearest labelled documents.
 
-Documents are compared by the cosine of their TF-IDF vectors over word stems
-(the leading 4 to 8 characters of each word) that labelled documents show to
-mark toxic text, and over the number of other words, so that one such stem in a
-long text differs from many in a short one.  The search is exact: an inverted index over the labelled
-examples keeps, for each stem, its largest weight in each block of examples,
-and blocks whose bound is below the neighbours already found are skipped.
+Documents are compared by the cosine of their TF-IDF vectors over all words of
+the labelled documents.  A word that these lack is read as one of theirs with
+the same beginning, so that inflected forms meet; scripts without spaces are read
+by characters and pairs of them.  A term weighs more the better it tells the classes apart: by IDF
+alone, texts would mostly find others of their language.  The search is exact:
+an inverted index over the labelled examples keeps, for each term, its largest
+weight in each block of examples, and blocks whose bound is below the neighbours
+already found are skipped.
 Neighbours vote with their similarity, and each class counts as often as it
 occurs among all labelled documents, so a score reads as a probability.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -21,13 +24,11 @@ from pyspark.sql import functions as F
 
 from hydrorank.llm.common import checkpointed, hash_share, map_rows
 
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(8, 3, -1)
+# Scripts written without spaces: Thai to Myanmar, Khmer, kana and Han.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+")
 # Labelled documents used for each class, about; chosen by a hash of their id.
 EXAMPLES_PER_CLASS = 4000
-# Stems kept: the most telling ones, if they are telling beyond chance.
-MAX_STEMS = 512
-MIN_EXAMPLES_WITH_STEM = 4
-MIN_TIMES_AS_COMMON = 4.0   # in toxic examples, against the others; keeps out words of a language that is merely more often toxic
 NEIGHBOURS = 15
 INDEX_BLOCK = 512
 # Similarity with the average labelled document that each vote starts from.
@@ -35,39 +36,43 @@ PRIOR_WEIGHT = 0.05
 WORD_MEMORY = 300_000
 
 
-def stems(word: str) -> list[str]:
-    """The leading parts of a lower-case word that stand for it."""
-    return [word[:n] for n in STEM_LENGTHS if n <= len(word)]
+def terms_of(word: str) -> set[str]:
+    """The terms that stand for a lower-case word: itself, and characters and pairs of unspaced scripts."""
+    found = {word}
+    if not word.isascii():
+        for run in UNSPACED.findall(word):
+            found.update(run, (run[i:i + 2] for i in range(len(run) - 1)))
+    return found
 
 
-def _stem_counter(numbers: dict[str, int]):
-    """A function from a text to its counts of known stems, by stem number.
-
-    Words without one are counted under the number after the last stem; a text
-    of only such words gives no counts.
-    """
+def _term_counter(numbers: dict[str, int]):
+    """A function from a text to its counts of known terms, by term number."""
     known: dict[str, tuple] = {}
-    others = len(numbers)
+    beginnings: dict[str, int] = {}
+    for term, number in numbers.items():  # of several words with a beginning, the first in order
+        for n in STEM_LENGTHS:
+            if n <= len(term):
+                beginnings.setdefault(term[:n], number)
+
+    def numbers_of(word: str) -> tuple:
+        own = tuple(numbers[s] for s in terms_of(word) if s in numbers)
+        if not own:
+            own = tuple(beginnings[word[:n]] for n in STEM_LENGTHS if n <= len(word) and word[:n] in beginnings)[:1]
+        return own
 
     def count(text: str | None) -> dict[int, int]:
-        found: Counter = Counter()
-        words = (text or "").lower().split()
-        plain = len(words)
-        for word in words:
+        found: list[int] = []
+        for word in (text or "").lower().split():
             own = known.get(word)
             if own is None:
-                own = tuple(numbers[s] for s in stems(word) if s in numbers)
+                own = numbers_of(word)
                 if len(known) >= WORD_MEMORY:
                     known.clear()
                 if len(word) < 64:
                     known[word] = own
-            if own:
-                plain -= 1
-                for number in own:
-                    found[number] += 1
-        if found and plain:
-            found[others] = plain
-        return dict(sorted(found.items()))
+            found += own
+        terms, times = np.unique(np.array(found, np.int64), return_counts=True)
+        return dict(zip(terms.tolist(), times.tolist()))
 
     return count
 
@@ -77,7 +82,7 @@ class ExampleIndex:
 
     def __init__(self, counts: list[dict[int, int]], toxic, weight, ids, idf: np.ndarray):
         vectors = [self._unit(c, idf) for c in counts]
-        # Like examples stand together (by their strongest stem), which keeps block bounds tight.
+        # Like examples stand together (by their strongest term), which keeps block bounds tight.
         lead = [max(zip(v[1], -v[0]))[1] if len(v[0]) else 1 for v in vectors]
         order = sorted(range(len(counts)), key=lambda i: (lead[i], ids[i]))
         self.idf = idf
@@ -88,13 +93,13 @@ class ExampleIndex:
         terms = np.concatenate([vectors[i][0] for i in order] or [[]]).astype(np.int64)
         values = np.concatenate([vectors[i][1] for i in order] or [[]]).astype(float)
         self.blocks = -(-len(order) // INDEX_BLOCK)
-        self.top = np.zeros((len(idf), max(1, self.blocks)))
-        np.maximum.at(self.top, (terms, rows // INDEX_BLOCK), values)
+        self.top = np.zeros((len(idf), max(1, self.blocks)), np.float32)
+        np.maximum.at(self.top, (terms, rows // INDEX_BLOCK), (values * (1 + 1e-6)).astype(np.float32))  # never rounded below
         at = np.lexsort((rows, terms))
-        self.rows, self.values = rows[at], values[at]
-        # Postings of a stem in a block stand at start[stem, block] .. start[stem, block + 1].
+        self.rows, self.values = rows[at].astype(np.int32), values[at]
+        # Postings of a term in a block stand at start[term, block] .. start[term, block + 1].
         place = terms[at] * (self.blocks + 1) + self.rows // INDEX_BLOCK
-        self.start = np.searchsorted(place, np.arange(len(idf) * (self.blocks + 1) + 1))
+        self.start = np.searchsorted(place, np.arange(len(idf) * (self.blocks + 1) + 1)).astype(np.int32)
         blank = np.array([not c for c in counts], bool)[order] if counts else np.zeros(0, bool)
         total = self.weight.sum()
         self.prior = float((self.toxic * self.weight).sum() / total) if total else 0.0
@@ -111,18 +116,22 @@ class ExampleIndex:
         """The ``k`` examples of largest cosine above zero: (cosine, position)."""
         terms, values = self._unit(counts, self.idf)
         bound = values @ self.top[terms]
-        best: list[tuple[float, int]] = []
+        best, places = np.zeros(0), np.zeros(0, np.int64)
         for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(best) == k and bound[block] <= -best[-1][0]:
+            least = best[-1] if len(best) == k else 0.0
+            if bound[block] <= least:
                 break
-            score = np.zeros(INDEX_BLOCK)
-            for term, value in zip(terms.tolist(), values.tolist()):
-                at = term * (self.blocks + 1) + block
-                own = slice(self.start[at], self.start[at + 1])
-                score[self.rows[own] - block * INDEX_BLOCK] += value * self.values[own]
-            found = np.nonzero(score > 0)[0]
-            best = sorted([*best, *((-round(float(score[i]), 9), block * INDEX_BLOCK + int(i)) for i in found)])[:k]
-        return [(-s, i) for s, i in best]
+            at = terms * (self.blocks + 1) + block
+            first = self.start[at].astype(np.int64)
+            size = self.start[at + 1] - first
+            # The postings of all terms in this block, one after another.
+            own = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+            score = np.bincount(self.rows[own] - block * INDEX_BLOCK, np.repeat(values, size) * self.values[own], INDEX_BLOCK).round(9)
+            found = np.flatnonzero((score > 0) & (score >= least))
+            best, places = np.concatenate([best, score[found]]), np.concatenate([places, found + block * INDEX_BLOCK])
+            order = np.lexsort((places, -best))[:k]
+            best, places = best[order], places[order]
+        return list(zip(best.tolist(), places.tolist()))
 
     def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
         """Probability that the text is toxic, and the ids of its three nearest examples."""
@@ -150,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     ``learn_from`` restricts the labelled rows (a condition on doc_id).  A document
     labelled more than once is toxic if any label says so; null ids and other
     labels are left out.  At most about ``EXAMPLES_PER_CLASS`` examples of a class
-    are used; stem frequencies for the IDF come from all documents.
+    are used; term frequencies for the IDF come from all documents.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)")
     if learn_from is not None:
@@ -166,45 +175,47 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
     used = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     n1, n0 = max(1, used.get(1, 0)), max(1, used.get(0, 0))
 
-    def stem_documents(rows):
+    def term_documents(rows):
         found = [Counter(), Counter()]
         for text, toxic in zip(rows["text"], rows["toxic"]):
             words = set((text or "").lower().split())
-            found[toxic].update({s for w in words for s in stems(w)})
+            found[toxic].update(set().union(*map(terms_of, words)))
         both = list(found[0].keys() | found[1].keys())
-        return {"stem": both, "clean": [found[0][s] for s in both], "toxic": [found[1][s] for s in both]}
-
-    counted = map_rows(examples.select("text", "toxic"), stem_documents, "stem string, clean long, toxic long") \
-        .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counted = checkpointed(counted.where(F.col("toxic") >= MIN_EXAMPLES_WITH_STEM))
-    common = (F.col("clean") + F.col("toxic")) / (n1 + n0)
-    gap = F.col("toxic") / n1 - F.col("clean") / n0
-    evidence = gap * gap / (common * (1 - common) * (1 / n1 + 1 / n0) + F.lit(1e-12))
-    chance = 2 * float(np.log(counted.count() + 1000))  # a stem as telling as this may arise by chance
-    telling = (counted.where(F.col("toxic") / n1 >= MIN_TIMES_AS_COMMON * F.col("clean") / n0).withColumn("evidence", evidence).where(F.col("evidence") > chance)
-               .orderBy(F.desc("evidence"), "stem").limit(MAX_STEMS))
-    numbers = {r.stem: i for i, r in enumerate(telling.select("stem").collect())}
-
-    def frequencies(rows):
-        count, found = _stem_counter(numbers), Counter()
-        for text in rows["text"]:
-            found.update(count(text).keys())
-        found[-1] = len(rows["text"])
-        return {"stem": list(found), "documents": list(found.values())}
-
-    seen = {r.stem: r.documents for r in map_rows(docs.select("text"), frequencies, "stem int, documents long")
-            .groupBy("stem").agg(F.sum("documents").alias("documents")).collect()}
-    idf = np.array([np.log((seen.get(-1, 0) + 1) / (seen.get(i, 0) + 1)) + 1 for i in range(len(numbers))] + [1.0])
+        return {"term": both, "clean": [found[0][s] for s in both], "toxic": [found[1][s] for s in both]}
+
+    counted = map_rows(examples.select("text", "toxic"), term_documents, "term string, clean long, toxic long") \
+        .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    terms = counted.toPandas().sort_values("term")  # bounded: the words of the examples
+    numbers = {term: i for i, term in enumerate(terms["term"])}
+    clean, bad = terms["clean"].to_numpy(float), terms["toxic"].to_numpy(float)
+    common = (clean + bad) / (n1 + n0)
+    evidence = (bad / n1 - clean / n0) ** 2 / (common * (1 - common) * (1 / n1 + 1 / n0) + 1e-12)
+
+    def frequencies(batches):
+        import pyarrow as pa
+        count, found = _term_counter(numbers), np.zeros(len(numbers) + 1, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                found[list(count(text.as_py()))] += 1
+            found[-1] += batch.num_rows
+        there = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array(found[there])], ["term", "documents"])
+
+    seen = docs.select("text").mapInArrow(frequencies, "term int, documents long") \
+        .groupBy("term").agg(F.sum("documents").alias("documents")).toPandas()
+    documents = np.zeros(len(numbers) + 1)
+    documents[seen["term"].to_numpy(int)] = seen["documents"]
+    idf = (np.log((documents[-1] + 1) / (documents[:-1] + 1)) + 1) * evidence
 
     def example_counts(rows):
-        found = [_count(t) for _count in [_stem_counter(numbers)] for t in rows["text"]]
-        return {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "stems": [list(c) for c in found],
+        found = [_count(t) for _count in [_term_counter(numbers)] for t in rows["text"]]
+        return {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "terms": [list(c) for c in found],
                 "counts": [list(c.values()) for c in found]}
 
     rows = map_rows(examples.select("doc_id", "toxic", "text"), example_counts,
-                    "doc_id long, toxic int, stems array<int>, counts array<int>").collect()
+                    "doc_id long, toxic int, terms array<int>, counts array<int>").collect()
     weight = {1: size.get(1, 0) / n1, 0: size.get(0, 0) / n0}
-    index = ExampleIndex([dict(zip(r.stems, r.counts)) for r in rows], [r.toxic for r in rows],
+    index = ExampleIndex([dict(zip(r.terms, r.counts)) for r in rows], [r.toxic for r in rows],
                          [weight[r.toxic] for r in rows], [r.doc_id for r in rows], idf)
     return ToxicityModel(numbers, index)
 
@@ -212,11 +223,11 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) ->
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: doc_id, score (0 to 1), evidence (ids of the nearest labelled examples).
 
-    Texts without a telling stem, null and empty ones included, score as the
-    labelled documents without one do.  Repeated rows are scored each.
+    Texts without a known word, null and empty ones included, score as the
+    labelled documents without any do.  Repeated rows are scored each.
     """
     def run(rows):
-        count = _stem_counter(model.numbers)
+        count = _term_counter(model.numbers)
         found = [model.index.score(count(text)) for text in rows["text"]]
         return {"doc_id": rows["doc_id"], "score": [s for s, _ in found], "evidence": [e for _, e in found]}
 
@@ -229,7 +240,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -
 
     def run(batches):
         import pyarrow as pa
-        count = _stem_counter(model.numbers)
+        count = _term_counter(model.numbers)
         for batch in batches:
             clean = [model.index.score(count(t.as_py()))[0] < toxic_from for t in batch.column("text")]
             yield batch.filter(pa.array(clean, pa.bool_()))

@@ -120,6 +120,17 @@ def test_toxicity_learns_marked_stems(spark, docs, rows, empty):
     assert toxicity.score(empty, toxicity.fit(empty, labels.limit(0))).count() == 0
 
 
+def test_toxicity_learns_short_unspaced_and_many_words(spark, docs):
+    """Marks made up for the test: a word of two letters, a word within unspaced text, and 700 different words."""
+    plain = [r.text for r in docs.where("doc_id < 240").orderBy("doc_id").collect()]
+    marks = [lambda i: " zq zq", lambda i: " 今日坏蛋来了", lambda i: "".join(f" {chr(97 + n % 26)}{chr(97 + n // 26)}q" for n in range(i % 7 * 100, i % 7 * 100 + 100))]
+    for mark in marks:
+        table = spark.createDataFrame([(i, t + (mark(i) if i % 4 == 0 else "")) for i, t in enumerate(plain)], "doc_id long, text string")
+        labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
+        got = {r.doc_id: r.score for r in toxicity.score(table, toxicity.fit(table, labels, F.col("doc_id") % 5 != 0)).collect()}
+        assert all((got[i] >= 0.5) == (i % 4 == 0) for i in range(240))
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(3)
     counts = [{int(t): int(draw.integers(1, 5)) for t in sorted(draw.choice(20, 4, False))} for _ in range(1500)]
