@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -202,6 +203,16 @@ def test_benchmark_overlaps(spark, docs, rows, empty):
     assert decontamination.benchmark_overlaps(empty, bench).count() == 0
 
 
+def test_benchmark_overlaps_wherever_words_differ(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in (1, 3, 7, 8, 10, 15)]
+    texts = [(n, f"before {text} after") for n, text in items if n < 8]
+    for n, changes in ((8, 1), (10, 2), (15, 3)):
+        texts += [(n, " ".join("other" if i in places else f"w{n}x{i}" for i in range(n))) for places in combinations(range(n), changes)]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)] + [(9999, "w7x0 w7x1 w7x2 other w7x4 w7x5 w7x6")], "doc_id long, text string")
+    found = decontamination.benchmark_overlaps(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, n) for i, (n, _) in enumerate(texts)}
+
+
 def test_neighbours_recall_and_scores(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(600, 16)).astype(np.float32)
