@@ -132,18 +132,20 @@ def test_toxicity_learns_short_unspaced_and_many_words(spark, docs):
         assert all((got[i] >= 0.5) == (i % 4 == 0) for i in range(240))
 
 
-def test_nearest_examples_are_exact():
+def test_nearest_examples_are_exact(monkeypatch):
     draw = np.random.default_rng(3)
-    counts = [{int(t): int(draw.integers(1, 5)) for t in sorted(draw.choice(20, 4, False))} for _ in range(1500)]
-    idf = draw.random(20) + 1
-    index = toxicity.ExampleIndex(counts, [0] * 1500, [1.0] * 1500, list(range(1500)), idf)
-    dense = np.zeros((1500, 20))
-    for i, c in enumerate(counts):
-        terms, values = index._unit(c, idf)
-        dense[i, terms] = values
-    for i in range(50):
-        want = np.sort(dense @ dense[i])[::-1][:15]
-        assert np.allclose([s for s, _ in index.nearest(counts[i])], want, atol=1e-8)
+    rows, terms = np.repeat(np.arange(1500), 4), np.concatenate([np.sort(draw.choice(20, 4, False)) for _ in range(1500)])
+    times, idf = draw.integers(1, 5, 6000), draw.random(20) + 1
+    for common in (0, 5, 20):
+        monkeypatch.setattr(toxicity, "COMMON_TERMS", common)
+        index = toxicity.ExampleIndex(rows, terms, times, np.zeros(1500), np.ones(1500), np.arange(1500), idf)
+        dense = np.zeros((1500, 20))
+        dense[rows, terms] = index._unit(rows, terms, times, 1500)
+        found = list(index.nearest(rows[:200], terms[:200], times[:200], 50))
+        for i, (cosines, places) in enumerate(found):
+            cosine = (dense @ dense[i]).round(9)
+            assert np.allclose(cosines, np.sort(cosine)[::-1][:15], atol=1e-8)
+            assert np.allclose(cosine[index.ids[places]], cosines, atol=1e-8)
 
 
 def test_languages(docs, rows, empty):
