@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrorank.llm import (decontamination, html_text, language_id, lm_scoring, mixing, neighbours, secrets, simhash_dedup,
-                           token_counts, toxicity)
+from hydrorank.llm import (decontamination, html_text, language_id, lm_scoring, manifest, mixing, neighbours, secrets,
+                           simhash_dedup, token_counts, toxicity)
 from hydrorank.llm.common import crc_bucket, load
 
 
@@ -101,3 +101,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """
     mixed = mixing.mix(load(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def tamper_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents, and whether each would still verify if a fifth of them were lower-cased.
+
+    Columns: doc_id, leaf, subroot, root, proof_sha256, folded_root, verified.
+    """
+    return manifest.audit_lowered(load(spark, folder, "documents"), crc_bucket("doc_id", 5) == 0)

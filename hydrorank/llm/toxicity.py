@@ -16,10 +16,10 @@ occurs among all labelled documents, so a score reads as a probability.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark import Broadcast
@@ -60,20 +60,25 @@ class Vocabulary:
     """Counts the terms of texts; ``names`` are all terms in ascending order."""
 
     def __init__(self, names: list[str]):
-        self.names = names
         self.numbers = dict(zip(names, range(len(names))))
         self.known: dict[str, tuple] = {"": ()}
 
+    @cached_property
+    def beginnings(self) -> dict[str, int]:
+        found: dict[str, int] = {}
+        for name, number in self.numbers.items():  # of several terms with a beginning, the first in order
+            for n in STEM_LENGTHS:
+                if n <= len(name):
+                    found.setdefault(name[:n], number)
+        return found
+
     def numbers_of(self, word: str) -> tuple:
         """Numbers of a word's terms; of an unknown word, the first term with its longest shared beginning."""
         own = self.known.get(word)
         if own is None:
             own = tuple(self.numbers[s] for s in terms_of(word) if s in self.numbers)
-            for n in STEM_LENGTHS if not own else ():
-                at = bisect_left(self.names, word[:n]) if n <= len(word) else len(self.names)
-                if at < len(self.names) and self.names[at].startswith(word[:n]):
-                    own = (at,)
-                    break
+            if not own:
+                own = tuple(self.beginnings[word[:n]] for n in STEM_LENGTHS if n <= len(word) and word[:n] in self.beginnings)[:1]
             if len(self.known) >= WORD_MEMORY:
                 self.known = {"": ()}
             if len(word) < 64:
@@ -86,14 +91,20 @@ class Vocabulary:
         words = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
         of_text = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
         coded = words.flatten().dictionary_encode()
-        own = [self.known.get(word) or self.numbers_of(word) for word in coded.dictionary.to_pylist()]
-        size = np.array([len(o) for o in own], np.int64)
-        terms = np.array([number for o in own for number in o], np.int64)
+        distinct = coded.dictionary.to_pylist()
+        terms = np.array([self.numbers.get(word, -1) for word in distinct], np.int64)
+        size = np.ones(len(terms), np.int64)
+        other = (terms < 0) | (pc.binary_length(coded.dictionary).to_numpy() > pc.utf8_length(coded.dictionary).to_numpy())
+        if other.any():  # words that are no term, or may hold several
+            own = [self.numbers_of(distinct[i]) for i in np.flatnonzero(other).tolist()]
+            size[other] = [len(o) for o in own]
+            terms = np.repeat(terms, size)
+            terms[np.repeat(other, size)] = [number for o in own for number in o]
         codes = coded.indices.to_numpy()
         size_of = size[codes]
-        keys = np.repeat(of_text, size_of) * len(self.names) + terms[_stretches((np.cumsum(size) - size)[codes], size_of)]
+        keys = np.repeat(of_text, size_of) * len(self.numbers) + terms[_stretches((np.cumsum(size) - size)[codes], size_of)]
         keys, times = np.unique(keys, return_counts=True)
-        return *np.divmod(keys, max(1, len(self.names))), times
+        return *np.divmod(keys, max(1, len(self.numbers))), times
 
 
 class ExampleIndex:
