@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrorank.llm import (decontamination, html_text, language_id, lm_scoring, manifest, mixing, neighbours, secrets,
-                           simhash_dedup, token_counts, toxicity)
+from hydrorank.llm import (decontamination, divergence, html_text, language_id, lm_scoring, manifest, mixing, neighbours,
+                           secrets, simhash_dedup, token_counts, toxicity)
 from hydrorank.llm.common import crc_bucket, load
 
 
@@ -109,3 +109,8 @@ def tamper_audit(spark: SparkSession, folder: str) -> DataFrame:
     Columns: doc_id, leaf, subroot, root, proof_sha256, folded_root, verified.
     """
     return manifest.audit_lowered(load(spark, folder, "documents"), crc_bucket("doc_id", 5) == 0)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words: lang, source, part, item, value, rank."""
+    return divergence.source_divergence(load(spark, folder, "documents"))
