@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrorank.llm import (decontamination, divergence, html_text, language_id, lm_scoring, manifest, mixing, neighbours,
-                           secrets, simhash_dedup, token_counts, toxicity)
+                           packing, secrets, simhash_dedup, token_counts, toxicity)
 from hydrorank.llm.common import crc_bucket, load
 
 
@@ -114,3 +114,15 @@ def tamper_audit(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words: lang, source, part, item, value, rank."""
     return divergence.source_divergence(load(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens, one row per piece.
+
+    Columns: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        packed = packing.pack(load(spark, folder, "documents"), file.read())
+    return packed.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
