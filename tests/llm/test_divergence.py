@@ -51,6 +51,7 @@ def test_report_equals_a_plain_one(spark, rows, monkeypatch):
     docs = spark.createDataFrame([(i, *r, 1, 2) for i, r in enumerate(rows)], SCHEMA).repartition(5)
     want = plain(rows)
     assert sorted(map(tuple, divergence.source_divergence(docs).collect())) == want
+    monkeypatch.setattr(divergence, "PREFIX_BYTES", (1, 4, 9))
     monkeypatch.setattr(divergence, "CELLS", 500)
     monkeypatch.setattr(divergence, "TEXT_AT_ONCE", 1000)
     assert sorted(map(tuple, divergence.source_divergence(docs).collect())) == want
