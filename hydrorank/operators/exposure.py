@@ -42,8 +42,12 @@ def parse_weight(c) -> F.Column:
     return F.coalesce(to_double(c), F.lit(1.0))
 
 
-def site_stress(facilities: DataFrame, lookup: DataFrame, precedence: str = "country") -> DataFrame:
-    """Attach baseline water stress and a high-stress flag to every site row.
+def high_stress_flag(stress: F.Column) -> F.Column:
+    return F.when(stress >= HIGH_STRESS, 1.0).otherwise(0.0)
+
+
+def site_stress(facilities: DataFrame, lookup: DataFrame, precedence: str = "country", keep: tuple = ()) -> DataFrame:
+    """Attach baseline water stress and a high-stress flag to every site row; columns in ``keep`` stay.
 
     ``precedence="country"``: a country's ``ANY`` row overrides region rows
     (its null value gives 2.5); otherwise the exact (country, region) row;
@@ -65,7 +69,7 @@ def site_stress(facilities: DataFrame, lookup: DataFrame, precedence: str = "cou
         "symbol", "site_id",
         normalize_country("country").alias("country_norm"),
         region_key("region").alias("region_norm"),
-        parse_weight("weight").alias("weight"))
+        parse_weight("weight").alias("weight"), *keep)
     joined = (sites
               .join(country_wide, sites["country_norm"] == country_wide["_c"], "left")
               .join(exact, (F.col("country_norm") == exact["_c2"]) & (F.col("region_norm") == exact["_r2"]), "left"))
@@ -77,25 +81,25 @@ def site_stress(facilities: DataFrame, lookup: DataFrame, precedence: str = "cou
     return joined.select(
         "symbol", "site_id", "country_norm", "region_norm", "weight",
         stress.alias("baseline_water_stress"),
-        F.when(stress >= HIGH_STRESS, 1.0).otherwise(0.0).alias("hs_flag"))
+        high_stress_flag(stress).alias("hs_flag"), *keep)
 
 
-def facility_water_stress(sites: DataFrame) -> DataFrame:
+def facility_water_stress(sites: DataFrame, **counts: F.Column) -> DataFrame:
     """Per company: weight-averaged stress, weighted high-stress share and site count.
 
-    A zero total weight is replaced by 1e-9, so all-zero weights give 0 and 0.
+    ``counts`` adds columns with the number of sites that meet a condition.  A zero total weight is replaced by 1e-9, so all-zero weights give 0 and 0.
     """
     agg = sites.groupBy("symbol").agg(
         F.sum("weight").alias("_w"),
         F.sum(F.col("baseline_water_stress") * F.col("weight")).alias("_sw"),
         F.sum(F.col("hs_flag") * F.col("weight")).alias("_hw"),
-        F.count(F.lit(1)).alias("n_sites"))
+        F.count(F.lit(1)).alias("n_sites"), *[F.count_if(condition).alias(name) for name, condition in counts.items()])
     w = F.when(F.col("_w") == 0, F.lit(ZERO_WEIGHT_FLOOR)).otherwise(F.col("_w"))
     return agg.select(
         "symbol",
         (F.col("_sw") / w).alias("w_stress_weighted"),
         (F.col("_hw") / w).alias("pct_ops_high_stress"),
-        "n_sites")
+        "n_sites", *counts)
 
 
 def seed_lookup(lookup: DataFrame, facilities: DataFrame, default: float = DEFAULT_STRESS) -> DataFrame:

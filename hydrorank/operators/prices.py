@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrorank.operators.common import checked_broadcast
+
 HORIZON = 252
 PRICED_SINCE = dt.date(2022, 11, 5)
 # Vendor venue suffixes tried, in order, after the bare symbol.
@@ -51,6 +53,18 @@ def forward_returns(merged: DataFrame, horizon: int = HORIZON) -> DataFrame:
                          (F.try_divide(ahead, F.col("close")) - 1).alias("ret_fwd_12m"))
 
 
+def returns_after(returns: DataFrame, days: DataFrame, within: int = 7) -> DataFrame:
+    """The forward return at each vendor symbol's first date after each ``asof`` of ``days``: asof, symbol_yf, outcome.
+
+    A first date more than ``within`` days later counts as none.  Every ``asof`` is entered at the
+    days that may follow it, so prices meet it by equal dates and no date range is searched.
+    """
+    following = days.select("asof", F.explode(F.sequence(F.date_add("asof", 1), F.date_add("asof", within))).alias("date"))
+    return (returns.join(checked_broadcast(following), "date").groupBy("asof", "symbol_yf")
+            .agg(F.min(F.struct("date", "ret_fwd_12m")).alias("_first"))
+            .select("asof", "symbol_yf", F.col("_first.ret_fwd_12m").alias("outcome")))
+
+
 def latest_return(returns: DataFrame) -> DataFrame:
     """Per vendor symbol, the latest dated non-null forward return."""
     return (returns.where(F.col("ret_fwd_12m").isNotNull())

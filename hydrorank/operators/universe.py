@@ -40,12 +40,16 @@ def _keyword_hit(c) -> Column:
     return F.coalesce(F.col(c).rlike(rf"(?i)\b({words})\b"), F.lit(False))
 
 
-def rejection_reason(exchanges=UNIVERSE_EXCHANGES, asset_types=EQUITY_TYPES) -> Column:
-    """First failed universe rule of a listing row, NULL when it passes them all."""
+def rejection_reason(exchanges=UNIVERSE_EXCHANGES, asset_types=EQUITY_TYPES, listed: Column | None = None) -> Column:
+    """First failed universe rule of a listing row, NULL when it passes them all.
+
+    ``listed`` says whether a row is listed at all; by default its status must be ``Active``.
+    """
+    listed = F.col("status") == "Active" if listed is None else listed
     return (F.when(~well_formed_symbol("symbol"), F.lit("symbol"))
             .when(~F.coalesce(F.col("exchange").isin(*exchanges), F.lit(False)), F.lit("exchange"))
             .when(~F.coalesce(F.col("assetType").isin(*asset_types), F.lit(False)), F.lit("asset_type"))
-            .when(~F.coalesce(F.col("status") == "Active", F.lit(False)), F.lit("status"))
+            .when(~F.coalesce(listed, F.lit(False)), F.lit("status"))
             .when(_keyword_hit("assetType") | _keyword_hit("name"), F.lit("keyword")))
 
 
@@ -69,11 +73,11 @@ def _preference() -> Column:
         *[F.col(c).alias(c) for c in LISTING_COLS])
 
 
-def winners(candidates: DataFrame) -> DataFrame:
-    """The preferred listing row of each security group."""
+def winners(candidates: DataFrame, *within: str) -> DataFrame:
+    """The preferred listing row of each security group, in each value of the columns ``within``."""
     best = (candidates.withColumn("_key", _group_key())
-            .groupBy("_key").agg(F.min(_preference()).alias("_best")))
-    return best.select("_key", *[F.col(f"_best.{c}").alias(c) for c in LISTING_COLS])
+            .groupBy(*within, "_key").agg(F.min(_preference()).alias("_best")))
+    return best.select(*within, "_key", *[F.col(f"_best.{c}").alias(c) for c in LISTING_COLS])
 
 
 def build_universe(listings: DataFrame, registry: DataFrame, asof: dt.date = UNIVERSE_ASOF,
@@ -89,6 +93,20 @@ def build_universe(listings: DataFrame, registry: DataFrame, asof: dt.date = UNI
         F.lit(asof).cast("date").alias("asof"))
 
 
+def universe_at(listings: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The universe as it stood at each of ``dates``: asof and the kept listing's columns.
+
+    A listing is valid from its first trading day (or always, if unknown) until the day before
+    its delisting; without a delisting date, only if it is active today.  Each valid pair of
+    listing and date is one row, and repeats of a listing meet in the aggregation.
+    """
+    periods = listings.where(rejection_reason(listed=F.lit(True)).isNull()).where(
+        F.col("delistingDate").isNotNull() | (F.col("status") == "Active"))
+    valid = F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda day: F.coalesce(F.col("ipoDate") <= day, F.lit(True))
+                     & F.coalesce(F.col("delistingDate") > day, F.lit(True)))
+    return winners(periods.withColumn("asof", F.explode(valid)), "asof").drop("_key")
+
+
 def universe_rejections(listings: DataFrame, exchanges=UNIVERSE_EXCHANGES,
                         asset_types=EQUITY_TYPES) -> DataFrame:
     """Every listing row that does not become a universe row, with the first rule it failed.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrorank.functions.country import normalize_country
-from hydrorank.operators import exposure
+from hydrorank.operators import basins, exposure
 from hydrorank.plans import sqltext as q
 from hydrorank.plans.inputs import Inputs
 from hydrorank.sources.storage import publish
@@ -195,3 +195,18 @@ def orphan_facilities(spark: SparkSession, root: str) -> DataFrame:
 
 HIGH_STRESS_SITES_SQL = _with_universe(HIGH_STRESS_SITES_SQL)
 ORPHAN_SITES_SQL = _with_universe(ORPHAN_SITES_SQL)
+
+
+def basin_exposure_build(spark: SparkSession, root: str) -> DataFrame:
+    """Company water exposure from the stress of the river basin that each site lies in.
+
+    A site outside all basins, or in one without a known stress, keeps the stress of its
+    country or region.  The sites with their basins are published as ``site_basins``.
+    """
+    inp = Inputs.shared(spark, root)
+    sites = exposure.site_stress(inp.raw("facilities"), inp.raw("stress_lookup"), keep=("lon", "lat"))
+    stress = F.coalesce("basin_stress", "baseline_water_stress")
+    placed = publish(basins.site_basins(sites, inp.raw("basins")).select(
+        "symbol", "site_id", "country_norm", "region_norm", "lon", "lat", "weight", "basin_id", "basin_stress",
+        stress.alias("baseline_water_stress"), exposure.high_stress_flag(stress).alias("hs_flag")), "site_basins")
+    return exposure.facility_water_stress(placed, n_basin_sites=F.col("basin_stress").isNotNull())

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydrorank.functions.ranks import group_row_numbers
+from hydrorank.functions.ranks import group_row_numbers, rank_correlation
 from hydrorank.functions.text import finite
+from hydrorank.operators import prices
 from hydrorank.operators.common import checked_broadcast
+from hydrorank.operators.universe import UNIVERSE_ASOF
+from hydrorank.plans.inputs import Inputs
+from hydrorank.plans.prices import FORWARD_RETURNS_SQL
+from hydrorank.sources.dated import DatedTable
+from hydrorank.sources.storage import scratch_dir
 from hydrorank.sources.tables import read_raw
 
 # Reference SQL (DuckDB, raw tables as views); asof is a keyword there.
@@ -41,6 +49,38 @@ SELECT "asof", sector, count(*) AS n_securities, sum(n_sites)::BIGINT AS n_sites
 FROM j GROUP BY "asof", sector
 """
 
+LEADERBOARD_PERFORMANCE_SQL = f"""
+WITH scored AS (SELECT DISTINCT * FROM leaderboard_snapshots),
+priced AS (SELECT DISTINCT symbol_yf FROM daily_closes WHERE close IS NOT NULL AND date >= DATE '2022-11-05'),
+suffixes AS (SELECT unnest({list(prices.VENDOR_SUFFIXES)}) AS suffix, generate_subscripts({list(prices.VENDOR_SUFFIXES)}, 1) AS place),
+candidates AS (
+  SELECT symbol, 0 AS place, symbol AS candidate FROM scored
+  UNION SELECT symbol, place, split_part(symbol, '.', 1) || suffix FROM scored, suffixes WHERE NOT ends_with(symbol, suffix)),
+vendor AS (SELECT symbol, arg_min(candidate, place) AS symbol_yf
+           FROM candidates JOIN priced ON candidate = symbol_yf GROUP BY symbol),
+fwd AS ({FORWARD_RETURNS_SQL}),
+next_day AS (SELECT "asof", symbol_yf, min(date) AS date FROM fwd, (SELECT DISTINCT "asof" FROM scored)
+             WHERE date > "asof" GROUP BY ALL),
+rows AS (
+  SELECT s."asof", s.symbol, s.ml_score_raw AS score, f.ret_fwd_12m AS outcome
+  FROM scored s LEFT JOIN vendor USING (symbol)
+  LEFT JOIN next_day n ON n.symbol_yf = vendor.symbol_yf AND n."asof" = s."asof" AND n.date <= s."asof" + 7
+  LEFT JOIN fwd f ON f.symbol_yf = n.symbol_yf AND f.date = n.date),
+used AS (
+  SELECT *, ntile(5) OVER (PARTITION BY "asof" ORDER BY score, symbol) AS quintile,
+         rank() OVER (PARTITION BY "asof" ORDER BY score) + (count(*) OVER (PARTITION BY "asof", score) - 1) / 2 AS score_rank,
+         rank() OVER (PARTITION BY "asof" ORDER BY outcome) + (count(*) OVER (PARTITION BY "asof", outcome) - 1) / 2 AS outcome_rank
+  FROM rows WHERE isfinite(score) AND outcome IS NOT NULL),
+results AS (
+  SELECT "asof", count(*) AS n, CASE WHEN count(DISTINCT score) > 1 AND count(DISTINCT outcome) > 1
+                                     THEN corr(score_rank, outcome_rank) END AS ic,
+         avg(outcome) FILTER (WHERE quintile = 5) AS top_return, avg(outcome) FILTER (WHERE quintile = 1) AS bottom_return
+  FROM used GROUP BY "asof")
+SELECT "asof", count(*) FILTER (WHERE isfinite(score)) AS n_scored, coalesce(any_value(n), 0) AS n, any_value(ic) AS ic,
+       any_value(top_return) AS top_return, any_value(bottom_return) AS bottom_return
+FROM rows LEFT JOIN results USING ("asof") GROUP BY "asof"
+"""
+
 
 def _following(snapshots: DataFrame) -> DataFrame:
     """Each snapshot date (``asof``) with the next one; one row a date, so one task orders them."""
@@ -91,3 +131,44 @@ def sector_exposure_trend(spark: SparkSession, root: str) -> DataFrame:
         F.avg("high").alias("avg_high_share"), F.count(F.when(growing, 1)).alias("n_growing"),
         F.avg(F.when(both, F.col("stress_before"))).alias("growing_stress_before"),
         F.avg(F.when(both, F.col("stress"))).alias("growing_stress_after"))
+
+
+def published_leaderboard_performance(spark: SparkSession, root: str) -> DataFrame:
+    """How well each published leaderboard ordered the returns that followed it.
+
+    Per snapshot: scored securities, those with a known outcome, the rank correlation of score
+    and outcome, and the mean outcome of the best and the worst fifth.
+    """
+    inp = Inputs.shared(spark, root)
+    board = inp.raw("leaderboard_snapshots").select("asof", "symbol", finite("ml_score_raw").alias("score")).distinct()
+    days = board.select("asof").distinct()
+    vendor = prices.resolve_vendor_symbols(board, prices.priced_symbols(inp.raw("daily_closes")))
+    outcomes = prices.returns_after(prices.forward_returns(inp.merged_closes), days).where("outcome is not null")
+    used = (board.where("score is not null").join(vendor.where("symbol_yf is not null"), "symbol")
+            .join(outcomes, ["asof", "symbol_yf"]).select("asof", "symbol", "score", "outcome"))
+    placed = group_row_numbers(used, ["asof"], ["score", "symbol"], "place")
+    sizes = checked_broadcast(placed.groupBy("asof").agg(F.count(F.lit(1)).alias("n")))  # one row a snapshot
+    top, bottom = F.col("place") > F.col("n") - F.floor(F.col("n") / 5), F.col("place") <= F.ceil(F.col("n") / 5)
+    fifths = placed.join(sizes, "asof").groupBy("asof").agg(
+        F.avg(F.when(top, F.col("outcome"))).alias("top_return"), F.avg(F.when(bottom, F.col("outcome"))).alias("bottom_return"))
+    return (board.groupBy("asof").agg(F.count("score").alias("n_scored"))
+            .join(rank_correlation(used, "score", "outcome", ["asof"]), "asof", "left").join(fifths, "asof", "left")
+            .select("asof", "n_scored", F.coalesce("n", F.lit(0)).alias("n"), F.col("rho").alias("ic"), "top_return", "bottom_return"))
+
+
+def exposure_snapshot_publish(spark: SparkSession, root: str, asof: dt.date = UNIVERSE_ASOF, history: str | None = None) -> DataFrame:
+    """Publish the current water features as the snapshot of ``asof`` and return the history with it.
+
+    ``history`` is the folder of the published history; it starts with the table ``water_snapshots``.
+    Without one, a new history is made for this run.  An earlier snapshot of the same date is replaced
+    as a whole, all others keep their files.
+    """
+    inp = Inputs.shared(spark, root)
+    table = DatedTable(spark, history or scratch_dir(spark, "exposure-history"))
+    if not table.dates():
+        table.replace(inp.raw("water_snapshots").distinct())
+    sites = inp.facility_stress.select("symbol", "n_sites")
+    table.replace(inp.water_features.join(sites, "symbol", "left").select(
+        "symbol", F.lit(asof).alias("asof"), "sector", "water_vulnerability", "w_stress_weighted", "pct_ops_high_stress",
+        F.coalesce("n_sites", F.lit(0)).alias("n_sites")), [asof])
+    return table.read().select("symbol", "asof", "sector", "water_vulnerability", "w_stress_weighted", "pct_ops_high_stress", "n_sites")

@@ -36,6 +36,8 @@ RAW_SCHEMAS: dict[str, str] = {
     "water_snapshots": ("symbol STRING, asof DATE, sector STRING, water_vulnerability DOUBLE, "
                         "w_stress_weighted DOUBLE, pct_ops_high_stress DOUBLE, n_sites BIGINT"),
     "leaderboard_snapshots": "symbol STRING, asof DATE, ml_score_raw DOUBLE",
+    "basins": ("basin_id STRING, name STRING, baseline_water_stress DOUBLE, "
+               "ring ARRAY<STRUCT<lon: DOUBLE, lat: DOUBLE>>"),
 }
 
 

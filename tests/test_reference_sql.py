@@ -27,6 +27,8 @@ CASES = [
     (ingest.latest_close_stream, prices.LATEST_VALID_CLOSE_SQL),
     (composite.composite_sensitivity, composite.SENSITIVITY_SQL),
     (history.leaderboard_changes, history.LEADERBOARD_CHANGES_SQL),
+    (history.published_leaderboard_performance, history.LEADERBOARD_PERFORMANCE_SQL),
+    (universe.universe_history, universe.UNIVERSE_HISTORY_SQL),
 ]
 
 
