@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left, insort
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -43,7 +44,12 @@ class WordEncoder:
         # The bare model: lower-case ASCII letters pass the tokenizer's text stages unchanged.
         self.letters = Tokenizer(self.tokenizer.model)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}           # number of each word; its ids are ids[first[number]:first[number + 1]]
+        self.stems: dict[str, list[int]] = {"": []}
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _parts(self, word: str) -> tuple[str, str]:
         stem = word.rstrip(PUNCTUATION)
@@ -51,32 +57,33 @@ class WordEncoder:
             return word, ""
         return stem, word[len(stem):]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > WORD_MEMORY:
-            self.known = {}
-        plain = [w for w in words if w.isascii() and w.isalpha()]
-        other = [w for w in words if not (w.isascii() and w.isalpha())]
+    def _learn(self, words: list[str]) -> None:
+        parts = [self._parts(word) for word in words]
+        needed = {part for pair in parts for part in pair} - self.stems.keys()
+        plain = [w for w in needed if w.isascii() and w.isalpha()]
+        other = [w for w in needed if not (w.isascii() and w.isalpha())]
         for some, tokenizer, texts in ((plain, self.letters, [w.lower() for w in plain]), (other, self.tokenizer, other)):
             for word, encoded in zip(some, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, np.uint32)
+                self.stems[word] = encoded.ids
+        own = [self.stems[stem] + self.stems[rest] if rest else self.stems[stem] for stem, rest in parts]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(own), np.uint32)])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.fromiter(map(len, own), np.int64, len(own)))])
 
     def encode(self, texts) -> list[np.ndarray]:
         """Ids of each text of an Arrow array; null is empty."""
         import pyarrow.compute as pc
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        parts = [self._parts(word) for word in coded.dictionary.to_pylist()]
-        needed = {part for pair in parts for part in pair}
-        if not needed <= self.known.keys():
-            self._learn(needed if len(self.known) + len(needed) > WORD_MEMORY else needed - self.known.keys())
-        own = [self.known[stem] if not rest else np.concatenate([self.known[stem], self.known[rest]]) for stem, rest in parts]
-        size = np.array([len(o) for o in own], np.int64)
-        ids = np.concatenate([*own, np.zeros(0, np.uint32)])
-        codes, first = coded.indices.to_numpy(), words.offsets.to_numpy()
-        size_of = size[codes]
-        end = np.cumsum(size_of)
-        all_ids = ids[np.arange(end[-1] if len(end) else 0) + np.repeat((np.cumsum(size) - size)[codes] - end + size_of, size_of)]
-        return np.split(all_ids, np.concatenate([[0], end])[first[1:-1]]) if len(texts) else []
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) + len(distinct) > WORD_MEMORY:
+            self._forget()
+        self._learn([word for word in distinct if word not in self.known])
+        number = np.array([self.known[word] for word in distinct], np.int64)[coded.indices.to_numpy()]
+        size = self.first[number + 1] - self.first[number]
+        end = np.cumsum(size)
+        ids = self.ids[np.arange(end[-1] if len(end) else 0) + np.repeat(self.first[number] - end + size, size)]
+        return np.split(ids, np.concatenate([[0], end])[words.offsets.to_numpy()[1:-1]]) if len(texts) else []
 
 
 class Packer:
