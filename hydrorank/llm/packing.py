@@ -51,14 +51,13 @@ class WordEncoder:
         self.stems: dict[str, list[int]] = {"": []}
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _parts(self, word: str) -> tuple[str, str]:
-        stem = word.rstrip(PUNCTUATION)
-        if len(stem) == len(word) or not stem[-1:].isalpha() or any(s in word for s in self.special):
-            return word, ""
-        return stem, word[len(stem):]
-
     def _learn(self, words: list[str]) -> None:
-        parts = [self._parts(word) for word in words]
+        together, parts = " ".join(words), []
+        special = [s for s in self.special if s in together]
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            apart = stem != word and stem[-1:].isalpha() and not (special and any(s in word for s in special))
+            parts.append((stem, word[len(stem):]) if apart else (word, ""))
         needed = {part for pair in parts for part in pair} - self.stems.keys()
         plain = [w for w in needed if w.isascii() and w.isalpha()]
         other = [w for w in needed if not (w.isascii() and w.isalpha())]
