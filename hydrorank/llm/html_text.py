@@ -10,7 +10,7 @@ an article could earn.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -35,9 +35,14 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Parts of an article that aren't its text.
 ASIDE_TAGS = frozenset("nav aside footer form button menu dialog head title".split())
-ASIDE_WORDS = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|replies|sidebar|menu|nav\w*|"
-                         r"breadcrumbs?|cookies?|consent|notice|newsletter|subscribe|share|sharing|social|related|popup|modal|"
-                         r"complementary|contentinfo|footer)(?:$|[\s_-])", re.I)
+# Whole names of classes, ids and roles of such parts; names that merely contain them say nothing (``no-sidebar``, ``share-price``).
+ASIDE_NAMES = frozenset("ad ads advert advertisement banner sponsor sponsored promo promotion comment comments comment-body "
+                        "comment-list comments-area respond replies sidebar menu nav navbar navigation breadcrumb breadcrumbs "
+                        "cookie cookies cookie-banner cookie-notice consent notice newsletter subscribe share sharing social "
+                        "related related-posts popup modal complementary contentinfo footer".split())
+NEVER_ASIDE = frozenset("html body main article".split())
+# Elements without an end tag end where another of their kind begins; a paragraph ends at any block.
+SELF_ENDING = frozenset("li dt dd tr td th option".split())
 
 
 def _tokens(html: str):
@@ -57,7 +62,8 @@ def _tokens(html: str):
             else:
                 marks = " ".join(filter(None, (x for m in _CLASS.findall(found["rest"]) for x in m)))
                 before = f"{name}.{marks.split()[0].lower()}" if marks.split() else name
-                yield ("aside" if name in ASIDE_TAGS or ASIDE_WORDS.search(marks) else "open"), before, name
+                aside = name in ASIDE_TAGS or name not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(marks.lower().split())
+                yield ("aside" if aside else "open"), before, name
 
 
 @dataclass
@@ -106,33 +112,67 @@ def fit(pages: DataFrame) -> ContentWeights:
                           {k: TAG_COST + barrier * s for (kind, k), s in share.items() if kind == "tag"})
 
 
-def main_text(html: str | None, weights: ContentWeights) -> str:
-    """The text blocks of the page's best stretch, one a line; empty if it has none.
+def _without_asides(html: str) -> list[tuple]:
+    """The page's tokens without those of asides, each of which leaves one closing tag.
 
-    Character references are decoded and white space within a block becomes one
-    space.  Menus, forms, adverts, comments and the like within the stretch are left out.
+    An aside ends with its own end tag, where its parent ends or, without an end tag, where the
+    next element of its kind begins.  What holds the main part or the page's only article is no aside.
     """
-    tokens, aside = [], []
-    for kind, key, value in _tokens(html or ""):
-        if aside:  # within a part that is no article text: wait for its end
-            if kind != "text" and value == aside[0]:
-                aside = aside[1:] if kind == "close" else [value, *aside]
-            continue
+    tokens, inside = [], []                 # inside: open elements from the aside on
+    around: Counter[str] = Counter()        # open elements outside
+    only = len(re.findall(r"<article\b", html, re.I)) == 1
+    for kind, key, value in _tokens(html):
+        if inside:
+            if kind == "text":
+                continue
+            if kind == "close":
+                if value in inside:
+                    del inside[len(inside) - 1 - inside[::-1].index(value):]
+                    continue
+                if not around[value]:  # closes nothing
+                    continue
+                inside = []            # the aside's parent ends here
+            elif value == "main" or value == "article" and only:
+                inside = []
+            else:
+                while inside and (inside[-1] == "p" and value not in INLINE or inside[-1] == value and value in SELF_ENDING):
+                    inside.pop()
+                if inside:
+                    inside += [value] if value not in VOID else []
+                    continue
         if kind == "aside" and value not in VOID:
-            aside = [value]
+            inside = [value]
             tokens.append(("close", key, value))
-        else:
-            tokens.append((kind, key, value))
+            continue
+        if kind == "close":
+            around[value] -= around[value] > 0
+        elif kind != "text" and value not in VOID:
+            around[value] += 1
+        tokens.append((kind, key, value))
+    return tokens
+
+
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Begin and end of the stretch with the highest total above zero, the first of several; (0, 0) if there is none."""
     best, total, start, stretch = 0.0, 0.0, 0, (0, 0)
-    for at, (kind, key, value) in enumerate(tokens):
+    for at, score in enumerate(scores):
         if total <= 0:
             total, start = 0.0, at
-        if kind == "text":
-            total += len(value.split()) * weights.words.get(key, 1.0)
-            if total > best:
-                best, stretch = total, (start, at + 1)
-        else:
-            total -= weights.tags.get(key, UNKNOWN_TAG_COST)
+        total += score
+        if total > best:
+            best, stretch = total, (start, at + 1)
+    return stretch
+
+
+def main_text(html: str | None, weights: ContentWeights) -> str:
+    """The text blocks of the page's best stretch, one a line; empty if it has none.
+
+    Character references are decoded and white space within a block becomes one
+    space.  Menus, forms, adverts, comments and the like within the stretch are left out.
+    """
+    tokens = _without_asides(html or "")
+    stretch = best_stretch([len(value.split()) * weights.words.get(key, 1.0) if kind == "text"
+                            else -weights.tags.get(key, UNKNOWN_TAG_COST) for kind, key, value in tokens])
     blocks, block = [], []
     for kind, _, value in [*tokens[slice(*stretch)], ("close", "", "p")]:
         if kind == "text":
