@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 from collections.abc import Callable, Iterator
 
@@ -76,3 +77,20 @@ def map_rows(df: DataFrame, convert: Callable[[dict], Iterator[dict] | dict], sc
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def any_columns(*fields: str) -> Callable:
+    """Decorate an operator that works on the columns ``fields`` of its first argument and returns rows of it.
+
+    All other columns travel in one struct and come out unchanged, whatever their names.
+    """
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            others = [F.col(f"`{c}`") for c in docs.columns if c not in fields]
+            if not others:
+                return operator(docs, *args, **kwargs)
+            kept = operator(docs.select(*fields, F.struct(*others).alias("others")), *args, **kwargs)
+            return kept.select(*[F.col(c if c in fields else f"others.`{c}`").alias(c) for c in docs.columns])
+        return run
+    return decorate

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrorank.llm.common import checkpointed
+from hydrorank.llm.common import any_columns, checkpointed
 from hydrorank.operators.common import checked_broadcast
 
 MASKS = ("11011011", "10111101", "11100111", "1011111", "1110100011", "1100010111")
@@ -84,6 +84,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 
 
+@any_columns("doc_id", "text")
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that repeat no benchmark item; rows without an id stay only if no such row does."""
     leaked = checkpointed(benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct())

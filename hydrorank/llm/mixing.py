@@ -49,7 +49,8 @@ def mix(docs: DataFrame) -> DataFrame:
     ``copies`` is how often the mix takes the document (0 to 3), whole each time.
     Null texts have size 0.  Sizes of a source's copies add up to its target as
     nearly as whole documents allow.  Rows alike in id and text share one random
-    number, so they are taken or left together.
+    number, so they are taken or left together.  A column of ``docs`` with the name of a
+    result gives way to it; all others come out unchanged.
     """
     draw = hash_share("doc_id", "text")
     sized = checkpointed(docs.select("source", word_count(F.col("text")).alias("size"), draw.alias("draw")))
@@ -86,7 +87,8 @@ def mix(docs: DataFrame) -> DataFrame:
         sources.join(cuts.select("source").withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left_anti")
         .select("source", F.lit(-1.0).alias("cut")))))
 
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")],
+    results = ("size", "source_size", "target", "copies")
+    kept = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in results]).alias("document"), "source",
                        word_count(F.col("text")).alias("size"), draw.alias("draw"))
     extra = F.when((F.col("chance") > 0) & (rank <= F.col("cut")), 1).otherwise(0)
-    return with_source(kept, plan).withColumn("copies", F.col("whole") + extra).drop("draw", "whole", "chance", "cut")
+    return with_source(kept, plan).withColumn("copies", F.col("whole") + extra).select("document.*", *results)

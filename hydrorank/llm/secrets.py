@@ -18,7 +18,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrorank.llm.common import checkpointed
+from hydrorank.llm.common import any_columns, checkpointed
 from hydrorank.operators.common import checked_broadcast
 
 
@@ -153,6 +153,7 @@ def describe(spans: Column, rules: tuple[Rule, ...]) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+@any_columns("text")
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``[secret]``; overlapping ones by one mark."""
     text, length = F.col("text"), F.length("text")

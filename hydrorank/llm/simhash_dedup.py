@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrorank.llm.common import checkpointed, hash_share, map_rows
+from hydrorank.llm.common import any_columns, checkpointed, hash_share, map_rows
 from hydrorank.llm.components import components
 from hydrorank.operators.common import checked_broadcast
 
@@ -236,6 +236,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@any_columns("doc_id", "text")
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row of each near-duplicate group of ``docs(doc_id, text, ...)``, all columns as they are.
 

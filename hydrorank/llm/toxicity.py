@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrorank.llm.common import checkpointed, hash_share, map_rows
+from hydrorank.llm.common import any_columns, checkpointed, hash_share, map_rows
 
 STEM_LENGTHS = range(8, 3, -1)
 # Scripts written without spaces: Thai to Myanmar, Khmer, kana and Han.
@@ -284,6 +284,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         run, "doc_id long, score double, evidence array<long>")
 
 
+@any_columns("text")
 def keep_clean(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``toxic_from``, all columns as they are."""
     examples = model.examples
