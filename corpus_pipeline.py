@@ -1,8 +1,9 @@
 """The document pipeline: filter, deduplicate, decontaminate, mask secrets and mix sources.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame.  Its result is
-written as Parquet and read again as the next stage's documents, so a stage that
-fails can start anew from its predecessor's table.
+written as Parquet and read again as the next stage's documents, so a lost executor
+costs no more than work of the current stage.  Columns beside those of ``documents``
+pass through unchanged.
 """
 
 from __future__ import annotations
@@ -41,9 +42,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: each document as often as its source's weight calls for, numbered by ``copy``."""
-    mixed = mixing.mix(docs).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """The training mix: each document as often as its source's weight calls for, numbered by ``copy``.
+
+    If the documents have a column of that name, it stays and the number is left out.
+    """
+    mixed = mixing.mix(docs.select("doc_id", "text", "source", F.struct("*").alias("row"))).where("copies > 0")
+    numbered = mixed.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return numbered.select("row.*") if "copy" in docs.columns else numbered.select("row.*", "copy")
 
 
 STAGES = [
