@@ -20,11 +20,11 @@ def payload_keys(c) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not exactly one JSON object.
 
     Reading keys alone tolerates single quotes and text after the object, so the
-    text must also parse strictly as the only element of an array.
+    text must also parse strictly as the only element of an array.  An object may repeat a key.
     """
     wrapped = F.concat(F.lit("["), col_of(c), F.lit("]"))
-    strict = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
-    return F.when(strict, F.json_object_keys(col_of(c)))
+    elements = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(elements) == 1, F.json_object_keys(col_of(c)))
 
 
 def payload_reason(c) -> Column:

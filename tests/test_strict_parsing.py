@@ -36,3 +36,8 @@ def test_symmetric_samples_have_no_skewness_score():
     assert skew_z(0.0, 100) == 0.0
     assert abs(skew_z(0.3, 100) + skew_z(-0.3, 100)) < 1e-12
     assert kurtosis_z(4.5, 200) > 2 > -2 > kurtosis_z(2.0, 200)
+
+
+def test_an_object_may_repeat_a_key(spark):
+    assert _one(spark, ['{"a":1,"a":2}', "{'a':1}", '{"a":1} x', '{"a":1},{"b":2}', '{"a":', '[1]'], payload_reason) == [
+        None, *["malformed"] * 5]
