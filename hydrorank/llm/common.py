@@ -28,7 +28,7 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def hash_share(*cols: str) -> Column:
+def hash_share(*cols: str | Column) -> Column:
     """A number in [0, 1) that depends only on the values of ``cols``."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(1 << 53))
 

@@ -5,7 +5,7 @@ import math
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -276,3 +276,24 @@ def test_source_mix(spark, docs, rows, empty):
     assert all(abs(taken[s] - target[s]) <= 80 for s in order if s not in ("s3",))
     assert {(r.doc_id, r.copies) for r in mixing.mix(docs.repartition(3)).collect()} == {(r.doc_id, r.copies) for r in mixed}
     assert mixing.mix(empty).count() == 0
+
+
+def test_copies_follow_each_documents_own_chance(spark):
+    """Longer documents are taken more often, each size as often as expected, and targets are still met."""
+    draw = random.Random(8)
+    rows = [(i, "w " * draw.choice([3, 10, 40, 150]), "xx", draw.choice(["a", "b", "c", None]), 0) for i in range(20_000)]
+    rows += [(20_000, None, "xx", "a", 0), (20_001, "", "xx", "empty", 0)]
+    runs = [mixing.mix(spark.createDataFrame(rows, DOCS), seed=s).select("doc_id", "source", "size", "target", "expected", "copies").collect()
+            for s in (1, 2)]
+    for mixed in runs:
+        groups, taken = defaultdict(list), Counter()
+        for r in mixed:
+            assert int(r.expected) <= r.copies <= min(3, int(r.expected) + 1)
+            groups[r.source, r["size"]].append(r)
+            taken[r.source] += r["size"] * r.copies
+        assert all(abs(taken[r.source] - r.target) <= 150 for r in mixed)
+        for rs in groups.values():
+            chance = rs[0].expected % 1
+            assert abs(sum(r.copies for r in rs) / len(rs) - rs[0].expected) <= 5 * (chance * (1 - chance) / len(rs)) ** 0.5 + 0.01 or len(rs) == 1
+        assert groups["b", 3][0].expected < groups["b", 40][0].expected < groups["b", 150][0].expected
+    assert {(r.doc_id, r.copies) for r in runs[0]} != {(r.doc_id, r.copies) for r in runs[1]}
