@@ -64,7 +64,7 @@ def best_splits(hist: np.ndarray, low: np.ndarray, high: np.ndarray):
     """The split of every node that lowers the squared error most.
 
     ``hist`` holds row counts and residual sums by (model, node, feature, bin);
-    ``low`` and ``high`` are the extreme values in each bin.  The threshold lies
+    ``low`` and ``high`` are the extreme values in each model's bins.  The threshold lies
     midway between the nearest values on both sides; ties go to the first
     feature and value.  Returns feature, threshold and the (count, sum) of both sides.
     """
@@ -80,7 +80,7 @@ def best_splits(hist: np.ndarray, low: np.ndarray, high: np.ndarray):
     feature, bin_ = np.divmod(best, hist.shape[-1])
     m, w = np.indices(best.shape)
     following = (hist[0][m, w, feature] > 0) & (np.arange(hist.shape[-1]) > bin_[..., None])
-    below, above = high[feature, bin_], low[feature, following.argmax(axis=-1)]
+    below, above = high[m, feature, bin_], low[m, feature, following.argmax(axis=-1)]
     with np.errstate(invalid="ignore"):
         middle = below + (above - below) / 2
     threshold = np.where(splits, np.where(middle < above, middle, below), np.inf)
@@ -89,42 +89,43 @@ def best_splits(hist: np.ndarray, low: np.ndarray, high: np.ndarray):
     return np.where(splits, feature, 0), threshold, np.where(splits[..., None], sides, unsplit)
 
 
-def grow(x: np.ndarray, y: np.ndarray, key: np.ndarray, member: np.ndarray, cuts: list[np.ndarray],
+def grow(x: np.ndarray, y: np.ndarray, key: np.ndarray, member: np.ndarray, cuts: list[list[np.ndarray]],
          earlier: list[list[tuple]], n_trees: int, params: dict, combine: Combine) -> list[tuple]:
     """The next ``n_trees`` trees of each model, as (model, tree, base, feature, threshold, value, cover).
 
-    ``member[m]`` marks the rows model ``m`` learns from, ``cuts[f]`` holds the upper
-    bounds of feature ``f``'s bins and ``earlier[m]`` the trees grown so far.  A model
+    ``x[m]`` holds the rows as model ``m`` sees them, ``member[m]`` marks those it learns from,
+    ``cuts[m][f]`` are the upper bounds of feature ``f``'s bins and ``earlier[m]`` the trees grown
+    so far.  Nothing in a model depends on rows that it doesn't learn from.  A model
     predicts ``base``, its mean label, plus the ``value`` of the row's leaf in every tree;
     ``cover`` counts the drawn rows in each leaf.
     """
-    n_models, n_features, depth = len(member), x.shape[1], params["max_depth"]
-    n_bins = max(len(c) for c in cuts)
-    bins = np.stack([np.minimum(np.searchsorted(c, x[:, f]), len(c) - 1) for f, c in enumerate(cuts)], axis=1)
-    low, high = np.full((n_features, n_bins), np.inf), np.full((n_features, n_bins), -np.inf)
-    for f in range(n_features):
-        np.minimum.at(low[f], bins[:, f], x[:, f])
-        np.maximum.at(high[f], bins[:, f], x[:, f])
+    n_models, n_features, depth = len(member), x.shape[2], params["max_depth"]
+    n_bins = max(len(c) for of_model in cuts for c in of_model)
+    bins = np.zeros(x.shape, dtype=np.int64)
+    low, high = np.full((n_models, n_features, n_bins), np.inf), np.full((n_models, n_features, n_bins), -np.inf)
+    for m, f in np.ndindex(n_models, n_features):
+        bins[m, :, f] = np.minimum(np.searchsorted(cuts[m][f], x[m, :, f]), len(cuts[m][f]) - 1)
+        np.minimum.at(low[m, f], bins[m, member[m], f], x[m, member[m], f])
+        np.maximum.at(high[m, f], bins[m, member[m], f], x[m, member[m], f])
     low, high = combine(low, np.minimum), combine(high, np.maximum)
-    largest = combine(np.array([np.abs(y).max(initial=0.0)]), np.maximum)[0]
-    scale = np.exp2(RESIDUAL_BITS - np.ceil(np.log2(largest or 1.0)))
+    largest = combine(np.array([np.abs(y[m]).max(initial=0.0) for m in member]), np.maximum)
+    scale = np.exp2(RESIDUAL_BITS - np.ceil(np.log2(np.where(largest > 0, largest, 1.0))))
 
-    whole_y = np.rint(y * scale).astype(np.int64)
-    sums = combine(np.array([[m.sum(), whole_y[m].sum()] for m in member], dtype=np.int64), np.add)
+    sums = combine(np.array([[m.sum(), np.rint(y[m] * s).astype(np.int64).sum()] for m, s in zip(member, scale)], dtype=np.int64), np.add)
     base = sums[:, 1] / np.maximum(sums[:, 0], 1) / scale
     predicted = np.repeat(base[:, None], len(y), axis=1)
     for m, trees in enumerate(earlier):
         for feature, threshold, value in trees:
-            predicted[m] += value[leaves(x, feature, threshold)]
+            predicted[m] += value[leaves(x[m], feature, threshold)]
 
     grown = []
     models = np.arange(n_models)[:, None]
     first = len(earlier[0])
     for tree in range(first, first + n_trees):
         model, row = np.nonzero(member & drawn(key, tree, params["seed"], params["subsample"]))
-        residual = np.rint((y[row] - predicted[model, row]) * scale)
+        residual = np.rint((y[row] - predicted[model, row]) * scale[model])
         weights = np.repeat(residual, n_features)
-        place = np.arange(n_features) * n_bins + bins[row]
+        place = np.arange(n_features) * n_bins + bins[model, row]
         node = np.zeros(predicted.shape, dtype=np.int64)
         features, thresholds = [], []
         for level in range(depth):
@@ -134,11 +135,11 @@ def grow(x: np.ndarray, y: np.ndarray, key: np.ndarray, member: np.ndarray, cuts
             hist = np.stack([np.bincount(cell.ravel(), minlength=size),
                              np.bincount(cell.ravel(), weights, size).astype(np.int64)])
             feature, threshold, sides = best_splits(combine(hist, np.add).reshape(2, *shape), low, high)
-            node = 2 * node + (x[np.arange(len(x)), feature[models, node]] > threshold[models, node])
+            node = 2 * node + (x[models, np.arange(len(y)), feature[models, node]] > threshold[models, node])
             features.append(feature)
             thresholds.append(threshold)
         count, total = sides.reshape(2, n_models, -1)
-        value = params["learning_rate"] * total / np.maximum(count, 1) / scale
+        value = params["learning_rate"] * total / np.maximum(count, 1) / scale[:, None]
         predicted += value[models, node]
         feature, threshold = np.concatenate(features, axis=1), np.concatenate(thresholds, axis=1)
         grown += [(m, tree, float(base[m]), feature[m].tolist(), threshold[m].tolist(), value[m].tolist(), count[m].tolist())

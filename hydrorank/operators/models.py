@@ -65,22 +65,33 @@ def design(df: DataFrame, features: list[str] = MODEL_FEATURES, label: str = LAB
                      F.coalesce(F.col(label), F.lit(0.0)).alias("label") if label in df.columns else F.lit(0.0).alias("label"))
 
 
-def scaling(train: DataFrame, features: list[str]) -> dict[str, list[float]]:
-    """Mean and population std of each feature on ``train`` (std 0 -> 1)."""
-    stats = one_row(train, *[f(c).alias(f"{k}_{c}") for c in features for k, f in (("m", F.avg), ("s", F.stddev_pop))])
-    return {"mean": [stats[f"m_{c}"] or 0.0 for c in features], "std": [stats[f"s_{c}"] or 1.0 for c in features]}
-
-
-def scaled(features: list[str], scale: dict[str, list[float]]) -> F.Column:
-    """The centred and scaled features as one array."""
-    return F.array(*[(F.col(c) - F.lit(m)) / F.lit(s) for c, m, s in zip(features, scale["mean"], scale["std"])])
+def value_bins(rows: DataFrame, models: list[int], max_bins: int) -> list[dict]:
+    """For each model, from the rows it learns from: mean and population std of each feature (std 0 -> 1),
+    and upper bounds of up to ``max_bins`` bins of the scaled values."""
+    learns = F.filter(F.array(*[F.lit(m) for m in models]),
+                      lambda m: (m == FINAL_MODEL) | F.coalesce(F.col("fold") != m, F.lit(False)))
+    shares = [k / max_bins for k in range(1, max_bins + 1)]
+    found = {r["model"]: r for r in rows.withColumn("model", F.explode(learns)).groupBy("model").agg(
+        *[f(c).alias(f"{k}_{c}") for c in MODEL_FEATURES for k, f in (("mean", F.avg), ("std", F.stddev_pop))],
+        *[F.percentile_approx(c, shares, 100_000).alias(f"cuts_{c}") for c in MODEL_FEATURES]).collect()}
+    out = []
+    for m in models:
+        mean, std, cuts = ([found[m][f"{k}_{c}"] if m in found else None for c in MODEL_FEATURES] for k in ("mean", "std", "cuts"))
+        scale = {"mean": [v or 0.0 for v in mean], "std": [v or 1.0 for v in std]}
+        out.append({**scale, "cuts": [sorted({(v - a) / s for v in c or [a]}) for c, a, s in zip(cuts, scale["mean"], scale["std"])]})
+    return out
+
+
+def scaled(x: np.ndarray, scale: dict) -> np.ndarray:
+    """Rows of feature values, centred and scaled as the model's training rows are."""
+    return (x - np.array(scale["mean"])) / np.array(scale["std"])
 
 
 def fingerprint(df: DataFrame, params: dict | None = None) -> str:
     """Content key of a training table and settings: row count and XOR of row hashes."""
     import hashlib
     r = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h")).first()
-    text = json.dumps({"n": r["n"], "h": r["h"], "cols": df.columns,
+    text = json.dumps({"n": r["n"], "h": r["h"], "cols": df.columns, "scale": "by model",
                        "params": {**GBT_PARAMS, **(params or {})}}, sort_keys=True)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
@@ -97,16 +108,17 @@ def _over_tasks(context: BarrierTaskContext, tasks: int) -> boosting.Combine:
 
 def grow_trees(rows: DataFrame, earlier: list, setup: dict, n_trees: int, params: dict, tasks: int) -> DataFrame:
     """The next ``n_trees`` trees of every model (``TREE_SCHEMA``), from rows of symbol, fold, x and label."""
-    models, cuts = setup["models"], [np.array(c) for c in setup["cuts"]]
+    models, bins = setup["models"], setup["bins"]
+    cuts = [[np.array(c) for c in b["cuts"]] for b in bins]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         context = BarrierTaskContext.get()
         parts = [b for b in batches if len(b)]
         data = pd.concat(parts) if parts else pd.DataFrame({"key": [], "fold": [], "x": [], "label": []})
-        x = np.array(data["x"].tolist(), dtype=float).reshape(len(data), len(cuts))
+        x = np.array(data["x"].tolist(), dtype=float).reshape(len(data), setup["n_features"])
         fold = data["fold"].to_numpy(dtype=np.int64)
         member = np.array([(fold >= 0) & (fold != m) if m != FINAL_MODEL else fold == fold for m in models])
-        grown = boosting.grow(x, data["label"].to_numpy(dtype=float), data["key"].to_numpy(dtype=np.int64), member,
+        grown = boosting.grow(np.stack([scaled(x, b) for b in bins]), data["label"].to_numpy(dtype=float), data["key"].to_numpy(dtype=np.int64), member,
                               cuts, earlier, n_trees, params, _over_tasks(context, tasks))
         if context.partitionId() == 0:  # every task grows the same trees
             yield pd.DataFrame([(models[m], *rest) for m, *rest in grown],
@@ -126,19 +138,16 @@ def saved_trees(spark: SparkSession, store: str) -> dict[int, list]:
 
 
 def _setup(spark: SparkSession, rows: DataFrame, store: str, params: dict) -> dict:
-    """What all batches of trees share, saved with the model: features, scale, value bins, models and counts."""
+    """What all batches of trees share, saved with the model: features, models with their scale and value bins, and counts."""
     path = f"{store}/setup"
     spark.createDataFrame([], "value string").write.mode("append").text(path)
     saved = spark.read.text(path).first()
     if saved is not None:
         return json.loads(saved[0])
-    scale = scaling(rows, MODEL_FEATURES)
-    shares = [k / params["max_bins"] for k in range(1, params["max_bins"] + 1)]
-    x = rows.select(scaled(MODEL_FEATURES, scale).alias("x"))
-    cuts = x.agg(*[F.percentile_approx(F.col("x")[i], shares, 100_000) for i in range(len(MODEL_FEATURES))]).first()
     folds = sorted(r["fold"] for r in rows.where("fold IS NOT NULL").select("fold").distinct().collect())
-    setup = {"features": MODEL_FEATURES, "n_features": len(MODEL_FEATURES), "n_samples": rows.count(), **scale,
-             "cuts": [sorted(set(c or [0.0])) for c in cuts], "models": [*folds, FINAL_MODEL], "params": params}
+    models = [*folds, FINAL_MODEL]
+    setup = {"features": MODEL_FEATURES, "n_features": len(MODEL_FEATURES), "n_samples": rows.count(), "models": models,
+             "bins": value_bins(rows, models, params["max_bins"]), "params": params}
     spark.createDataFrame([(json.dumps(setup),)], "value string").coalesce(1).write.mode("append").text(path)
     return setup
 
@@ -149,7 +158,6 @@ def train(features: DataFrame, folds: DataFrame, store: str, params: dict | None
     rows of the other folds, and the final model from all rows.
 
     Returns the saved setup and how many trees of each model were there already.
-    One scale serves all models, since trees only compare values of a feature.
     """
     spark = features.sparkSession
     params = {**GBT_PARAMS, **(params or {})}
@@ -159,7 +167,7 @@ def train(features: DataFrame, folds: DataFrame, store: str, params: dict | None
     trees = saved_trees(spark, store)
     found = len(trees.get(FINAL_MODEL, []))
     tasks = tasks or max(1, min(-(-setup["n_samples"] // ROWS_PER_TASK), spark.sparkContext.defaultParallelism))
-    data = rows.select("symbol", "fold", scaled(setup["features"], setup).alias("x"), "label")
+    data = rows.select("symbol", "fold", F.array(*setup["features"]).alias("x"), "label")
     for start in range(found, params["n_trees"], TREES_PER_JOB):
         earlier = [[tuple(np.array(t[k]) for k in ("feature", "threshold", "value")) for t in trees.get(m, [])]
                    for m in setup["models"]]
@@ -173,18 +181,19 @@ def predict(rows: DataFrame, store: str, setup: dict, model: str | int = FINAL_M
     """``rows`` (a ``design`` table) with the ``prediction`` of a saved model, or of the one named in a column."""
     trees = {m: (ts[0]["base"], [tuple(np.array(t[k]) for k in ("feature", "threshold", "value")) for t in ts])
              for m, ts in saved_trees(rows.sparkSession, store).items()}
+    scales = dict(zip(setup["models"], setup["bins"]))
 
     @F.pandas_udf("double")
     def score(x: pd.Series, model: pd.Series) -> pd.Series:
         out = np.zeros(len(x))
         values, models = np.array(x.tolist(), dtype=float), model.to_numpy()
         for m in np.unique(models):
-            part = values[models == m]
+            part = scaled(values[models == m], scales[m])
             base, grown = trees[m]
             out[models == m] = base + sum(v[boosting.leaves(part, f, t)] for f, t, v in grown)
         return pd.Series(out)
 
-    return rows.withColumn("prediction", score(scaled(setup["features"], setup),
+    return rows.withColumn("prediction", score(F.array(*setup["features"]),
                                                F.col(model) if isinstance(model, str) else F.lit(model)))
 
 
@@ -193,16 +202,17 @@ def explain(rows: DataFrame, store: str, setup: dict) -> DataFrame:
     value a feature) and ``base``, the expected prediction."""
     grown = saved_trees(rows.sparkSession, store)[FINAL_MODEL]
     start, n_features = grown[0]["base"], setup["n_features"]
+    scale = setup["bins"][setup["models"].index(FINAL_MODEL)]
     trees = [Tree(**boosting.split_nodes(t["feature"], t["threshold"], t["value"], t["cover"])) for t in grown]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                x = np.array(batch["x"].tolist(), dtype=float)
+                x = scaled(np.array(batch["x"].tolist(), dtype=float), scale)
                 phi, base, _ = forest_shap(trees, [1.0] * len(trees), x, n_features)
                 yield pd.DataFrame({"symbol": batch["symbol"].values, "phi": list(phi), "base": base + start})
 
-    return rows.select("symbol", scaled(setup["features"], setup).alias("x")) \
+    return rows.select("symbol", F.array(*setup["features"]).alias("x")) \
         .mapInPandas(run, "symbol string, phi array<double>, base double")
 
 

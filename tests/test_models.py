@@ -43,7 +43,7 @@ def test_small_tree_worked_out_by_hand():
     x = np.array([[1.0], [2.0], [3.0], [4.0]])
     y = np.array([0.0, 0.0, 6.0, 10.0])
     params = {"max_depth": 2, "learning_rate": 0.5, "subsample": 1.0, "seed": 7}
-    trees = boosting.grow(x, y, np.arange(4), np.ones((1, 4), bool), [x[:, 0]], [[]], 2, params, lambda a, how: a)
+    trees = boosting.grow(x[None], y, np.arange(4), np.ones((1, 4), bool), [[x[:, 0]]], [[]], 2, params, lambda a, how: a)
     _, _, base, feature, threshold, value, cover = trees[0]
     assert base == 4.0 and feature == [0, 0, 0]
     assert threshold == [2.5, np.inf, 3.5]
@@ -74,6 +74,22 @@ def test_models_find_a_planted_signal_and_do_not_depend_on_tasks(spark):
     assert oof.count() == 200 and oof.select(F.corr("label", "prediction")).first()[0] > 0.9
 
 
+def test_fold_models_ignore_held_out_rows(spark):
+    """Changing rows of a fold, labels and features alike, leaves the model that holds them out as it was."""
+    df = _planted(spark, 120)
+    folds = models.fold_assignment(df).checkpoint()
+    held = folds.where("fold = 1").select("symbol", F.lit(True).alias("held"))
+    moved = df.join(held, "symbol", "left").select("symbol", "sector", *[
+        F.when(F.col("held"), F.col(c) * 40 - 7).otherwise(F.col(c)).alias(c) for c in [*MODEL_FEATURES, "target_rank"]])
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    setups = [models.train(rows, folds, f"{base}/{name}", {"n_trees": 15})[0] for name, rows in (("first", df), ("moved", moved))]
+    first, second = (models.saved_trees(spark, f"{base}/{name}") for name in ("first", "moved"))
+    place = setups[0]["models"].index(1)
+    assert first[1] == second[1] and first[0] != second[0] and setups[0]["bins"][place]["cuts"] == setups[1]["bins"][place]["cuts"]
+    own = df.join(held, "symbol", "left_anti").toPandas()[MODEL_FEATURES]
+    assert np.allclose(setups[0]["bins"][place]["mean"], own.mean()) and np.allclose(setups[0]["bins"][place]["std"], own.std(ddof=0))
+
+
 def test_explanations_add_up_to_the_prediction(spark):
     df = _planted(spark, 80)
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
