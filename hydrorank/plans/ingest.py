@@ -2,9 +2,10 @@
 
 The incremental jobs run a Structured Streaming query with an
 ``availableNow`` trigger: every landed file not yet committed in the state
-folder's checkpoint is processed once, then the query stops.  Passing the
-same ``state`` folder again resumes after a stop without redoing finished
-files; by default each run takes a new state folder and processes everything.
+folder's checkpoint is processed once, then the query stops.  By default the
+state lies in the shared work folder, one for each job and input, so the next run,
+in this application or a later one, resumes without redoing finished files.
+``state`` names another folder.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from hydrorank.operators import ingest, prices
 from hydrorank.operators.features import sector_scores
 from hydrorank.plans.inputs import Inputs
 from hydrorank.plans import sqltext as q
-from hydrorank.sources.storage import publish, scratch_dir
-from hydrorank.streaming import upserts
+from hydrorank.sources.storage import publish, standing_folder
+from hydrorank.sources.tables import table_path
+from hydrorank.streaming import price_history, upserts
 
 # Reference SQL (DuckDB, raw tables as views) stating what the jobs below return.
 _PARSED_PAYLOADS = f"""
@@ -84,8 +86,8 @@ SELECT symbol, sector, country, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::
 """
 
 
-def _state(spark: SparkSession, purpose: str, state: str | None) -> tuple[str, str]:
-    folder = state or scratch_dir(spark, purpose)
+def _state(spark: SparkSession, purpose: str, state: str | None, source: str) -> tuple[str, str]:
+    folder = state or standing_folder(spark, purpose, source)
     return os.path.join(folder, "log"), os.path.join(folder, "checkpoint")
 
 
@@ -95,7 +97,7 @@ def profile_ingest(spark: SparkSession, root: str, state: str | None = None,
     their first usable vendor payload.  Also quarantines unusable payloads and
     publishes the facilities extended with country-wide placeholder sites."""
     inp = Inputs.shared(spark, root)
-    log, checkpoint = _state(spark, "profile_ingest", state)
+    log, checkpoint = _state(spark, "profile_ingest", state, table_path(root, "vendor_payloads"))
     upserts.ingest_payloads(spark, upserts.stream_path(root, "vendor_payloads"), log, checkpoint,
                             {"profiles": upserts.profile_candidates, "quarantine": upserts.quarantine_rows},
                             files_per_trigger)
@@ -113,7 +115,7 @@ def profile_stream_upsert(spark: SparkSession, root: str, state: str | None = No
 def fundamentals_ingest(spark: SparkSession, root: str, state: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Incrementally keep one fundamentals row per symbol; the newest usable quote wins whole."""
-    log, checkpoint = _state(spark, "fundamentals_ingest", state)
+    log, checkpoint = _state(spark, "fundamentals_ingest", state, table_path(root, "vendor_payloads"))
     upserts.ingest_payloads(spark, upserts.stream_path(root, "vendor_payloads"), log, checkpoint,
                             {"quotes": upserts.latest_quotes}, files_per_trigger)
     return publish(upserts.resolve_quotes(spark, log, keep="last"), "fundamentals")
@@ -126,7 +128,7 @@ def fundamentals_stream_upsert(spark: SparkSession, root: str, state: str | None
 
 def fundamentals_keep_first(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Fundamentals where a symbol's first usable quote is kept and later ones ignored."""
-    log, checkpoint = _state(spark, "fundamentals_keep_first", state)
+    log, checkpoint = _state(spark, "fundamentals_keep_first", state, table_path(root, "vendor_payloads"))
     upserts.ingest_payloads(spark, upserts.stream_path(root, "vendor_payloads"), log, checkpoint,
                             {"first_quotes": upserts.first_quotes})
     return publish(upserts.resolve_quotes(spark, log, keep="first"), "fundamentals_first")
@@ -139,28 +141,31 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_ingest_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Per ingest batch counts of landed, usable and quarantined payloads, from the payload stream."""
-    log, checkpoint = _state(spark, "batch_ingest_monitor", state)
+    log, checkpoint = _state(spark, "batch_ingest_monitor", state, table_path(root, "vendor_payloads"))
     upserts.ingest_payloads(spark, upserts.stream_path(root, "vendor_payloads"), log, checkpoint,
                             {"payload_counts": upserts.payload_counts, "batch_symbols": upserts.batch_symbols},
                             files_per_trigger=1)
     return upserts.resolve_batch_monitor(spark, log)
 
 
-def close_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    """One clean close per vendor symbol and date, the newest batch winning; published."""
-    return publish(Inputs.shared(spark, root).merged_closes, "price_history")
+def close_history_merge(spark: SparkSession, root: str, state: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """One clean close per vendor symbol and date, the newest batch winning.
+
+    The price history is a table by month in the state folder.  A run merges the price responses
+    that landed since the last one and rewrites only the months they deliver.
+    """
+    folder = state or standing_folder(spark, "price_history", table_path(root, "daily_closes"))
+    return price_history.update_history(spark, upserts.stream_path(root, "daily_closes"), folder, files_per_trigger)
 
 
 def close_stream_merge(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """The merged price history maintained from streaming vendor responses."""
-    log, checkpoint = _state(spark, "close_stream_merge", state)
-    upserts.ingest_closes(spark, upserts.stream_path(root, "daily_closes"), log, checkpoint, files_per_trigger=1)
-    return publish(upserts.resolve_closes(spark, log), "price_history")
+    """The merged price history kept current from a stream of price responses, one landed file per micro-batch."""
+    return close_history_merge(spark, root, state, files_per_trigger=1)
 
 
 def latest_close_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Each vendor symbol's most recent valid close, from the streaming price history."""
-    log, checkpoint = _state(spark, "latest_close_stream", state)
+    log, checkpoint = _state(spark, "latest_close_stream", state, table_path(root, "daily_closes"))
     upserts.ingest_closes(spark, upserts.stream_path(root, "daily_closes"), log, checkpoint, files_per_trigger=1)
     return prices.latest_valid_close(upserts.resolve_closes(spark, log))
 

@@ -12,6 +12,7 @@ later applications find saved models and tables there.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -55,6 +56,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), "runs", purpose, _stamp())
 
 
+def standing_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the work area that keeps a job's state from one application to the next.
+
+    Each ``source`` has its own.  A landing folder keeps its state while files arrive; a table in a
+    single file counts as a new source whenever the file is replaced.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    key = status.getPath().toString()
+    if status.isFile():
+        key += f" {status.getLen()} {status.getModificationTime()}"
+    return os.path.join(work_root(spark), "state", purpose, hashlib.sha256(key.encode()).hexdigest()[:16])
+
+
 def publish(df: DataFrame, name: str, base: str | None = None,
             sort_by: list | None = None, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and return the snapshot as read back.

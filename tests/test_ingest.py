@@ -113,3 +113,26 @@ def test_backfill_is_idempotent(spark):
     twice = ingest.backfill_sites(once, prof)
     assert sorted((r["symbol"], r["site_id"]) for r in once.collect()) == [("A", "A_1"), ("B", "B_ANY_1")]
     assert once.count() == twice.count()
+
+
+def test_price_history_resumes_and_rewrites_only_new_months(spark, tmp_path):
+    """Later runs without a state folder take only new files, and leave the files of other months alone."""
+    from hydrorank.operators import prices
+    from hydrorank.plans.ingest import close_history_merge
+    day = dt.date
+    landings = [[("a", day(2024, 1, 31), 1.0, 1, 1), ("a", day(2024, 2, 1), 2.0, 2, 1), ("b", day(2024, 2, 1), -1.0, 3, 1)],
+                [("a", day(2024, 2, 1), 5.0, 9, 3), ("a", day(2024, 3, 1), float("nan"), 9, 3), ("a", day(2024, 3, 1), float("nan"), 9, 3)],
+                [("a", day(2024, 2, 1), 4.0, 8, 2), ("b", day(2024, 2, 1), 7.0, 8, 2)]]  # an older batch that lands late
+    files, all_rows = [], spark.createDataFrame([], RAW_SCHEMAS["daily_closes"])
+    for rows in landings:
+        landed = spark.createDataFrame([(*r, None) for r in rows], RAW_SCHEMAS["daily_closes"])
+        landed.coalesce(1).write.mode("append").parquet(f"{tmp_path}/daily_closes")
+        all_rows = all_rows.unionByName(landed)
+        got, want = close_history_merge(spark, str(tmp_path)), prices.merge_closes(all_rows)
+        assert norm_rows(got.collect(), want.columns) == norm_rows(want.collect(), want.columns)
+        files.append({r.month: r.file for r in got.select(F.trunc("date", "month").alias("month"), F.input_file_name().alias("file")).collect()})
+    january, february, march = (day(2024, m, 1) for m in (1, 2, 3))
+    assert files[0][january] == files[2][january] and files[1][march] == files[2][march]
+    assert len({f[february] for f in files}) == 3
+    again = close_history_merge(spark, str(tmp_path))  # nothing new has landed
+    assert set(again.inputFiles()) == set(got.inputFiles())
