@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from hydrorank.functions.ranks import group_row_numbers, rank_correlation
 from hydrorank.functions.text import finite
-from hydrorank.operators import prices
+from hydrorank.operators import prices, sketches
 from hydrorank.operators.common import checked_broadcast
 from hydrorank.operators.universe import UNIVERSE_ASOF
 from hydrorank.plans.inputs import Inputs
 from hydrorank.plans.prices import FORWARD_RETURNS_SQL
+from hydrorank.plans.water import NUMERIC_WATER_COLS
 from hydrorank.sources.dated import DatedTable
-from hydrorank.sources.storage import scratch_dir
-from hydrorank.sources.tables import read_raw
+from hydrorank.sources.storage import scratch_dir, standing_folder
+from hydrorank.sources.tables import read_raw, table_path
 
 # Reference SQL (DuckDB, raw tables as views); asof is a keyword there.
 LEADERBOARD_CHANGES_SQL = """
@@ -172,3 +173,36 @@ def exposure_snapshot_publish(spark: SparkSession, root: str, asof: dt.date = UN
         "symbol", F.lit(asof).alias("asof"), "sector", "water_vulnerability", "w_stress_weighted", "pct_ops_high_stress",
         F.coalesce("n_sites", F.lit(0)).alias("n_sites")), [asof])
     return table.read().select("symbol", "asof", "sector", "water_vulnerability", "w_stress_weighted", "pct_ops_high_stress", "n_sites")
+
+
+def snapshot_quantile_history(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """How the distribution of each water feature shifts between published snapshots.
+
+    Per snapshot date and feature: count, extremes and approximate quartiles of that snapshot and of all
+    up to it (``scope`` snapshot, to_date).  Summaries are kept in ``state``, so a run reads only the rows
+    of new snapshots; earlier results never change.  A snapshot that arrives late renews the ``to_date``
+    rows after it from the stored summaries.
+    """
+    raw = read_raw(spark, root, "water_snapshots")
+    table = DatedTable(spark, state or standing_folder(spark, "snapshot_quantiles", table_path(root, "water_snapshots")))
+    known = table.dates()
+    new = sorted({r.asof for r in raw.select("asof").distinct().collect()} - set(known))  # bounded by the calendar
+    kept = ("asof", "column", "count", "min", "max", "sketch")
+    if new:
+        single = sketches.summarize(raw.where(F.col("asof").isin(new)).distinct(), NUMERIC_WATER_COLS)
+        later = table.read([day for day in known if day > new[0]])
+        if later is not None:
+            single = single.unionByName(later.where("scope = 'snapshot'").select(*kept))
+        single = single.checkpoint()  # both scopes come from the same sketches
+        before = table.read([day for day in known if day < new[0]][-1:])
+        start = single if before is None else single.unionByName(before.where("scope = 'to_date'").select(*kept))
+        both = single.withColumn("scope", F.lit("snapshot")).unionByName(
+            sketches.running(start).where(F.col("asof") >= new[0]).withColumn("scope", F.lit("to_date")))
+        quartiles = {f"p{share}": sketches.quartile(share / 100) for share in (25, 50, 75)}
+        table.replace(both.withColumns(quartiles).hint("rebalance", F.col("asof")))
+    stored = table.read()
+    columns = ("asof", "column", "scope", "count", "min", "p25", "p50", "p75", "max")
+    if stored is None:
+        return spark.createDataFrame([], "asof date, column string, scope string, count bigint, "
+                                         "min double, p25 double, p50 double, p75 double, max double")
+    return stored.select(*columns)

@@ -119,3 +119,34 @@ def test_outcomes_come_from_the_first_date_within_a_week(spark):
 def test_quarter_ends():
     days = universe.quarter_ends(dt.date(2020, 12, 31), dt.date(2025, 9, 30))
     assert (days[0], days[1], days[-1], len(days)) == (dt.date(2020, 12, 31), dt.date(2021, 3, 31), dt.date(2025, 9, 30), 20)
+
+
+def test_snapshot_quantiles_build_on_stored_summaries(spark, tmp_path):
+    """Quartiles keep within their rank error, snapshots may arrive in any order, and earlier results stay."""
+    draw = random.Random(3)
+    schema = ("symbol string, asof date, sector string, water_vulnerability double, w_stress_weighted double, "
+              "pct_ops_high_stress double, n_sites bigint")
+    days = [dt.date(2024, 3, 31), dt.date(2024, 6, 30), dt.date(2024, 9, 30), dt.date(2024, 12, 31)]
+    rows = {day: [(f"s{i}", day, None, draw.random(), draw.choice([None, math.nan, math.inf, 1.0, 2.5, draw.gauss(0, 9)]), None, 1)
+                  for i in range(size)] for day, size in zip(days, (5, 7000, 1, 3000))}
+    seen, earlier = [], set()
+    for day in (days[0], days[1], days[3], days[2]):
+        seen.append(day)
+        spark.createDataFrame(rows[day] + rows[day][:3], schema).write.mode("append").parquet(f"{tmp_path}/water_snapshots")
+        got = history.snapshot_quantile_history(spark, str(tmp_path)).collect()
+        assert len({(r.asof, r.column, r.scope) for r in got}) == len(got) == len(seen) * 6
+        for r in got:
+            place = {"water_vulnerability": 3, "w_stress_weighted": 4, "pct_ops_high_stress": 5}[r.column]
+            values = sorted(row[place] for d in seen if d == r.asof or (d < r.asof and r.scope == "to_date") for row in rows[d]
+                            if row[place] is not None and math.isfinite(row[place]))
+            n = len(values)
+            assert (r["count"], r.min, r.max) == (n, values[0] if n else None, values[-1] if n else None)
+            for share, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+                if n:
+                    first, last, wanted = values.index(value) + 1, n - values[::-1].index(value), math.ceil(share * n)
+                    assert first - 0.01 * n <= wanted <= last + 0.01 * n
+                else:
+                    assert value is None
+        unchanged = {tuple(r) for r in got if r.asof < day or r.scope == "snapshot"}
+        assert {r for r in earlier if r[0] < day or r[2] == "snapshot"} <= unchanged
+        earlier = {tuple(r) for r in got}
