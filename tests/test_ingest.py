@@ -8,6 +8,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hydrorank.operators import ingest
@@ -136,3 +137,31 @@ def test_price_history_resumes_and_rewrites_only_new_months(spark, tmp_path):
     assert len({f[february] for f in files}) == 3
     again = close_history_merge(spark, str(tmp_path))  # nothing new has landed
     assert set(again.inputFiles()) == set(got.inputFiles())
+
+
+def test_price_history_is_written_once_a_run(spark, tmp_path, monkeypatch):
+    """Months aren't rewritten for every micro-batch, and what a stopped run logged is merged by the next one."""
+    from hydrorank.operators import prices
+    from hydrorank.streaming import price_history
+    landing, folder = f"{tmp_path}/daily_closes", f"{tmp_path}/state"
+
+    def land(batches):
+        for b in batches:
+            spark.createDataFrame([("a", dt.date(2024, 1, 2), float(b), b, b, None), (f"s{b}", dt.date(2024, 2, 1), 1.0, b, b, None)],
+                                  RAW_SCHEMAS["daily_closes"]).coalesce(1).write.mode("append").parquet(landing)
+
+    def same(history):
+        want = prices.merge_closes(spark.read.parquet(landing))
+        return norm_rows(history.collect(), want.columns) == norm_rows(want.collect(), want.columns)
+
+    land([2, 4, 1, 3])
+    assert same(price_history.update_history(spark, landing, folder, files_per_trigger=1))
+    assert len(os.listdir(f"{folder}/checkpoint/commits")) >= 4
+    assert len([f for f in os.listdir(f"{folder}/table") if f.startswith("write=")]) == 1
+    land([6, 5])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(price_history, "merge_landed", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            price_history.update_history(spark, landing, folder, files_per_trigger=1)
+    assert same(price_history.update_history(spark, landing, folder))
+    assert len([f for f in os.listdir(f"{folder}/table") if f.startswith("write=")]) == 2
