@@ -165,3 +165,22 @@ def test_price_history_is_written_once_a_run(spark, tmp_path, monkeypatch):
             price_history.update_history(spark, landing, folder, files_per_trigger=1)
     assert same(price_history.update_history(spark, landing, folder))
     assert len([f for f in os.listdir(f"{folder}/table") if f.startswith("write=")]) == 2
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    """The number of micro-batches follows the landed bytes; results are the same for any size."""
+    from hydrorank.operators import prices
+    from hydrorank.plans.ingest import fundamentals_stream_upsert, latest_close_stream
+    for b in (2, 3, 1):
+        spark.createDataFrame([("a", dt.date(2024, 1, b), float(b), b, b, None)], RAW_SCHEMAS["daily_closes"]) \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/daily_closes")
+        # Made-up quote payloads for the test.
+        _payloads(spark, [(b, b, "X", "quote_info", f'{{"priceToBook": {b}.5}}')]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/vendor_payloads")
+    want = prices.latest_valid_close(prices.merge_closes(spark.read.parquet(f"{tmp_path}/daily_closes"))).collect()
+    assert latest_close_stream(spark, str(tmp_path), f"{tmp_path}/closes").collect() == want
+    assert [(r.pb, r.batch_id) for r in fundamentals_stream_upsert(spark, str(tmp_path), f"{tmp_path}/quotes").collect()] == [(3.5, 3)]
+    for state in ("closes", "quotes"):
+        assert len([f for f in os.listdir(f"{tmp_path}/{state}/checkpoint/commits") if f.isdigit()]) == 1
+    log, ck = f"{tmp_path}/log", f"{tmp_path}/ck"
+    assert upserts.ingest_closes(spark, f"{tmp_path}/daily_closes", log, ck, bytes_per_trigger=1) == 3
+    assert [tuple(r) for r in prices.latest_valid_close(upserts.resolve_closes(spark, log)).collect()] == [tuple(r) for r in want]
