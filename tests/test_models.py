@@ -166,6 +166,18 @@ def test_tree_shap_equals_brute_force(monkeypatch):
     assert np.allclose(tree_shap(tree, x, 3), fast)
 
 
+def test_rows_alike_to_a_tree_are_explained_once(monkeypatch):
+    tree = Tree(left=[1, -1, 3, -1, -1], right=[2, -1, 4, -1, -1], feature=[0, -1, 2, -1, -1], threshold=[0.5, 0, 1.5, 0, 0],
+                value=[0, 1.0, 0, 2.0, 5.0], cover=[10, 4, 6, 1, 5])
+    x = np.random.default_rng(2).normal(1, 1, (500, 3))
+    x[:4] = [[0.5, 0, 1.5], [0.5, 1, 1.6], [np.nan, 0, 1.5], [np.inf, 0, np.nan]]
+    want, rows, plain = np.vstack([_brute_shap(tree, r, 3) for r in x]), [], treeshap._tree_shap
+    monkeypatch.setattr(treeshap, "_tree_shap", lambda t, part, n: rows.append(len(part)) or plain(t, part, n))
+    assert np.allclose(tree_shap(tree, x, 3), want)
+    assert sum(rows) == 4  # two sides of each of two splits
+    assert tree_shap(tree, x[:0], 3).shape == (0, 3)
+
+
 def test_forest_shap_additivity_on_a_fitted_forest(spark, monkeypatch):
     rng = np.random.default_rng(1)
     rows = [(f"S{i}", ["a", "b", "c"][i % 3], *map(float, rng.normal(size=9)), float(rng.random()))
