@@ -197,6 +197,39 @@ def test_forest_shap_additivity_on_a_fitted_forest(spark, monkeypatch):
     assert len(names) == 9 + 3
 
 
+def test_forest_is_the_same_however_rows_and_parts_of_trees_are_spread(spark):
+    from pyspark.ml.functions import array_to_vector
+    rng = np.random.default_rng(3)
+    x = np.hstack([rng.normal(size=(300, 2)), rng.integers(0, 2, (300, 1))])
+    y = x[:, 0] + 3 * x[:, 2] + rng.normal(size=300) / 10
+    rows = spark.createDataFrame([(f"S{i}", r.tolist(), float(v)) for i, (r, v) in enumerate(zip(x, y))], "symbol string, x array<double>, y_target double") \
+        .withColumn("features", array_to_vector("x"))
+    params = {**proxy.FOREST_PARAMS, "n_trees": 4}
+    trees, weights = next(proxy.tree_chunks(proxy.grow_forest(rows.repartition(1), params)))
+    split, _ = next(proxy.tree_chunks(proxy.grow_forest(rows.repartition(7), params, part_rows=40)))
+    for whole, parts in zip(trees, split, strict=True):
+        leaves = whole.left < 0
+        assert np.array_equal(whole.predict(x), parts.predict(x))
+        assert leaves.sum() == (parts.left < 0).sum() > 30
+        assert whole.cover[leaves].min() >= 3 and whole.cover[leaves].sum() == whole.cover[0]
+    assert np.corrcoef(sum(w * t.predict(x) for t, w in zip(trees, weights)), y)[0, 1] > 0.98
+
+
+def test_tree_splits_lower_the_squared_error_most():
+    from hydrorank.functions import forest
+    rng = np.random.default_rng(4)
+    bins, drawn, label = rng.integers(0, 9, (60, 3)).astype(np.uint8), rng.integers(1, 4, 60), rng.integers(-50, 50, 60)
+    tree = forest.grow(bins, drawn, label, depth=1, least=3)
+
+    def error(side):
+        return np.sum(drawn[side] * (label[side] - np.average(label[side], weights=drawn[side])) ** 2)
+
+    errors = {(f, b): error(bins[:, f] <= b) + error(bins[:, f] > b) for f in range(3) for b in range(8)
+              if min(drawn[bins[:, f] <= b].sum(), drawn[bins[:, f] > b].sum()) >= 3}
+    assert (tree["feature"][0], tree["bin"][0]) == min(errors, key=errors.get)
+    assert len(tree["left"]) == 3 and tree["n"][1:].sum() == drawn.sum()
+
+
 @pytest.mark.parametrize("n,expected", [(5, 3), (7, 3), (7878, 1970)])
 def test_holdout_sizes_and_reproducibility(spark, n, expected):
     df = spark.range(n).select(F.concat(F.lit("S"), F.col("id").cast("string")).alias("symbol"))
