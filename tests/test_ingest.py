@@ -167,6 +167,18 @@ def test_price_history_is_written_once_a_run(spark, tmp_path, monkeypatch):
     assert len([f for f in os.listdir(f"{folder}/table") if f.startswith("write=")]) == 2
 
 
+def test_price_history_keeps_no_copy_of_landed_files(spark, tmp_path):
+    from hydrorank.streaming import price_history
+    landing, folder = f"{tmp_path}/daily closes+%41", f"{tmp_path}/state"
+    rows = spark.range(20_000).select(
+        F.concat(F.lit("s"), F.col("id") % 50).alias("symbol_yf"), F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") / 50).cast("int")).alias("date"),
+        F.rand(1).alias("close"), F.col("id").alias("volume"), F.lit(1).cast("long").alias("batch_id"), F.lit(None).cast("timestamp").alias("fetched_at"))
+    rows.repartition(3).write.parquet(landing)
+    assert price_history.update_history(spark, landing, folder, files_per_trigger=1).count() == 20_000
+    beside = [os.path.join(d, f) for d, _, files in os.walk(folder) if not d.startswith(f"{folder}/table") for f in files]
+    assert sum(map(os.path.getsize, beside)) < 20_000  # less than a byte a row
+
+
 def test_small_files_share_a_micro_batch(spark, tmp_path):
     """The number of micro-batches follows the landed bytes; results are the same for any size."""
     from hydrorank.operators import prices
