@@ -215,6 +215,16 @@ def test_forest_is_the_same_however_rows_and_parts_of_trees_are_spread(spark):
     assert np.corrcoef(sum(w * t.predict(x) for t, w in zip(trees, weights)), y)[0, 1] > 0.98
 
 
+def test_all_cores_score_securities(spark, odd, monkeypatch):
+    from hydrorank.plans import proxy as jobs
+    monkeypatch.setitem(proxy.FOREST_PARAMS, "n_trees", 3)
+    table, scored, transform = jobs.training_table, [], proxy.ForestModel._transform
+    monkeypatch.setattr(jobs, "training_table", lambda inp: table(inp).coalesce(1))
+    monkeypatch.setattr(proxy.ForestModel, "_transform", lambda self, rows: scored.append(rows.rdd.getNumPartitions()) or transform(self, rows))
+    assert jobs.proxy_score_prediction(spark, odd).count() == jobs.proxy_training_table(spark, odd).count()
+    assert scored[-1] == spark.sparkContext.defaultParallelism > 1
+
+
 def test_tree_splits_lower_the_squared_error_most():
     from hydrorank.functions import forest
     rng = np.random.default_rng(4)
