@@ -11,8 +11,10 @@ need no padding either.
 
 from __future__ import annotations
 
+import os
 import uuid
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,62 +29,120 @@ OPEN_WINDOWS = 32
 LEAST_PIECE = 16          # a free stretch shorter than this is not worth a cut
 END = 1                   # id after each document
 MERGED = 1 << 62          # sequences made of leftovers are numbered from here
-TEXTS_AT_ONCE = 1024
+TEXT_BYTES = 1 << 25      # texts of about this size are split into words at once
+ID_BYTES = 1 << 22        # and ids are laid out for about this much text at once
+PIECES_AT_ONCE = 1024
+WORDS_AT_ONCE = 500
 WORD_MEMORY = 1_000_000
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+def _stretches(texts, most: int) -> list[tuple[int, int]]:
+    """Position and number of successive texts that have about ``most`` bytes together; a longer text is on its own."""
+    import pyarrow.compute as pc
+    end = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = np.flatnonzero(np.diff(end // most, prepend=-1))
+    return list(zip(first.tolist(), np.diff(first, append=len(end)).tolist()))
+
+
+def _joined(ids: np.ndarray, first: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the numbered entries end to end, and where each begins; entry n is ids[first[n]:first[n + 1]]."""
+    size = first[numbers + 1] - first[numbers]
+    begin = np.concatenate([[0], np.cumsum(size)])
+    return ids[np.arange(begin[-1]) + np.repeat(first[numbers] - begin[:-1], size)], begin
+
+
 class WordEncoder:
     """Token ids of texts under a tokenizer that treats every word by itself, whatever white space is around.
 
-    Each distinct word is encoded once.  Punctuation after a letter starts a token of its own, so words are kept without it.
+    Punctuation after a letter starts a token of its own, so words are taken apart there.  Each distinct part is encoded once.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
         self.tokenizer = Tokenizer.from_str(definition)
         # The bare model: lower-case ASCII letters pass the tokenizer's text stages unchanged.
         self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = WhitespaceSplit()
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word, if the vocabulary marks them
+        self.last[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}           # number of each word; its ids are ids[first[number]:first[number + 1]]
-        self.stems: dict[str, list[int]] = {"": []}
+        import pyarrow as pa
+        self.known = pa.array([], pa.string())     # the ids of part n are ids[first[n]:first[n + 1]]
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        together, parts = " ".join(words), []
-        special = [s for s in self.special if s in together]
-        for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            apart = stem != word and stem[-1:].isalpha() and not (special and any(s in word for s in special))
-            parts.append((stem, word[len(stem):]) if apart else (word, ""))
-        needed = {part for pair in parts for part in pair} - self.stems.keys()
-        plain = [w for w in needed if w.isascii() and w.isalpha()]
-        other = [w for w in needed if not (w.isascii() and w.isalpha())]
-        for some, tokenizer, texts in ((plain, self.letters, [w.lower() for w in plain]), (other, self.tokenizer, other)):
-            for word, encoded in zip(some, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.stems[word] = encoded.ids
-        own = [self.stems[stem] + self.stems[rest] if rest else self.stems[stem] for stem, rest in parts]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(own), np.uint32)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.fromiter(map(len, own), np.int64, len(own)))])
-
-    def encode(self, texts) -> list[np.ndarray]:
-        """Ids of each text of an Arrow array; null is empty."""
+    def _encoded(self, tokenizer, words: list[str], together: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of successive words end to end, and how many each has; words of letters only may be encoded as one text."""
+        if not together:
+            own = [encoded.ids for encoded in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            yield np.fromiter(chain.from_iterable(own), np.uint32), np.fromiter(map(len, own), np.int64, len(own))
+            return
+        groups = [words[at:at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        for group, encoded in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, np.uint32)
+            end = np.flatnonzero(self.last[ids]) + 1
+            if len(end) == len(group):
+                yield ids, np.diff(end, prepend=0)
+            else:                                  # some word has no marked end, or more than one
+                yield from self._encoded(tokenizer, group, False)
+
+    def _learn(self, parts) -> None:
+        import pyarrow as pa
         import pyarrow.compute as pc
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > WORD_MEMORY:
+        plain, letters = pc.match_substring_regex(parts, "^[a-z]+$"), pc.match_substring_regex(parts, r"^\p{L}+$")
+        for chosen, tokenizer, together in ((plain, self.letters, True), (pc.and_not(letters, plain), self.tokenizer, True),
+                                            (pc.invert(letters), self.tokenizer, False)):
+            some = parts.filter(chosen)
+            ids, sizes = zip((self.ids, np.diff(self.first)), *self._encoded(tokenizer, some.to_pylist(), together))
+            self.known = pa.concat_arrays([self.known, some])
+            self.ids, self.first = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+    def _numbers(self, parts) -> np.ndarray:
+        """The number of each part; new ones are learned."""
+        import pyarrow.compute as pc
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary
+        new = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.known)))
+        if len(self.known) + len(new) > WORD_MEMORY:
             self._forget()
-        self._learn([word for word in distinct if word not in self.known])
-        number = np.array([self.known[word] for word in distinct], np.int64)[coded.indices.to_numpy()]
-        size = self.first[number + 1] - self.first[number]
-        end = np.cumsum(size)
-        ids = self.ids[np.arange(end[-1] if len(end) else 0) + np.repeat(self.first[number] - end + size, size)]
-        return np.split(ids, np.concatenate([[0], end])[words.offsets.to_numpy()[1:-1]]) if len(texts) else []
+            new = distinct
+        self._learn(new)
+        return pc.index_in(distinct, value_set=self.known).to_numpy()[coded.indices.to_numpy()]
+
+    def _encoded_words(self, words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and where each word begins."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        stem = pc.ascii_rtrim(words, PUNCTUATION)
+        apart = pc.match_substring_regex(stem, r"\p{L}$")
+        for special in self.special:
+            apart = pc.and_not(apart, pc.match_substring(words, special))
+        stem = pc.if_else(apart, stem, words)
+        rest = pc.if_else(apart, pc.replace_substring_regex(words, r"(?s)^.*[^[:punct:]]", ""), "")
+        stem = pc.if_else(pc.match_substring_regex(stem, "^[A-Za-z]+$"), pc.ascii_lower(stem), stem)
+        numbers = self._numbers(pa.concat_arrays([stem, rest])).reshape(2, -1).T.ravel()
+        ids, begin = _joined(self.ids, self.first, numbers)
+        return ids, begin[::2]
+
+    def encode(self, texts) -> Iterator[np.ndarray]:
+        """Ids of each text of an Arrow array; null is empty."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        for at, count in _stretches(texts, TEXT_BYTES):
+            some = pc.fill_null(texts.slice(at, count), "")
+            words = pc.ascii_split_whitespace(some)
+            coded = words.flatten().dictionary_encode()
+            own, first = self._encoded_words(coded.dictionary.cast(pa.string()))
+            number, offsets = coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
+            for start, size in _stretches(some, ID_BYTES):
+                bounds = offsets[start:start + size + 1]
+                ids, begin = _joined(own, first, number[bounds[0]:bounds[-1]])
+                yield from np.split(ids, begin[bounds[1:-1] - bounds[0]])
 
 
 class Packer:
@@ -132,6 +192,7 @@ def _pack_partitions(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
     def run(batches):
         import pyarrow as pa
         from pyspark import TaskContext
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks themselves keep all cores busy
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = WordEncoder(state["definition"])  # later tasks of this worker know its words
@@ -156,12 +217,11 @@ def _pack_partitions(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
 
         packer = Packer(emit, window)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text"))):
-                    ids = np.append(ids, np.uint32(END))
-                    packer.add((doc_id, ids), len(ids))
-                yield rows()
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+                ids = np.append(ids, np.uint32(END))
+                packer.add((doc_id, ids), len(ids))
+                if len(done) >= PIECES_AT_ONCE:
+                    yield rows()
         position = 0
         for pieces in packer.held.values():
             for (doc_id, ids), start, length in pieces:

@@ -76,6 +76,40 @@ def test_encoder_equals_the_tokenizer(definition, tokenizer, monkeypatch):
         assert [g.tolist() for g in got] == [ids_of(tokenizer, t)[:-1] for t in texts]
 
 
+def test_each_part_of_a_word_is_encoded_once(definition, tokenizer):
+    encoder, given = packing.WordEncoder(definition), []
+
+    class Counting:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(word for text in texts for word in text.split())
+            return self.inner.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer, encoder.letters = Counting(encoder.tokenizer), Counting(encoder.letters)
+    texts = ["Water water, WATER!! (water) été été, x1", "water. été... Water, x1 x1", None]
+    for _ in range(2):
+        assert [g.tolist() for g in encoder.encode(pa.array(texts))] == [ids_of(tokenizer, t)[:-1] for t in texts]
+    assert sorted(given) == sorted(["water", "(water", ")", "été", "x1", ",", "!!", ".", "..."])
+
+
+def test_words_with_marks_are_encoded_apart(definition, tokenizer):
+    texts = ["İstanbul יִ plain Words élan J̌a ǅ", "ﬁn été ªº ʼn ŉa"]
+    got = packing.WordEncoder(definition).encode(pa.array(texts))
+    assert [g.tolist() for g in got] == [ids_of(tokenizer, t)[:-1] for t in texts]
+
+
+def test_long_texts_are_encoded_in_stretches(definition, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_BYTES", 40)
+    monkeypatch.setattr(packing, "ID_BYTES", 15)
+    texts = ["", None, "one two", "three " * 20, "", "four, five", "six", None, "seven eight nine ten", ""]
+    for type_ in (pa.string(), pa.large_string()):
+        got = list(packing.WordEncoder(definition).encode(pa.array(["x", *texts], type_).slice(1)))
+        assert [g.tolist() for g in got] == [ids_of(tokenizer, t)[:-1] for t in texts]
+    assert list(packing.WordEncoder(definition).encode(pa.array([], pa.string()))) == []
+
+
 def test_open_windows_stay_bounded():
     draw, done = random.Random(1), []
     packer = packing.Packer(done.append, 100, 5)
